@@ -1,0 +1,20 @@
+"""Join helpers with an explicit size check before any broadcast.
+
+A side is broadcast only after counting it and finding it under a row limit;
+otherwise the join is left to Spark, where adaptive execution picks a
+broadcast or a shuffled join from run-time sizes and splits skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row limit below which a side is small enough to copy to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``row_limit`` rows, else unchanged."""
+    n = df.limit(row_limit + 1).count()
+    return F.broadcast(df) if n <= row_limit else df
