@@ -41,12 +41,17 @@ def local_session(master: str = "local[*]", checkpoint_dir: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared checkpoint folder the session names, or an error when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder the session names.
+
+    When the session names none, a folder below the catalog's warehouse
+    location (shared storage on a cluster) is set as the checkpoint folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root and required:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that stage data need a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_eventhouse_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/") if root else None
 
 
