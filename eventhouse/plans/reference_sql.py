@@ -188,6 +188,14 @@ JOIN items_text i ON e.product_id = i.product_id""")
 
 BUILD_WAREHOUSE = ENRICH_JOIN
 
+RESTART_LOAD_AFTER_STOP = LOAD_EVENTS_TIMESTAMPED
+
+RELOAD_PERIOD = _q(r"""
+SELECT c.event_time, c.event_type, c.product_id, c.price, c.user_id, c.user_session
+FROM conformed_ts c JOIN event_files f USING (file_name)
+WHERE f.table_name = 'data_2022_dec'
+  AND c.file_name NOT IN (SELECT file_name FROM checked_ts WHERE reason IS NOT NULL)""")
+
 MATERIALIZE = ENRICH_JOIN.replace("JOIN items_text i ON e.product_id = i.product_id",
                                   "JOIN items_text i ON e.product_id = i.product_id\nCROSS JOIN (VALUES (1), (2)) AS copies(k)")
 

@@ -208,3 +208,38 @@ def partitioned_fact_export_job(spark: SparkSession, folder: str, target: str |
     path = target or scratch_path(spark, "export")
     export_by_date(clean_events(spark, folder), path)
     return spark.read.parquet(path).select(*EVENT_FIELDS, "event_date")
+
+
+def restart_load_after_stop_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Period tables after an incremental load that stops midway and is restarted.
+
+    The first run sees only the files landed up to the middle of the landing
+    period and stops after its first table append; the restart sees every
+    file; a third run finds nothing new.
+    """
+    from eventhouse.plans.incremental import incremental_load, loaded_rows
+    from eventhouse.plans.tables import StopRequested
+
+    ns = fresh_namespace(spark, "inc")
+    lines = event_lines(spark, folder)
+    files = landed_files(spark, folder, "customer")
+    cutoff = files.agg(F.percentile_approx(F.col("landed_at").cast("double"), 0.5)).first()[0]
+    try:
+        incremental_load(spark, lines, files.filter(F.col("landed_at").cast("double") <= cutoff), ns,
+                         stop_after_tables=1)
+    except StopRequested:
+        pass
+    incremental_load(spark, lines, files, ns)
+    incremental_load(spark, lines, files, ns)
+    return loaded_rows(spark, ns)
+
+
+def reload_period_job(spark: SparkSession, folder: str, period: str = "data_2022_dec") -> DataFrame:
+    """The period table after a timestamp-grain load and two backfills of that period."""
+    from eventhouse.plans.incremental import reload_period
+
+    res = _events_load(spark, folder, "ts")
+    lines, files = event_lines(spark, folder), landed_files(spark, folder, "customer")
+    reload_period(spark, lines, files, res.namespace, period)
+    reload_period(spark, lines, files, res.namespace, period)
+    return spark.table(qualified(res.namespace, period))
