@@ -481,3 +481,58 @@ def all_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {name.lower(): sql for name, sql in globals().items()
             if name.isupper() and name != "CHECKED_EVENTS" and isinstance(sql, str)}
+
+
+# ---- streaming: the batch results the streams must reach --------------------------
+
+_STREAM_DEDUP = r"""
+, ordered AS (
+  SELECT *, lag(landed_at) OVER (PARTITION BY event_time, event_type, product_id, price, user_id, user_session
+                                 ORDER BY landed_at, file_name, line_no) AS prev_landed
+  FROM conformed_ts
+), survivors AS (
+  SELECT file_name, line_no, landed_at, event_time, event_type, product_id, price, user_id, user_session
+  FROM ordered WHERE prev_landed IS NULL OR landed_at - prev_landed > INTERVAL 10 MINUTE
+)
+"""
+
+STREAM_INGEST_EVENTS = CONFORM_EVENTS_TS
+
+STREAM_DEDUP_WATERMARK = _q(_STREAM_DEDUP + "SELECT * FROM survivors")
+
+STREAM_HOURLY_COUNTS = _q(_STREAM_DEDUP + r"""
+SELECT date_trunc('hour', timezone('UTC', event_time)) AS window_start,
+       date_trunc('hour', timezone('UTC', event_time)) + INTERVAL 1 HOUR AS window_end,
+       lower(trim(event_type)) AS event_type, count(*) AS events
+FROM survivors
+WHERE timezone('UTC', landed_at) < date_trunc('hour', timezone('UTC', event_time)) + INTERVAL 2 HOUR
+GROUP BY ALL""")
+
+STREAM_BOT_ALERTS = _q(_STREAM_DEDUP + r"""
+SELECT user_id, date_trunc('minute', timezone('UTC', event_time)) AS window_start, count(*) AS events
+FROM survivors
+WHERE user_id IS NOT NULL
+  AND timezone('UTC', landed_at) < date_trunc('minute', timezone('UTC', event_time)) + INTERVAL 6 MINUTE
+GROUP BY ALL HAVING count(*) >= 10""")
+
+STREAM_SESSION_WINDOWS = _q(_STREAM_DEDUP + r"""
+SELECT user_id, min(event_time) AS window_start, max(event_time) + INTERVAL 30 MINUTE AS window_end, count(*) AS events
+FROM (SELECT user_id, event_time,
+             sum(s) OVER (PARTITION BY user_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS g
+      FROM (SELECT user_id, event_time,
+                   CASE WHEN lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) IS NULL
+                          OR event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) >= INTERVAL 30 MINUTE
+                        THEN 1 ELSE 0 END AS s
+            FROM survivors WHERE user_id IS NOT NULL AND landed_at <= event_time + INTERVAL 60 MINUTE))
+GROUP BY user_id, g""")
+
+STREAM_ENRICH = _q(r"""
+SELECT c.file_name, c.line_no, c.event_time, c.event_type, c.product_id, c.price, c.user_id, c.user_session,
+       p.category_id, p.category_code, p.brand
+FROM conformed_ts c LEFT JOIN products p ON c.product_id = p.product_id""")
+
+STREAM_REVENUE_BY_BRAND = _q(_STREAM_DEDUP + r"""
+SELECT nullif(lower(trim(p.brand)), '') AS brand, count(*) AS purchases,
+       CAST(coalesce(sum(s.price), 0) AS DECIMAL(29,2)) AS revenue, count(DISTINCT s.user_id) AS buyers
+FROM survivors s LEFT JOIN products p ON s.product_id = p.product_id
+WHERE lower(trim(s.event_type)) = 'purchase' GROUP BY 1""")
