@@ -536,3 +536,45 @@ SELECT nullif(lower(trim(p.brand)), '') AS brand, count(*) AS purchases,
        CAST(coalesce(sum(s.price), 0) AS DECIMAL(29,2)) AS revenue, count(DISTINCT s.user_id) AS buyers
 FROM survivors s LEFT JOIN products p ON s.product_id = p.product_id
 WHERE lower(trim(s.event_type)) = 'purchase' GROUP BY 1""")
+
+
+# ---- baskets and browsing graph ------------------------------------------------------
+
+_VIEW_BASKETS = r"""
+, vb AS (SELECT DISTINCT user_session, product_id FROM real_sessions WHERE kind = 'view' AND product_id IS NOT NULL)
+, pb AS (SELECT DISTINCT user_session, product_id FROM real_sessions WHERE kind = 'purchase' AND product_id IS NOT NULL)
+"""
+
+CO_VIEW_PAIRS = _q(_VIEW_BASKETS + r"""
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS sessions
+FROM vb a JOIN vb b ON a.user_session = b.user_session AND a.product_id < b.product_id
+GROUP BY ALL HAVING count(*) >= 3""")
+
+FREQUENTLY_BOUGHT_TOGETHER = _q(_VIEW_BASKETS + r"""
+, n AS (SELECT product_id, count(*) AS c FROM pb GROUP BY 1)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS support,
+       count(*) / any_value(na.c) AS confidence_ab, count(*) / any_value(nb.c) AS confidence_ba
+FROM pb a JOIN pb b ON a.user_session = b.user_session AND a.product_id < b.product_id
+JOIN n na ON na.product_id = a.product_id JOIN n nb ON nb.product_id = b.product_id
+GROUP BY 1, 2 HAVING count(*) >= 2""")
+
+PRODUCT_TRANSITIONS = _q(r"""
+, steps AS (
+  SELECT lag(product_id) OVER (PARTITION BY user_session ORDER BY event_time, product_id) AS from_product,
+         product_id AS to_product
+  FROM real_sessions WHERE kind = 'view' AND product_id IS NOT NULL)
+SELECT from_product, to_product, count(*) AS transitions,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_product) AS probability
+FROM steps WHERE from_product IS NOT NULL AND from_product <> to_product GROUP BY 1, 2""")
+
+APPROX_DISTINCT_USERS = _q(r"""
+SELECT 'day' AS grain, strftime(timezone('UTC', event_time), '%Y-%m-%d') AS period, count(DISTINCT user_id) AS users
+FROM clean WHERE user_id IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 'month', strftime(timezone('UTC', event_time), '%Y-%m'), count(DISTINCT user_id)
+FROM clean WHERE user_id IS NOT NULL GROUP BY ALL""")
+
+HEAVY_HITTER_PRODUCTS = _q(r"""
+SELECT product_id, count(*) AS views, count(*) / sum(count(*)) OVER () AS share
+FROM clean WHERE product_id IS NOT NULL AND lower(trim(event_type)) = 'view'
+GROUP BY product_id QUALIFY count(*) >= 0.005 * sum(count(*)) OVER ()""")

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventhouse.functions.rules import DEFAULT_ZONE
-from eventhouse.operators import activity, catalog, prices, quality, revenue, sessions
+from eventhouse.operators import activity, catalog, graph, models, prices, quality, revenue, sessions, sketches
 from eventhouse.operators.conform import conform_events
 from eventhouse.operators.enrich import enrich_left_join
 from eventhouse.operators.events import clean_events
+from eventhouse.session import scratch_path
 from eventhouse.sources.landing import catalog_lines, event_lines, landed_files
 
 
@@ -193,3 +194,69 @@ def product_price_stats_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_outliers_report(spark: SparkSession, folder: str) -> DataFrame:
     return prices.price_outliers(_events(spark, folder))
+
+
+# baskets and browsing graph
+def co_view_pairs_report(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.co_view_pairs(_events(spark, folder))
+
+
+def frequently_bought_together_report(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.frequently_bought_together(_events(spark, folder))
+
+
+def frequent_itemsets_report(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.frequent_itemsets(_events(spark, folder))
+
+
+def product_transitions_report(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.product_transitions(_events(spark, folder))
+
+
+def product_pagerank_report(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.pagerank(graph.product_transitions(_events(spark, folder)))
+
+
+def product_components_report(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.product_components(_events(spark, folder))
+
+
+# sketches and samples
+def approx_distinct_users_report(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_users(_events(spark, folder))
+
+
+def approx_price_quantiles_report(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_price_quantiles(enriched_events(spark, folder))
+
+
+def heavy_hitter_products_report(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_hitter_products(_events(spark, folder))
+
+
+def stratified_event_sample_report(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    return sketches.stratified_event_sample(_events(spark, folder), seed)
+
+
+# models
+def session_purchase_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of sessions from the cut-off on; the model is saved below the checkpoint folder."""
+    scores, auc = models.session_purchase_model(_events(spark, folder), scratch_path(spark, "model"))
+    print(f"session purchase model: area under ROC on scored sessions = {auc:.4f}")
+    return scores
+
+
+def als_recommendations_report(spark: SparkSession, folder: str) -> DataFrame:
+    return models.als_recommendations(_events(spark, folder))
+
+
+def user_segments_kmeans_report(spark: SparkSession, folder: str) -> DataFrame:
+    return models.user_segments_kmeans(_events(spark, folder))
+
+
+def category_demand_forecast_report(spark: SparkSession, folder: str) -> DataFrame:
+    return models.category_demand_forecast(enriched_events(spark, folder))
+
+
+def churn_prediction_report(spark: SparkSession, folder: str) -> DataFrame:
+    return models.churn_prediction(_events(spark, folder))
