@@ -52,3 +52,22 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"spark-only {sum((a - b).values())}: {only_a}\nreference-only {sum((b - a).values())}: {only_b}"
+
+
+def close_enough(a: Counter, b: Counter, rel: float = 1e-9) -> bool:
+    """Bag equality, allowing float columns to differ in the last digits."""
+    if a == b:
+        return True
+    if sum(a.values()) != sum(b.values()):
+        return False
+    key = lambda r: tuple((0, "") if v is None else (1, repr(v)) if not isinstance(v, float) else (2, "") for v in r)
+    ra, rb = sorted(a.elements(), key=key), sorted(b.elements(), key=key)
+
+    def same(x, y):
+        if isinstance(x, float) and isinstance(y, float):
+            return abs(x - y) <= max(1e-6, rel * max(abs(x), abs(y)))
+        if isinstance(x, tuple) and isinstance(y, tuple):
+            return len(x) == len(y) and all(same(p, q) for p, q in zip(x, y))
+        return x == y
+
+    return all(same(x, y) for x, y in zip(ra, rb))
