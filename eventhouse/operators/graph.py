@@ -149,3 +149,69 @@ def product_components(events: DataFrame, max_rounds: int = 100) -> DataFrame:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select("product_id", F.col("label").alias("component"), "component_size")
+
+
+# Shoppers who viewed more distinct products than this are handled through signatures.
+HEAVY_VIEWER_PRODUCTS = 1000
+
+
+def similar_products(events: DataFrame, k: int = 10, heavy_above: int = HEAVY_VIEWER_PRODUCTS) -> DataFrame:
+    """The ``k`` products most similar to each product by shared viewers (cosine over viewer sets).
+
+    similarity(a, b) = common viewers / sqrt(viewers(a) * viewers(b)). Exact, without
+    forming every pair of a heavy viewer (a crawler viewing most products):
+
+    * light viewers (at most ``heavy_above`` distinct products) give their pairs
+      through a self-join on the viewer, bounded per viewer;
+    * each product's heavy viewers form its signature; heavy common viewers of
+      a and b are the overlap of their signatures;
+    * a product b sharing only heavy viewers with a can rank in a's top ``k``
+      only if it is among the first ``k`` products of its signature ordered by
+      fewest viewers (then id): any product ahead of it in that order scores at
+      least as high for every a. So each signature contributes ``k + 1``
+      candidates (one more in case it is a itself).
+
+    Candidates are the light pairs plus those signature candidates; each gets
+    its exact similarity, and the top ``k`` per product are kept.
+    """
+    kind = F.lower(F.trim("event_type"))
+    v = events.filter(F.col("product_id").isNotNull() & F.col("user_id").isNotNull() & (kind == "view")) \
+        .select("user_id", "product_id").distinct()
+    viewers = v.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    breadth = v.groupBy("user_id").agg(F.count(F.lit(1)).alias("width"))
+    tagged = v.join(breadth, "user_id")
+    light = tagged.filter(F.col("width") <= heavy_above).select("user_id", "product_id")
+    heavy = tagged.filter(F.col("width") > heavy_above).select("user_id", "product_id")
+
+    la = light.select("user_id", F.col("product_id").alias("a"))
+    lb = light.select("user_id", F.col("product_id").alias("b"))
+    light_pairs = la.join(lb, "user_id").filter(F.col("a") != F.col("b")) \
+        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("light"))
+
+    sig = heavy.groupBy("product_id").agg(F.array_sort(F.collect_set("user_id")).alias("sig"))
+    ranked = sig.join(viewers, "product_id").withColumn(
+        "pos", F.row_number().over(Window.partitionBy("sig").orderBy("n", "product_id")))
+    heads = ranked.filter(F.col("pos") <= k + 1).select(F.col("sig").alias("tau"), F.col("product_id").alias("b"))
+    sig_users = sig.select("sig").distinct().select("sig", F.explode("sig").alias("u"))
+    overlapping = sig_users.alias("x").join(sig_users.alias("y"), "u") \
+        .select(F.col("x.sig").alias("sig"), F.col("y.sig").alias("tau")).distinct()
+    heavy_cands = sig.withColumnRenamed("product_id", "a").join(overlapping, "sig").join(heads, "tau") \
+        .filter(F.col("a") != F.col("b")).select("a", "b")
+
+    cands = light_pairs.select("a", "b").union(heavy_cands).distinct()
+    sa = sig.select(F.col("product_id").alias("a"), F.col("sig").alias("sig_a"))
+    sb = sig.select(F.col("product_id").alias("b"), F.col("sig").alias("sig_b"))
+    na = viewers.select(F.col("product_id").alias("a"), F.col("n").alias("n_a"))
+    nb = viewers.select(F.col("product_id").alias("b"), F.col("n").alias("n_b"))
+    scored = (cands.join(light_pairs, ["a", "b"], "left").join(sa, "a", "left").join(sb, "b", "left")
+              .join(na, "a").join(nb, "b"))
+    shared_heavy = F.coalesce(F.size(F.array_intersect("sig_a", "sig_b")), F.lit(0))
+    common = (F.coalesce("light", F.lit(0)) + F.when(F.col("sig_a").isNotNull() & F.col("sig_b").isNotNull(),
+                                                       shared_heavy).otherwise(0)).cast("bigint")
+    scored = scored.select("a", "b", common.alias("common_users"),
+                           (common / F.sqrt(F.col("n_a") * F.col("n_b"))).alias("similarity")) \
+        .filter(F.col("common_users") > 0)
+    w = Window.partitionBy("a").orderBy(F.desc("similarity"), F.asc("b"))
+    top = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return top.select(F.col("a").alias("product_id"), F.col("rank").cast("int"), F.col("b").alias("neighbour"),
+                      "similarity", "common_users")

@@ -64,6 +64,7 @@ def incremental_load(spark: SparkSession, lines: DataFrame, files: DataFrame, na
     """
     ensure_namespace(spark, namespace)
     create_table(spark, namespace, LEDGER, LEDGER_SCHEMA)
+    _repair_ledger(spark, namespace)
     done = handled_files(spark, namespace)
     new_files = [r[0] for r in files.select("file_name").collect() if r[0] not in done]
     if not new_files:
@@ -98,6 +99,23 @@ def incremental_load(spark: SparkSession, lines: DataFrame, files: DataFrame, na
         delete_own_folder(spark, folder)
 
 
+def _loaded_by_data(spark: SparkSession, namespace: str) -> DataFrame:
+    frames = [spark.table(qualified(namespace, t)).groupBy("source_file")
+              .agg(F.count(F.lit(1)).alias("rows_loaded"))
+              .select(F.col("source_file").alias("file_name"), F.lit(t).alias("table_name"),
+                      F.lit("loaded").alias("status"), "rows_loaded")
+              for t in _tracked_tables(spark, namespace)]
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], LEDGER_SCHEMA)
+
+
+def _repair_ledger(spark: SparkSession, namespace: str) -> None:
+    """Add ledger rows for files whose rows were committed by a run that stopped before its ledger write."""
+    missing = _loaded_by_data(spark, namespace).join(
+        spark.table(qualified(namespace, LEDGER)).select("file_name"), "file_name", "left_anti")
+    if missing.limit(1).count():
+        missing.select(*LEDGER_SCHEMA.names).write.insertInto(qualified(namespace, LEDGER))
+
+
 def loaded_rows(spark: SparkSession, namespace: str) -> DataFrame:
     """Rows of all incrementally loaded period tables, with table_name and the six typed columns."""
     frames = [spark.table(qualified(namespace, t)).select(F.lit(t).alias("table_name"), *EVENT_FIELDS)

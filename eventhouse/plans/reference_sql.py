@@ -477,12 +477,6 @@ LEFT JOIN (SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, coalesce(sum
            FROM buys GROUP BY 1) r USING (day)""")
 
 
-def all_sql() -> dict[str, str]:
-    """Reference SQL per job name."""
-    return {name.lower(): sql for name, sql in globals().items()
-            if name.isupper() and name != "CHECKED_EVENTS" and isinstance(sql, str)}
-
-
 # ---- streaming: the batch results the streams must reach --------------------------
 
 _STREAM_DEDUP = r"""
@@ -578,3 +572,21 @@ HEAVY_HITTER_PRODUCTS = _q(r"""
 SELECT product_id, count(*) AS views, count(*) / sum(count(*)) OVER () AS share
 FROM clean WHERE product_id IS NOT NULL AND lower(trim(event_type)) = 'view'
 GROUP BY product_id QUALIFY count(*) >= 0.005 * sum(count(*)) OVER ()""")
+
+SIMILAR_PRODUCTS = _q(r"""
+, v AS (SELECT DISTINCT user_id, product_id FROM clean
+        WHERE product_id IS NOT NULL AND user_id IS NOT NULL AND lower(trim(event_type)) = 'view')
+, n AS (SELECT product_id, count(*) AS n FROM v GROUP BY 1)
+, pairs AS (SELECT x.product_id AS a, y.product_id AS b, count(*) AS common_users
+            FROM v x JOIN v y ON x.user_id = y.user_id AND x.product_id <> y.product_id GROUP BY 1, 2)
+SELECT a AS product_id, CAST(rank AS INTEGER) AS rank, b AS neighbour, similarity, common_users FROM (
+  SELECT p.a, p.b, p.common_users, p.common_users / sqrt(na.n * nb.n) AS similarity,
+         row_number() OVER (PARTITION BY p.a ORDER BY p.common_users / sqrt(na.n * nb.n) DESC, p.b) AS rank
+  FROM pairs p JOIN n na ON na.product_id = p.a JOIN n nb ON nb.product_id = p.b)
+WHERE rank <= 10""")
+
+
+def all_sql() -> dict[str, str]:
+    """Reference SQL per job name."""
+    return {name.lower(): sql for name, sql in globals().items()
+            if name.isupper() and not name.startswith("_") and name != "CHECKED_EVENTS" and isinstance(sql, str)}

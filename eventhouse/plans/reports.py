@@ -260,3 +260,7 @@ def category_demand_forecast_report(spark: SparkSession, folder: str) -> DataFra
 
 def churn_prediction_report(spark: SparkSession, folder: str) -> DataFrame:
     return models.churn_prediction(_events(spark, folder))
+
+
+def similar_products_report(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.similar_products(_events(spark, folder))

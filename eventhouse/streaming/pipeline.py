@@ -8,8 +8,9 @@ stream again, so every stage can be stopped and restarted on its own:
   failing lines to the quarantine, both written per micro-batch under the
   batch id, so a replayed batch overwrites its own output (exactly once);
 * dedup: drop a line when the line before it with the same typed event
-  landed at most ``horizon`` earlier; the state per event is its last
-  landed_at and expires after the horizon (``applyInPandasWithState``);
+  landed at most ``horizon`` earlier; the state keeps each event's last
+  landed_at, grouped in hash buckets, and expires it after the horizon
+  (``applyInPandasWithState``);
 * hourly counts, bot alerts: event-time windows whose lines count only if
   they landed before the window's end plus the lateness allowance;
 * session windows: ``session_window`` with a 30-minute gap;
@@ -72,35 +73,62 @@ def ingest(spark: SparkSession, folder: str, target: str, quarantine: str, check
     _run(checked.writeStream.foreachBatch(write_batch), checkpoint)
 
 
+# Number of state groups for stream deduplication; each holds the recent events hashing to it.
+DEDUP_BUCKETS = 256
+
+
+def _event_key() -> F.Column:
+    """Canonical text of the six typed values (NULL fields left out), equal exactly for equal events."""
+    return F.to_json(F.struct(F.unix_micros("event_time").alias("t"), "event_type", "product_id",
+                              F.col("price").cast("string").alias("price"),
+                              F.col("user_id").cast("string").alias("user_id"), "user_session"))
+
+
 def _dedup_state(horizon_us: int):
     def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+        old = dict(zip(*state.get)) if state.exists else {}
+        parts = list(frames)
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        if not parts:
+            old = {k: t for k, t in old.items() if t + horizon_us >= watermark_us}
+        else:
+            pdf = pd.concat(parts, ignore_index=True)
+            pdf["_t"] = pdf["landed_at"].values.astype("datetime64[us]").astype("int64")
+            pdf = pdf.sort_values(["_key", "_t", "file_name", "line_no"], kind="stable")
+            prev = pdf.groupby("_key", sort=False)["_t"].shift(1)
+            first = prev.isna()
+            prev[first] = pdf.loc[first, "_key"].map(old)
+            keep = prev.isna() | (pdf["_t"] - prev > horizon_us)
+            last = pdf.groupby("_key", sort=False)["_t"].max()
+            old.update(last.to_dict())
+            old = {k: t for k, t in old.items() if t + horizon_us >= watermark_us}
+            out = pdf[keep.values].drop(columns=["_t", "_key", "_bucket"])
+            if len(out):
+                yield out
+        if old:
+            state.update((list(old.keys()), [int(t) for t in old.values()]))
+            state.setTimeoutTimestamp(int(max(old.values()) // 1000 + horizon_us // 1000))
+        elif state.exists:
             state.remove()
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        pdf = pdf.sort_values(["landed_at", "file_name", "line_no"], kind="stable")
-        landed = pdf["landed_at"].values.astype("datetime64[us]").astype("int64")
-        last = state.get[0] if state.exists else None
-        keep = []
-        for t in landed:
-            keep.append(last is None or t - last > horizon_us)
-            last = t
-        state.update((int(last),))
-        state.setTimeoutTimestamp(int(last // 1000 + horizon_us // 1000))
-        out = pdf[keep]
-        if len(out):
-            yield out
     return step
 
 
 def dedup(spark: SparkSession, typed: DataFrame, target: str, checkpoint: str,
-          horizon_minutes: int = HORIZON_MINUTES) -> None:
-    """Drop repeated typed events landing within ``horizon_minutes`` of the previous copy."""
+          horizon_minutes: int = HORIZON_MINUTES, buckets: int = DEDUP_BUCKETS) -> None:
+    """Drop a line whose previous copy (same six typed values) landed at most ``horizon_minutes`` earlier.
+
+    State is grouped by a hash bucket of the event, so one pandas call handles
+    all of a bucket's lines in a micro-batch; each bucket keeps the last
+    landing time of its events seen within the horizon and drops the rest as
+    the landed_at watermark passes them.
+    """
     cols = ["file_name", "line_no", "landed_at", *EVENT_FIELDS]
     schema = typed.select(*cols).schema
-    keyed = typed.select(*cols).withWatermark("landed_at", f"{horizon_minutes} minutes")
-    out = keyed.groupBy(*EVENT_FIELDS).applyInPandasWithState(
-        _dedup_state(horizon_minutes * 60_000_000), schema, "last long", "append",
+    keyed = (typed.select(*cols).withColumn("_key", _event_key())
+             .withColumn("_bucket", F.pmod(F.xxhash64("_key"), F.lit(buckets)))
+             .withWatermark("landed_at", f"{horizon_minutes} minutes"))
+    out = keyed.groupBy("_bucket").applyInPandasWithState(
+        _dedup_state(horizon_minutes * 60_000_000), schema, "keys array<string>, lasts array<long>", "append",
         GroupStateTimeout.EventTimeTimeout)
     _run(out.writeStream.format("parquet").option("path", target), checkpoint)
 

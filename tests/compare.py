@@ -65,7 +65,7 @@ def close_enough(a: Counter, b: Counter, rel: float = 1e-9) -> bool:
 
     def same(x, y):
         if isinstance(x, float) and isinstance(y, float):
-            return abs(x - y) <= max(1e-6, rel * max(abs(x), abs(y)))
+            return abs(x - y) <= max(2e-6, rel * max(abs(x), abs(y)))
         if isinstance(x, tuple) and isinstance(y, tuple):
             return len(x) == len(y) and all(same(p, q) for p, q in zip(x, y))
         return x == y

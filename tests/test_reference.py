@@ -74,6 +74,7 @@ JOBS = {
     "product_transitions": reports.product_transitions_report,
     "approx_distinct_users": reports.approx_distinct_users_report,
     "heavy_hitter_products": reports.heavy_hitter_products_report,
+    "similar_products": reports.similar_products_report,
 }
 
 STREAM_JOBS = {
