@@ -2,7 +2,7 @@
 
 A popular product can hold a large share of all events, so the change
 history never orders one product's whole timeline in one task: changes are
-found inside (product, UTC day) buckets, and each bucket's first row is
+found inside (product, hour) buckets, and each bucket's first row is
 compared with the previous bucket's last row through one summary row per
 bucket. The exact median uses Spark's percentile aggregate, whose buffer
 holds one count per distinct price (not every value) and merges partially.
@@ -13,17 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventhouse.functions.timeparts import utc_date
-
 
 def priced(events: DataFrame) -> DataFrame:
     return events.filter(F.col("product_id").isNotNull() & F.col("price").isNotNull())
 
 
-def price_history(events: DataFrame) -> DataFrame:
+BUCKET_US = 3_600_000_000
+
+
+def price_history(events: DataFrame, bucket_us: int = BUCKET_US) -> DataFrame:
     """Per product, one row at its first priced event and at each event whose price differs from the previous one."""
     x = priced(events).select("product_id", "event_time", "price").distinct() \
-        .withColumn("bucket", utc_date(F.col("event_time")))
+        .withColumn("bucket", F.floor(F.unix_micros("event_time") / bucket_us))
     in_bucket = Window.partitionBy("product_id", "bucket").orderBy("event_time", "price")
     x = x.withColumn("prev_price", F.lag("price").over(in_bucket)).withColumn("rn", F.row_number().over(in_bucket))
     buckets = x.groupBy("product_id", "bucket").agg(F.max(F.struct("event_time", "price")).alias("last"))

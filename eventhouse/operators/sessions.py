@@ -3,9 +3,9 @@
 Reports keyed by the given session id group on it directly (a session holds
 at most a few hundred events). Rebuilding sessions from a shopper's whole
 timeline would put a hot shopper's history into one task, so
-:func:`sessionize_by_gap` orders events only within (shopper, UTC day)
-buckets and stitches sessions across bucket edges using one summary row per
-bucket.
+:func:`sessionize_by_gap` orders events only within (shopper, time bucket)
+groups (one hour by default) and stitches sessions across bucket edges using
+one summary row per bucket.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventhouse.functions.text import norm_type, real_session
-from eventhouse.functions.timeparts import utc_date
 from eventhouse.operators.activity import type_counts
 from eventhouse.operators.revenue import revenue_sum
 
@@ -45,11 +44,20 @@ def session_summary(events: DataFrame) -> DataFrame:
                       (F.col("purchases") > 0).alias("purchased"))
 
 
-def sessionize_by_gap(events: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """Sessions rebuilt per shopper: a new one starts after more than ``gap_minutes`` without events."""
+BUCKET_US = 3_600_000_000
+
+
+def sessionize_by_gap(events: DataFrame, gap_minutes: int = GAP_MINUTES, bucket_us: int = BUCKET_US) -> DataFrame:
+    """Sessions rebuilt per shopper: a new one starts after more than ``gap_minutes`` without events.
+
+    Sessions are found inside (shopper, bucket) groups; a bucket's first
+    session continues the previous non-empty bucket's last session when the
+    gap between them is small enough, so sessions spanning many buckets come
+    out whole.
+    """
     gap_us = gap_minutes * 60_000_000
     e = events.filter(F.col("user_id").isNotNull()) \
-        .select("user_id", "event_time", utc_date(F.col("event_time")).alias("bucket"))
+        .select("user_id", "event_time", F.floor(F.unix_micros("event_time") / bucket_us).alias("bucket"))
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("event_time")
     prev = F.lag("event_time").over(in_bucket)
     e = e.withColumn("start", (prev.isNull() | ((F.unix_micros("event_time") - F.unix_micros(prev)) > gap_us)).cast("int"))

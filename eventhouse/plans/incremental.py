@@ -4,7 +4,7 @@ Incremental load: period tables are partitioned by ``source_file``, so a
 file's rows and the fact that the file was loaded are committed by the same
 write job; the set of loaded files is read back from the tables themselves.
 A side ledger records files that were handled without rows (rejected or
-empty); re-checking such a file gives the same verdict, so writing its
+empty); re-checking such a file gives the same result, so writing its
 ledger row twice is harmless. A run stopped at any point and restarted
 therefore loads every accepted file exactly once, and no partial file is
 ever visible (each table append is one atomic job).

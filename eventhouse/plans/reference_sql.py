@@ -586,6 +586,50 @@ SELECT a AS product_id, CAST(rank AS INTEGER) AS rank, b AS neighbour, similarit
 WHERE rank <= 10""")
 
 
+_PROFILE_FIELD = """
+SELECT file_name, '{name}' AS column_name, count(*) AS lines,
+       count(*) FILTER (WHERE {raw} IS NULL) AS nulls, count(*) FILTER (WHERE {raw} = '') AS empties,
+       count(*) FILTER (WHERE {raw} IS NOT NULL AND {bad}) AS invalid
+FROM parsed GROUP BY file_name"""
+
+COLUMN_PROFILE = _q("\nUNION ALL".join(_PROFILE_FIELD.format(name=n, raw=f"raw_{n}", bad=b) for n, b in [
+    ("event_time", "wall IS NULL"),
+    ("event_type", "length(raw_event_type) > 32"),
+    ("product_id", r"NOT (regexp_full_match(raw_product_id, '[+-]?\d+') AND try_cast(raw_product_id AS BIGINT) IS NOT NULL)"),
+    ("price", "NOT coalesce(abs(cents) < 1e17, false)"),
+    ("user_id", r"NOT regexp_full_match(raw_user_id, '[+-]?\d{1,38}')"),
+    ("user_session", "length(raw_user_session) > 36"),
+]))
+
+CATALOG_SCD2_HISTORY = _q(r"""
+, usable AS (
+  SELECT CAST(product_id AS BIGINT) AS product_id, category_id, category_code, brand, file_name, line_no, landed_at
+  FROM item_lines
+  WHERE regexp_full_match(product_id, '[+-]?\d+') AND try_cast(product_id AS BIGINT) IS NOT NULL
+    AND coalesce(length(category_id) <= 255, true) AND coalesce(length(category_code) <= 255, true)
+    AND coalesce(length(brand) <= 255, true)
+), per_file AS (
+  SELECT product_id, file_name, landed_at,
+         arg_max(category_id, line_no) AS category_id, arg_max(category_code, line_no) AS category_code,
+         arg_max(brand, line_no) AS brand, max(line_no) AS last_line
+  FROM usable GROUP BY product_id, file_name, landed_at
+), states AS (
+  SELECT u.product_id, u.file_name, u.landed_at, u.category_id, u.category_code, u.brand
+  FROM usable u JOIN per_file p ON u.product_id = p.product_id AND u.file_name = p.file_name AND u.line_no = p.last_line
+), marked AS (
+  SELECT *, lag(category_id) OVER w AS pc, lag(category_code) OVER w AS pcc, lag(brand) OVER w AS pb,
+         row_number() OVER w AS rn
+  FROM (SELECT DISTINCT * FROM states)
+  WINDOW w AS (PARTITION BY product_id ORDER BY landed_at, file_name)
+), versions AS (
+  SELECT product_id, category_id, category_code, brand, landed_at AS valid_from FROM marked
+  WHERE rn = 1 OR pc IS DISTINCT FROM category_id OR pcc IS DISTINCT FROM category_code OR pb IS DISTINCT FROM brand
+)
+SELECT product_id, category_id, category_code, brand, valid_from,
+       lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from) IS NULL AS is_current
+FROM versions""")
+
 def all_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {name.lower(): sql for name, sql in globals().items()

@@ -20,7 +20,22 @@ LANDED_FILES = "landed_files"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer splits than the cluster has task slots.
+
+    A small table stored as one Parquet row group is read by a single task,
+    leaving every later narrow stage (validation, casts, partial aggregation)
+    on one core. Such inputs are redistributed round-robin, so the stages
+    after the redistribution run on every slot; a large input already has at
+    least one split per slot and passes through unchanged, without a shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def event_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,7 +73,7 @@ def ingest(spark: SparkSession, folder: str, target: str, quarantine: str, check
     _run(checked.writeStream.foreachBatch(write_batch), checkpoint)
 
 
-# Number of state groups for stream deduplication; each holds the recent events hashing to it.
+# Least number of state groups for stream deduplication; each holds the recent events hashing to it.
 DEDUP_BUCKETS = 256
 
 
@@ -114,7 +114,7 @@ def _dedup_state(horizon_us: int):
 
 
 def dedup(spark: SparkSession, typed: DataFrame, target: str, checkpoint: str,
-          horizon_minutes: int = HORIZON_MINUTES, buckets: int = DEDUP_BUCKETS) -> None:
+          horizon_minutes: int = HORIZON_MINUTES, buckets: int | None = None) -> None:
     """Drop a line whose previous copy (same six typed values) landed at most ``horizon_minutes`` earlier.
 
     State is grouped by a hash bucket of the event, so one pandas call handles
@@ -122,6 +122,7 @@ def dedup(spark: SparkSession, typed: DataFrame, target: str, checkpoint: str,
     landing time of its events seen within the horizon and drops the rest as
     the landed_at watermark passes them.
     """
+    buckets = buckets or max(DEDUP_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     cols = ["file_name", "line_no", "landed_at", *EVENT_FIELDS]
     schema = typed.select(*cols).schema
     keyed = (typed.select(*cols).withColumn("_key", _event_key())
