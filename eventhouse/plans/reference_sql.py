@@ -630,6 +630,42 @@ SELECT product_id, category_id, category_code, brand, valid_from,
        lead(valid_from) OVER (PARTITION BY product_id ORDER BY valid_from) IS NULL AS is_current
 FROM versions""")
 
+LOAD_ITEMS_REPORT = _q(r"""
+, item_checks AS (
+  SELECT file_name, line_no,
+         CASE WHEN product_id IS NOT NULL AND NOT regexp_full_match(product_id, '[+-]?\d{1,38}') THEN 'product_id'
+              WHEN length(category_id) > 255 THEN 'category_id'
+              WHEN length(category_code) > 255 THEN 'category_code'
+              WHEN length(brand) > 255 THEN 'brand' END AS reason
+  FROM product_catalog
+), per_file AS (
+  SELECT file_name, count(*) AS lines, min(CASE WHEN reason IS NOT NULL THEN line_no END) AS bad,
+         arg_min(reason, CASE WHEN reason IS NOT NULL THEN line_no END) AS bad_reason
+  FROM item_checks GROUP BY file_name
+)
+SELECT f.file_name, 'items' AS table_name,
+       CASE WHEN p.lines IS NULL THEN 'empty' WHEN p.bad IS NOT NULL THEN 'rejected' ELSE 'loaded' END AS status,
+       CASE WHEN p.lines IS NOT NULL AND p.bad IS NULL THEN p.lines ELSE 0 END AS rows_loaded,
+       p.bad AS first_bad_line, p.bad_reason AS first_bad_reason
+FROM landed_files f LEFT JOIN per_file p USING (file_name) WHERE f.folder = 'items'""")
+
+PERIOD_RECONCILIATION = _q(r"""
+, per_file AS (
+  SELECT f.file_name, f.table_name, count(c.line_no) AS lines, count(c.line_no) FILTER (WHERE c.reason IS NULL) AS ok_lines
+  FROM event_files f LEFT JOIN checked_day c USING (file_name) GROUP BY 1, 2
+), tables AS (
+  SELECT table_name, count(*) AS files, sum(lines) AS lines, sum(ok_lines) AS conforming_lines,
+         count(*) FILTER (WHERE ok_lines < lines) AS rejected_files,
+         sum(CASE WHEN ok_lines = lines THEN lines ELSE 0 END) AS rows_loaded
+  FROM per_file GROUP BY 1
+), dist AS (
+  SELECT table_name, count(*) AS distinct_rows FROM (
+    SELECT DISTINCT table_name, event_time, event_type, product_id, price, user_id, user_session FROM day_rows) GROUP BY 1
+)
+SELECT t.table_name, t.files, t.lines, t.conforming_lines, t.rejected_files, t.rows_loaded,
+       coalesce(d.distinct_rows, 0) AS distinct_rows
+FROM tables t LEFT JOIN dist d USING (table_name)""")
+
 def all_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {name.lower(): sql for name, sql in globals().items()

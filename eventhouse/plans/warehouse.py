@@ -243,3 +243,42 @@ def reload_period_job(spark: SparkSession, folder: str, period: str = "data_2022
     reload_period(spark, lines, files, res.namespace, period)
     reload_period(spark, lines, files, res.namespace, period)
     return spark.table(qualified(res.namespace, period))
+
+
+def load_items_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalogue file: status, rows loaded, first failing line and its rule, after a text-catalogue load."""
+    ns = fresh_namespace(spark, "items")
+    res = load_items(spark, catalog_lines(spark, folder), landed_files(spark, folder, "items"), ns, "text")
+    return res.report(spark)
+
+
+def period_reconciliation(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per period table: landed files and lines, conforming lines, rejected files, rows a
+    day-grain load writes, and the distinct warehouse rows they hold.
+
+    One checked pass and grouped aggregates; no table is written.
+    """
+    from eventhouse.functions.text import table_of_file
+    from eventhouse.operators.conform import check_events
+
+    checked = check_events(lines, "day", keep=["file_name", "line_no"]).withColumn(
+        "table_name", table_of_file(F.col("file_name")))
+    per_file = checked.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("reason").isNull(), True)).alias("ok_lines"))
+    per_file = files.select("file_name", table_of_file(F.col("file_name")).alias("table_name")) \
+        .join(per_file, "file_name", "left").fillna(0, ["lines", "ok_lines"])
+    tables = per_file.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("ok_lines").cast("bigint").alias("conforming_lines"),
+        F.count(F.when(F.col("ok_lines") < F.col("lines"), True)).alias("rejected_files"),
+        F.sum(F.when(F.col("ok_lines") == F.col("lines"), F.col("lines")).otherwise(0)).cast("bigint").alias("rows_loaded"))
+    accepted = per_file.filter(F.col("ok_lines") == F.col("lines")).select("file_name")
+    distinct = checked.join(accepted, "file_name", "left_semi").select("table_name", *EVENT_FIELDS).distinct() \
+        .groupBy("table_name").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    return tables.join(distinct, "table_name", "left").select(
+        "table_name", "files", "lines", "conforming_lines", "rejected_files", "rows_loaded",
+        F.coalesce("distinct_rows", F.lit(0)).cast("bigint").alias("distinct_rows"))
+
+
+def period_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    return period_reconciliation(event_lines(spark, folder), landed_files(spark, folder, "customer"))

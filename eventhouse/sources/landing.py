@@ -32,10 +32,13 @@ def spread(df: DataFrame) -> DataFrame:
     after the redistribution run on every slot; a large input already has at
     least one split per slot and passes through unchanged, without a shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the input as it is split.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def event_lines(spark: SparkSession, folder: str) -> DataFrame:

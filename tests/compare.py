@@ -60,7 +60,8 @@ def close_enough(a: Counter, b: Counter, rel: float = 1e-9) -> bool:
         return True
     if sum(a.values()) != sum(b.values()):
         return False
-    key = lambda r: tuple((0, "") if v is None else (1, repr(v)) if not isinstance(v, float) else (2, "") for v in r)
+    def key(r):
+        return tuple((0, "") if v is None else (2, f"{v:.3e}") if isinstance(v, float) else (1, repr(v)) for v in r)
     ra, rb = sorted(a.elements(), key=key), sorted(b.elements(), key=key)
 
     def same(x, y):

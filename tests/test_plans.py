@@ -29,3 +29,23 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
     p = plan(df)
     assert "PushedFilters: [IsNotNull(file_name), EqualTo(file_name,x.csv)]" in p
     assert "ReadSchema: struct<file_name:string,line_no:bigint>" in p
+
+
+def test_dedup_does_not_depend_on_partitioning(spark, sf_small):
+    events = clean_events(spark, sf_small)
+    a = sorted(map(tuple, events.collect()), key=repr)
+    b = sorted(map(tuple, events.repartition(5).distinct().collect()), key=repr)
+    assert a == b
+
+
+def test_prefix_union_is_a_scan_union_without_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from eventhouse.schemas import EVENTS_DAY
+    from eventhouse.session import fresh_namespace, qualified
+
+    ns = fresh_namespace(spark, "t")
+    for name in ["data_2022_oct", "data_2022_nov"]:
+        spark.createDataFrame([], EVENTS_DAY).write.saveAsTable(qualified(ns, name))
+    merged = spark.table(qualified(ns, "data_2022_oct")).union(spark.table(qualified(ns, "data_2022_nov")))
+    assert "Exchange" not in plan(merged.select(F.col("event_time")))

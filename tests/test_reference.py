@@ -32,6 +32,8 @@ JOBS = {
     "partitioned_fact_export": warehouse.partitioned_fact_export_job,
     "restart_load_after_stop": warehouse.restart_load_after_stop_job,
     "reload_period": warehouse.reload_period_job,
+    "load_items_report": warehouse.load_items_report_job,
+    "period_reconciliation": warehouse.period_reconciliation_job,
     "upsert_catalog": reports.upsert_catalog_report,
     "catalog_key_conflicts": reports.catalog_key_conflicts_report,
     "catalog_scd2_history": reports.catalog_scd2_history_report,

@@ -98,3 +98,11 @@ def test_item_rules(spark):
     assert text[3].reason is None and num[3].reason is None
     assert text[4].reason == "category_code" and num[4].reason is None
     assert text[5].reason == "product_id" and num[5].reason == "product_id"
+
+
+def test_day_grain_limits_and_unparseable_price(spark):
+    rows = [(6, with_field("event_type", "t" * 21)), (6, with_field("event_type", "t" * 20)),
+            (6, with_field("user_session", "s" * 65)), (6, with_field("user_session", "s" * 64)),
+            (6, with_field("price", "abc")), (7, GOOD)]
+    day = checked(spark, rows, "day")
+    assert [day[i].reason for i in range(2, 8)] == ["event_type", None, "user_session", None, "price", "field_count"]
