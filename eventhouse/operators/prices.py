@@ -49,7 +49,8 @@ def product_price_stats(events: DataFrame) -> DataFrame:
     """Per product: priced events, min, max, mean and exact median price, distinct prices."""
     return priced(events).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-        F.avg("price").cast("double").alias("mean_price"),
+        # exact decimal sum over the count: avg() of a decimal rounds the mean to six places
+        (F.sum("price").cast("double") / F.count(F.lit(1))).alias("mean_price"),
         F.percentile(F.col("price"), F.lit(0.5)).cast("double").alias("median_price"),
         F.countDistinct("price").alias("distinct_prices"))
 

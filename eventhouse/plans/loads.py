@@ -85,6 +85,10 @@ def _load(spark: SparkSession, checked: DataFrame, files: DataFrame, namespace:
     """
     ensure_namespace(spark, namespace)
     target = F.lit(table) if table else table_of_file(F.col("file_name"))
+    names = {r[0] for r in files.select(target).distinct().collect()}
+    existing = sorted(t for t in names if valid_name(t) and table_exists(spark, namespace, t))
+    if mode == "error" and existing:
+        raise RuntimeError(f"tables already exist in {namespace}: {', '.join(existing)}")
     staged, folder = stage(checked.withColumn("table_name", target), spark, "load", ["table_name"])
     try:
         files = files.withColumn("table_name", target)
@@ -92,10 +96,10 @@ def _load(spark: SparkSession, checked: DataFrame, files: DataFrame, namespace:
                   .withColumn("table_name", target).orderBy("file_name").collect()]
         if skip_files:
             report = [r for r in report if r["file_name"] not in skip_files]
-        tables = sorted({check_name(r["table_name"]) for r in report})
-        existing = [t for t in tables if table_exists(spark, namespace, t)]
-        if mode == "error" and existing:
-            raise RuntimeError(f"tables already exist in {namespace}: {', '.join(existing)}")
+        for r in report:
+            if not valid_name(r["table_name"]):
+                r.update(status="rejected", rows_loaded=0, first_bad_line=None, first_bad_reason="table_name")
+        tables = sorted({r["table_name"] for r in report if valid_name(r["table_name"])})
         if mode == "ignore":
             tables = [t for t in tables if t not in existing]
         accepted = [r["file_name"] for r in report if r["status"] == "loaded"]
@@ -110,13 +114,21 @@ def _load(spark: SparkSession, checked: DataFrame, files: DataFrame, namespace:
             rows.write.insertInto(qualified(namespace, t))
         written = set(tables)
         for r in report:
-            if r["table_name"] not in written:
+            if r["status"] == "loaded" and r["table_name"] not in written:
                 r["status"], r["rows_loaded"] = "skipped", 0
         return LoadResult(namespace, tables, report)
     finally:
         delete_own_folder(spark, folder)
 
 
+def valid_name(name: str | None) -> bool:
+    try:
+        check_name(name)
+        return True
+    except ValueError:
+        return False
+
+
 def _table_of(report: list[dict], file_name: str) -> str:
     for r in report:
         if r["file_name"] == file_name:

@@ -67,8 +67,9 @@ def stream_hourly_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_session_windows_job(spark: SparkSession, folder: str) -> DataFrame:
     """Final shopper session windows from the deduplicated stream."""
     r, deduped = _deduped(spark, folder)
+    # A finite replay: windows still open when the landed lines run out are reported too.
     P.session_windows(spark, P.sink_stream(spark, r.sink("dedup"), deduped), r.sink("sessions"),
-                      r.checkpoint("sessions"))
+                      r.checkpoint("sessions"), output_mode="complete")
     return P.read_session_windows(spark, r.sink("sessions"))
 
 

@@ -165,12 +165,14 @@ def read_hourly_counts(spark: SparkSession, target: str) -> DataFrame:
 
 
 def session_windows(spark: SparkSession, deduped: DataFrame, target: str, checkpoint: str,
-                    gap_minutes: int = 30, lateness_minutes: int = 60) -> None:
+                    gap_minutes: int = 30, lateness_minutes: int = 60, output_mode: str = "append") -> None:
     """Per-shopper session windows with an inactivity gap, over lines landed within the lateness.
 
-    Session windows merge when a late line bridges a gap, so each micro-batch
-    rewrites the sink with the current windows (complete mode); append mode
-    would hold back the windows still open when a finite replay ends.
+    ``append`` (the default for a continuous stream) writes each window once
+    the watermark closes it, and its state is dropped then. A finite replay
+    that must also report the windows still open at its end uses
+    ``complete``, which rewrites the sink with every window each micro-batch
+    and keeps all windows in state.
     """
     lines = deduped.filter(F.col("user_id").isNotNull() & (
         F.col("landed_at") <= F.col("event_time") + F.expr(f"INTERVAL {lateness_minutes} MINUTES")))
@@ -178,7 +180,11 @@ def session_windows(spark: SparkSession, deduped: DataFrame, target: str, checkp
            .groupBy("user_id", F.session_window("event_time", f"{gap_minutes} minutes").alias("w"))
            .agg(F.count(F.lit(1)).alias("events")))
     out = win.select("user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
-    _run(out.writeStream.outputMode("complete").foreachBatch(_replace(target)), checkpoint)
+    if output_mode == "complete":
+        writer = out.writeStream.outputMode("complete").foreachBatch(_replace(target))
+    else:
+        writer = out.writeStream.outputMode("append").format("parquet").option("path", target)
+    _run(writer, checkpoint)
 
 
 def _replace(target: str):

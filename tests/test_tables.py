@@ -105,3 +105,18 @@ def test_incremental_load_restarts_exactly_once(spark, sf_small, stop_after):
     assert bag(loaded_rows(spark, ns)) == want
     handled = {r.file_name: r.status for r in ledger(spark, ns).collect()}
     assert set(handled) == {r.file_name for r in files.collect()}
+
+
+def test_load_rejects_a_file_whose_name_is_no_table_name(spark):
+    # Made-up landed lines of two files, one named with a hyphen.
+    lines = spark.createDataFrame(
+        [("data-2022_oct.csv", 2, 6, "2022-10-01 09:00:00 UTC", "view", "1", "2.50", "10", "s1"),
+         ("data_2022_oct.csv", 2, 6, "2022-10-01 09:00:00 UTC", "view", "1", "2.50", "10", "s1")],
+        "file_name string, line_no long, n_fields int, event_time string, event_type string, product_id string, "
+        "price string, user_id string, user_session string")
+    files = lines.select("file_name").distinct()
+    ns = fresh_namespace(spark, "t")
+    res = load_events(spark, lines, files, ns)
+    status = {f["file_name"]: (f["status"], f["first_bad_reason"]) for f in res.files}
+    assert status == {"data-2022_oct.csv": ("rejected", "table_name"), "data_2022_oct.csv": ("loaded", None)}
+    assert res.tables == ["data_2022_oct"] and spark.table(qualified(ns, "data_2022_oct")).count() == 1
