@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventhouse.plans.incremental import incremental_load, ledger, loaded_rows
 from eventhouse.plans.loads import load_events
