@@ -83,8 +83,12 @@ JOBS = {
 
 STREAM_JOBS = {
     "stream_ingest_events": stream_jobs.stream_ingest_events_job,
+    "stream_dedup_watermark": stream_jobs.stream_dedup_watermark_job,
     "stream_enrich": stream_jobs.stream_enrich_job,
     "stream_hourly_counts": stream_jobs.stream_hourly_counts_job,
+    "stream_session_windows": stream_jobs.stream_session_windows_job,
+    "stream_revenue_by_brand": stream_jobs.stream_revenue_by_brand_job,
+    "stream_bot_alerts": stream_jobs.stream_bot_alerts_job,
 }
 
 SQL = reference_sql.all_sql()
@@ -99,15 +103,14 @@ def test_matches_reference(spark, name, folder):
     assert close_enough(got, want), diff(got, want)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(STREAM_JOBS))
-def test_stream_matches_batch(spark, name):
-    path = os.path.join(data_dir(), "sf0.001")
+def test_stream_matches_batch(spark, name, folder):
+    path = os.path.join(data_dir(), folder)
     got = spark_rows(STREAM_JOBS[name](spark, path))
     want = duck_rows(duck(path), SQL[name])
     assert close_enough(got, want), diff(got, want)
 
 
 def test_every_reference_has_a_job():
-    covered = set(JOBS) | set(STREAM_JOBS) | {"stream_dedup_watermark", "stream_session_windows",
-                                              "stream_revenue_by_brand", "stream_bot_alerts"}
-    assert set(SQL) <= covered
+    assert set(SQL) <= set(JOBS) | set(STREAM_JOBS)

@@ -34,3 +34,13 @@ def test_ingest_restart_keeps_every_line_once(spark, sf_small):
     df = stream_ingest_events_job(spark, sf_small)
     keys = [(r.file_name, r.line_no) for r in df.select("file_name", "line_no").collect()]
     assert len(keys) == len(set(keys)) > 0
+
+
+def test_ingest_quarantine_equals_batch_quarantine(spark, sf_small, scratch):
+    from compare import close_enough, diff, duck, duck_rows, spark_rows
+    from eventhouse.plans.reference_sql import QUARANTINE_BAD_LINES
+
+    P.ingest(spark, sf_small, f"{scratch}/events", f"{scratch}/quarantine", f"{scratch}/ck")
+    got = spark_rows(spark.read.parquet(f"{scratch}/quarantine").drop("batch"))
+    want = duck_rows(duck(sf_small), QUARANTINE_BAD_LINES)
+    assert close_enough(got, want), diff(got, want)
