@@ -101,15 +101,20 @@ def replace_table(spark: SparkSession, namespace: str, table: str, content: Data
     staging = qualified(namespace, f"{table}{STAGING_TAG}{tag}")
     backup = qualified(namespace, f"{table}{BACKUP_TAG}{tag}")
     spark.sql(f"CREATE TABLE {staging} LIKE {live} USING parquet")
-    content.select(*spark.table(live).columns).write.insertInto(staging)
-    _maybe_stop(fail_after, "staging")
-    spark.sql(f"ALTER TABLE {live} RENAME TO {backup}")
     try:
-        _maybe_stop(fail_after, "backup")
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {live}")
+        content.select(*spark.table(live).columns).write.insertInto(staging)
+        _maybe_stop(fail_after, "staging")
+        spark.sql(f"ALTER TABLE {live} RENAME TO {backup}")
+        try:
+            _maybe_stop(fail_after, "backup")
+            spark.sql(f"ALTER TABLE {staging} RENAME TO {live}")
+        except BaseException:
+            if not table_exists(spark, namespace, table):
+                spark.sql(f"ALTER TABLE {backup} RENAME TO {live}")
+            raise
     except BaseException:
-        if not table_exists(spark, namespace, table):
-            spark.sql(f"ALTER TABLE {backup} RENAME TO {live}")
+        # the staging table was made by this call; the live table is untouched or restored
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
     _maybe_stop(fail_after, "swap")
     spark.sql(f"DROP TABLE IF EXISTS {backup}")

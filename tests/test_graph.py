@@ -85,6 +85,7 @@ def test_components_match_union_find(spark):
 
 
 def test_pagerank_matches_power_iteration(spark):
+    # A made-up browsing graph with a dangling product (4).
     edges = [(1, 2, 0.5), (1, 3, 0.5), (2, 3, 1.0), (3, 1, 0.7), (3, 4, 0.3), (5, 1, 1.0)]
     df = spark.createDataFrame(edges, "from_product long, to_product long, probability double")
     got = {r.product_id: r.rank for r in graph.pagerank(df).collect()}

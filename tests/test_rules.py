@@ -14,6 +14,7 @@ RAW = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("l
                     T.StructField("n_fields", T.IntegerType())]
                    + [T.StructField(c, T.StringType()) for c in EVENT_FIELDS])
 
+# A made-up event line; each test varies one field of it.
 GOOD = ["2022-10-01 09:00:00 UTC", "view", "1", "2.50", "10", "s1"]
 
 
@@ -89,6 +90,7 @@ def test_ids_sessions_and_reason_order(spark):
 def test_item_rules(spark):
     schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
                           + [T.StructField(c, T.StringType()) for c in ITEM_FIELDS])
+    # Made-up catalogue lines for the test.
     rows = [("i.csv", 2, "1", "007", None, "acme"), ("i.csv", 3, None, None, None, "nokey"),
             ("i.csv", 4, "2", "1", "c" * 256, None), ("i.csv", 5, "2.5", "1", None, None)]
     df = spark.createDataFrame(rows, schema)

@@ -11,6 +11,7 @@ from eventhouse.schemas import EVENTS_TS
 
 
 def rows_at(times, prices=None):
+    """Made-up view events of one shopper and product at the given times."""
     prices = prices or [Decimal("1.00")] * len(times)
     return [(t, "view", 7, p, Decimal(1), "s".ljust(36)) for t, p in zip(times, prices)]
 

@@ -14,6 +14,7 @@ from eventhouse.schemas import EVENTS_DAY
 from eventhouse.session import fresh_namespace, qualified
 from eventhouse.sources.landing import event_lines, landed_files
 
+# Made-up day-grain fact rows with exact repeats and NULL versus empty sessions.
 ROWS = [(dt.date(2022, 10, 1), "view", Decimal(1), Decimal("2.50"), Decimal(10), "s1"),
         (dt.date(2022, 10, 1), "view", Decimal(1), Decimal("2.50"), Decimal(10), "s1"),
         (dt.date(2022, 10, 2), "cart", Decimal(2), None, Decimal(11), None),
