@@ -120,3 +120,46 @@ def test_load_rejects_a_file_whose_name_is_no_table_name(spark):
     status = {f["file_name"]: (f["status"], f["first_bad_reason"]) for f in res.files}
     assert status == {"data-2022_oct.csv": ("rejected", "table_name"), "data_2022_oct.csv": ("loaded", None)}
     assert res.tables == ["data_2022_oct"] and spark.table(qualified(ns, "data_2022_oct")).count() == 1
+
+
+def test_export_rerun_replaces_only_written_dates(spark, scratch):
+    from eventhouse.plans.tables import export_by_date
+    from eventhouse.schemas import EVENTS_TS
+
+    # Made-up events on two UTC dates.
+    t = [dt.datetime(2023, 1, 1, 23, 0), dt.datetime(2023, 1, 2, 1, 0)]
+    rows = [(x, "view", 1, Decimal("1.00"), Decimal(1), "s".ljust(36)) for x in t]
+    events = spark.createDataFrame(rows, EVENTS_TS)
+    path = f"{scratch}/export"
+    export_by_date(events, path)
+    export_by_date(events, path)
+    assert spark.read.parquet(path).count() == 2
+    later = spark.createDataFrame([(t[1], "cart", 2, Decimal("2.00"), Decimal(2), None)], EVENTS_TS)
+    export_by_date(later, path)
+    back = {(str(r.event_date), r.event_type) for r in spark.read.parquet(path).collect()}
+    assert back == {("2023-01-01", "view"), ("2023-01-02", "cart")}
+
+
+def test_erasing_shoppers_is_idempotent_and_keeps_null_users(spark):
+    from eventhouse.plans.tables import delete_users
+
+    ns = fresh_namespace(spark, "t")
+    rows = ROWS + [(dt.date(2022, 10, 3), "view", Decimal(3), None, None, "s9")]
+    spark.createDataFrame(rows, EVENTS_DAY).write.saveAsTable(qualified(ns, "customer"))
+    delete_users(spark, ns, ["customer"], [11])
+    once = bag(spark.table(qualified(ns, "customer")))
+    delete_users(spark, ns, ["customer"], [11])
+    assert bag(spark.table(qualified(ns, "customer"))) == once
+    assert sorted((r[4] for r in once), key=repr) == sorted([Decimal(10), Decimal(10), None], key=repr)
+
+
+def test_materialize_appends_by_name(spark):
+    from eventhouse.plans.tables import materialize
+
+    ns = fresh_namespace(spark, "t")
+    df = spark.createDataFrame(ROWS, EVENTS_DAY)
+    materialize(df, ns, "wide")
+    materialize(df.select(*reversed(df.columns)), ns, "wide")
+    stored = spark.table(qualified(ns, "wide"))
+    assert stored.columns == df.columns
+    assert bag(stored) == sorted(list(map(tuple, df.collect())) * 2, key=repr)
