@@ -62,8 +62,12 @@ def sessionize_by_gap(events: DataFrame, gap_minutes: int = GAP_MINUTES, bucket_
     prev = F.lag("event_time").over(in_bucket)
     e = e.withColumn("start", (prev.isNull() | ((F.unix_micros("event_time") - F.unix_micros(prev)) > gap_us)).cast("int"))
     e = e.withColumn("local_no", F.sum("start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-    buckets = e.groupBy("user_id", "bucket").agg(
-        F.min("event_time").alias("b_first"), F.max("event_time").alias("b_last"), F.sum("start").alias("starts"))
+    # One row per session found inside a bucket; these aggregations keep the
+    # window's (shopper, bucket) partitioning, so they add no exchange.
+    local = e.groupBy("user_id", "bucket", "local_no").agg(
+        F.min("event_time").alias("l_first"), F.max("event_time").alias("l_last"), F.count(F.lit(1)).alias("n"))
+    buckets = local.groupBy("user_id", "bucket").agg(
+        F.min("l_first").alias("b_first"), F.max("l_last").alias("b_last"), F.max("local_no").alias("starts"))
     by_user = Window.partitionBy("user_id").orderBy("bucket")
     prev_last = F.lag("b_last").over(by_user)
     buckets = buckets.withColumn(
@@ -71,11 +75,11 @@ def sessionize_by_gap(events: DataFrame, gap_minutes: int = GAP_MINUTES, bucket_
     buckets = buckets.withColumn("real_starts", F.col("starts") - F.col("joins_prev"))
     buckets = buckets.withColumn("before", F.coalesce(F.sum("real_starts").over(
         by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = e.join(buckets.select("user_id", "bucket", "before", "joins_prev"), ["user_id", "bucket"])
+    numbered = local.join(buckets.select("user_id", "bucket", "before", "joins_prev"), ["user_id", "bucket"])
     session_no = (F.col("before") + F.col("local_no") - F.col("joins_prev")).cast("int")
     return numbered.groupBy("user_id", session_no.alias("session_no")).agg(
-        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
-        F.count(F.lit(1)).alias("events"))
+        F.min("l_first").alias("session_start"), F.max("l_last").alias("session_end"),
+        F.sum("n").cast("bigint").alias("events"))
 
 
 def cart_abandonment(events: DataFrame) -> DataFrame:
