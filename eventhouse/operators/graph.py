@@ -175,8 +175,11 @@ def similar_products(events: DataFrame, k: int = 10, heavy_above: int = HEAVY_VI
     its exact similarity, and the top ``k`` per product are kept.
     """
     kind = F.lower(F.trim("event_type"))
+    # The distinct (viewer, product) set feeds every branch below; it is written
+    # once to the checkpoint folder instead of being recomputed per branch.
+    checkpoint_root(events.sparkSession)
     v = events.filter(F.col("product_id").isNotNull() & F.col("user_id").isNotNull() & (kind == "view")) \
-        .select("user_id", "product_id").distinct()
+        .select("user_id", "product_id").distinct().checkpoint()
     viewers = v.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     breadth = v.groupBy("user_id").agg(F.count(F.lit(1)).alias("width"))
     tagged = v.join(breadth, "user_id")
