@@ -37,6 +37,9 @@ def view_baskets(events: DataFrame) -> DataFrame:
 
 def pair_counts(baskets: DataFrame, min_support: int) -> DataFrame:
     """Unordered product pairs (product_a < product_b) in at least ``min_support`` baskets."""
+    # The baskets feed both the pruning count and the self-join; write them once.
+    checkpoint_root(baskets.sparkSession)
+    baskets = baskets.checkpoint()
     frequent = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")) \
         .filter(F.col("n") >= min_support).select("product_id")
     kept = baskets.join(frequent, "product_id", "left_semi")
