@@ -35,11 +35,20 @@ def view_baskets(events: DataFrame) -> DataFrame:
     return viewed_products(events).select("user_session", "product_id").distinct()
 
 
-def pair_counts(baskets: DataFrame, min_support: int) -> DataFrame:
-    """Unordered product pairs (product_a < product_b) in at least ``min_support`` baskets."""
-    # The baskets feed both the pruning count and the self-join; write them once.
-    checkpoint_root(baskets.sparkSession)
-    baskets = baskets.checkpoint()
+def write_once(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed into the shared folder, for sets read by several branches."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def pair_counts(baskets: DataFrame, min_support: int, written: bool = False) -> DataFrame:
+    """Unordered product pairs (product_a < product_b) in at least ``min_support`` baskets.
+
+    The baskets feed both the pruning count and the self-join, so they are
+    written once unless the caller already did (``written``).
+    """
+    if not written:
+        baskets = write_once(baskets)
     frequent = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")) \
         .filter(F.col("n") >= min_support).select("product_id")
     kept = baskets.join(frequent, "product_id", "left_semi")
@@ -57,9 +66,9 @@ def co_view_pairs(events: DataFrame, min_sessions: int = 3) -> DataFrame:
 
 def frequently_bought_together(events: DataFrame, min_support: int = 2) -> DataFrame:
     """Purchase pairs with support and confidence in both directions."""
-    baskets = purchase_baskets(events)
+    baskets = write_once(purchase_baskets(events))
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    pairs = pair_counts(baskets, min_support)
+    pairs = pair_counts(baskets, min_support, written=True)
     na = per_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_a"))
     nb = per_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("n_b"))
     j = pairs.join(na, "product_a").join(nb, "product_b")
@@ -180,9 +189,8 @@ def similar_products(events: DataFrame, k: int = 10, heavy_above: int = HEAVY_VI
     kind = F.lower(F.trim("event_type"))
     # The distinct (viewer, product) set feeds every branch below; it is written
     # once to the checkpoint folder instead of being recomputed per branch.
-    checkpoint_root(events.sparkSession)
-    v = events.filter(F.col("product_id").isNotNull() & F.col("user_id").isNotNull() & (kind == "view")) \
-        .select("user_id", "product_id").distinct().checkpoint()
+    v = write_once(events.filter(F.col("product_id").isNotNull() & F.col("user_id").isNotNull() & (kind == "view"))
+                   .select("user_id", "product_id").distinct())
     viewers = v.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     breadth = v.groupBy("user_id").agg(F.count(F.lit(1)).alias("width"))
     tagged = v.join(breadth, "user_id")
