@@ -139,28 +139,48 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     return ranks.select(F.col("node").alias("product_id"), "rank")
 
 
-def product_components(events: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of the undirected links (a, b): the smallest node it reaches.
+
+    Alternates the large-star and small-star steps of Kiveris et al. (2014),
+    which turn every component into a star around its smallest node in a
+    number of rounds that grows with the logarithm of its size. Each step is
+    one grouped minimum and one join; links are written to the shared
+    checkpoint folder after each round. Links with a null end or from a node
+    to itself are ignored.
+    """
+    checkpoint_root(links.sparkSession)
+    stars = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")) \
+        .filter(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))).distinct().checkpoint()
+    before = None
+    while before != (state := stars.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(high, low))")).first()):
+        before = state
+        both = stars.union(stars.select("low", "high")).toDF("node", "other")
+        centre = both.groupBy("node").agg(F.min("other").alias("centre")) \
+            .select("node", F.least("node", "centre").alias("centre"))
+        large = both.filter(F.col("other") > F.col("node")).join(centre, "node") \
+            .select(F.col("other").alias("node"), F.col("centre").alias("other")).distinct()
+        centre = large.groupBy("node").agg(F.min("other").alias("centre"))
+        moved = large.join(centre, "node").filter(F.col("other") != F.col("centre")).select("other", "centre")
+        stars = moved.union(centre).toDF("high", "low").distinct().checkpoint()
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("component")) \
+        .union(stars.select("low", "low").distinct())
+
+
+def product_components(events: DataFrame) -> DataFrame:
     """Connected components of products linked by shared purchase baskets, labelled by their smallest id.
 
-    Label propagation on the product-basket graph: a basket takes the smallest
-    label of its products, a product the smallest label of its baskets. No
-    product pairs are formed; each round is two grouped aggregates.
+    Every product of a basket is linked to the basket's smallest one, so no
+    product pairs are formed.
     """
-    spark = events.sparkSession
-    checkpoint_root(spark)
-    pb = purchase_baskets(events).checkpoint()
-    labels = pb.select("product_id").distinct().select("product_id", F.col("product_id").alias("label"))
-    for i in range(max_rounds):
-        basket = pb.join(labels, "product_id").groupBy("user_session").agg(F.min("label").alias("bl"))
-        new = pb.join(basket, "user_session").groupBy("product_id").agg(F.min("bl").alias("label"))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "product_id") \
-            .filter(F.col("label") < F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("product_id", F.col("label").alias("component"), "component_size")
+    baskets = write_once(purchase_baskets(events))
+    first = baskets.groupBy("user_session").agg(F.min("product_id").alias("b"))
+    links = baskets.join(first, "user_session").select(F.col("product_id").alias("a"), "b")
+    found = connected_components(links).withColumnRenamed("node", "product_id")
+    labels = baskets.select("product_id").distinct().join(found, "product_id", "left") \
+        .select("product_id", F.coalesce("component", "product_id").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("product_id", "component", "component_size")
 
 
 # Shoppers who viewed more distinct products than this are handled through signatures.
