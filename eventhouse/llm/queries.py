@@ -2,17 +2,36 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventhouse.llm import simhash
+from eventhouse.llm import packing, simhash, tokenfiles
+from eventhouse.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest doc_id of its near-duplicate group."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document, with its place in sequences of at most 1024 tokens."""
+    return packing.packed_sequences(_table(spark, folder, "documents"), _tokenizer(), with_ids=False)
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place and checksum, read back from token files written for all documents."""
+    path = scratch_path(spark, "token_files")
+    tokenfiles.write_token_files(_table(spark, folder, "documents"), path, _tokenizer())
+    return tokenfiles.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
