@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventhouse.llm import packing, simhash, tokenfiles
+from eventhouse.llm import packing, simhash, tokenfiles, topk
 from eventhouse.session import scratch_path
 
 
@@ -35,3 +35,9 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "token_files")
     tokenfiles.write_token_files(_table(spark, folder, "documents"), path, _tokenizer())
     return tokenfiles.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors of largest inner product with every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", topk.whole_numbers(F.col("embedding")).alias("vector"))
+    return topk.top_k(vectors.filter(F.col("vec_id") % 50 == 0), vectors, k=5)
