@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventhouse.llm import packing, simhash, tokenfiles, topk
+from eventhouse.llm import packing, pii, simhash, tokenfiles, topk
 from eventhouse.session import scratch_path
 
 
@@ -41,3 +41,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors of largest inner product with every fiftieth one."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", topk.whole_numbers(F.col("embedding")).alias("vector"))
     return topk.top_k(vectors.filter(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and checksum of the fixed patterns, and all spans."""
+    found = pii.find_personal_data(_table(spark, folder, "documents"))
+    fixed = F.filter("spans", lambda s: s["kind"].isin("email", "ip", "card", "phone"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
+                        F.sha2(pii.joined(fixed), 256).alias("base_sha256"), pii.joined(F.col("spans")).alias("spans"))
