@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventhouse.llm import packing, pii, simhash, tokenfiles, topk
-from eventhouse.session import scratch_path
+from eventhouse.llm import mixing, packing, pii, quality, repeats, simhash, tokenfiles, topk
+from eventhouse.session import checkpoint_root, scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +50,34 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
                         F.sha2(pii.joined(fixed), 256).alias("base_sha256"), pii.joined(F.col("spans")).alias("spans"))
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """The quality classifier fitted on the labelled documents that aren't held out."""
+    labels = labels.filter(~_held_out()).select("doc_id", "quality")
+    return quality.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, whether it was held out from fitting, and the label predicted."""
+    docs = _table(spark, folder, "documents")
+    scored = quality.with_score(docs.select("doc_id", "text"), quality_model(docs, _table(spark, folder, "labels")))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes of each document, with its source's size and target."""
+    checkpoint_root(spark)
+    docs = mixing.measured(_table(spark, folder, "documents"), ["doc_id"]).checkpoint()
+    return mixing.mix(docs).filter(F.coalesce("copy", F.lit(1)) == 1) \
+        .select("document.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go as repeats of an earlier one, and the checksum of the rest."""
+    kept = repeats.without_repeats(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
