@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventhouse.llm.tokens import ID, encoder
+from eventhouse.llm.tokens import ID, encode_documents
 
 GROUP_DOCUMENTS = 10_000
+_BATCH_BYTES = 8 << 20
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 2) -> DataFrame:
@@ -38,20 +39,19 @@ def cut_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int
     most, schema = length, "doc_id long, piece int, start long, length long, ids binary"
     types = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                        ("length", pa.int64()), ("ids", pa.binary())])
-    end = np.array([end_id], ID).tobytes()
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py()) + end
-                total = len(ids) // ID.itemsize
-                cuts = [0, *range((total - 1) % most + 1, total + 1, most)]
-                rows += [(doc_id, i, a, b - a, ids[a * ID.itemsize:b * ID.itemsize])
-                         for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types.types)], schema=types) \
-                if rows else types.empty_table().to_batches()[0]
+        rows, held = [], 0
+        batch = lambda: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types.types)], schema=types)
+        for doc_id, ids in encode_documents(batches, tokenizer, end_id):
+            total = len(ids) // ID.itemsize
+            cuts = [0, *range((total - 1) % most + 1, total + 1, most)]
+            rows += [(doc_id, i, a, b - a, ids[a * ID.itemsize:b * ID.itemsize]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+            held += len(ids)
+            if held >= _BATCH_BYTES:
+                yield batch()
+                rows, held = [], 0
+        if rows:
+            yield batch()
 
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 

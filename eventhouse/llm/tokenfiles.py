@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventhouse.llm.tokens import ID, encoder
+from eventhouse.llm.tokens import ID, encode_documents
 
 ENTRY = np.dtype([("named", "<u4"), ("crc32", "<u4"), ("doc_id", "<i8"), ("offset", "<u8"), ("size", "<u8"), ("ids", "<u8")])
 _SKIPPED = "<II"  # magic number and size of a skippable frame
@@ -41,22 +41,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     a doc_id come first; those with equal ids are ordered by text. A null text
     has the end id alone.
     """
-    end = np.array([end_id], ID).tobytes()
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, squeeze = encoder(tokenizer).encode, zstandard.ZstdCompressor(level=level).compress
+        squeeze = zstandard.ZstdCompressor(level=level).compress
         entries, parts, held, offset = [], [], 0, 0
         record = lambda content: pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["record"])
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = ids_of(text.as_py()) + end
-                frame = squeeze(ids)
-                entries.append((doc_id is not None, zlib.crc32(ids), doc_id or 0, offset + held, len(frame), len(ids) // ID.itemsize))
-                parts.append(frame)
-                held += len(frame)
-                if held >= _RECORD:
-                    yield record(b"".join([*parts, struct.pack(_SKIPPED, _SKIPPABLE, 1)]))
-                    offset, held, parts = offset + held + struct.calcsize(_SKIPPED) + 1, 0, []
+        for doc_id, ids in encode_documents(batches, tokenizer, end_id):
+            frame = squeeze(ids)
+            entries.append((doc_id is not None, zlib.crc32(ids), doc_id or 0, offset + held, len(frame), len(ids) // ID.itemsize))
+            parts.append(frame)
+            held += len(frame)
+            if held >= _RECORD:
+                yield record(b"".join([*parts, struct.pack(_SKIPPED, _SKIPPABLE, 1)]))
+                offset, held, parts = offset + held + struct.calcsize(_SKIPPED) + 1, 0, []
         table = np.array(entries, ENTRY).tobytes()
         tail = table + struct.pack(_FOOTER, len(entries), zlib.crc32(table), _MARK)
         yield record(b"".join([*parts, struct.pack(_SKIPPED, _SKIPPABLE, len(tail) + 1), tail]))
@@ -118,4 +114,5 @@ def read_token_files(spark, path: str, doc_ids: list[int] | None = None) -> Data
     sums = files.mapInArrow(totals, "file long, total long") \
         .select("file", (F.sum("total").over(Window.orderBy("file")) - F.col("total")).alias("earlier"))
     rows = files.mapInArrow(decode, "file long, doc_id long, before long, n_tokens long, ids binary")
-    return rows.join(sums, "file").select("doc_id", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens", "ids")
+    # One row per file, fewer than the file listing that Spark's driver holds already.
+    return rows.join(F.broadcast(sums), "file").select("doc_id", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens", "ids")

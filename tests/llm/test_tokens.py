@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -28,9 +29,17 @@ def plain():
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.text(alphabet=st.sampled_from(" \n\t\r\x0b\x1c\x1f\x85\xa0 　'st.,!aB9é漢​_-<|>"), max_size=40))
-def test_pieces_encode_like_the_whole_text(plain, text):
-    assert np.frombuffer(tokens.encoder(TOKENIZER).encode(text), tokens.ID).tolist() == plain(text)
+@given(st.lists(st.text(alphabet=st.sampled_from(" \0\n\t\r\x0b\x1c\x1f\x85\xa0 　'st.,!aB9é漢​_-<|>"), max_size=40) | st.none(), max_size=4))
+def test_pieces_encode_like_the_whole_text(plain, texts):
+    ids, ends = tokens.encoder(TOKENIZER).encode(pa.array(["x", *texts], pa.string()).slice(1))
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [plain(t) for t in texts]
+
+
+def test_a_full_memory_changes_nothing(plain):
+    encoder = tokens.Encoder(TOKENIZER, remember=3)
+    for _ in range(2):
+        ids, ends = encoder.encode(pa.array(["one two three", "four, five 'six\0 seven ", None]))
+        assert ids.tolist() == plain("one two three") + plain("four, five 'six\0 seven ") and ends[-1] == ends[-2] == len(ids)
 
 
 def documents(spark):
