@@ -20,13 +20,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventhouse.session import checkpoint_root
 
 WINDOW_WORDS = 50
-BUCKETS = 1 << 10
 _BATCH_WORDS = 1 << 20
 
 
@@ -54,19 +53,27 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
         part, size = join(part[:-size], part[size:]), size * 2
 
 
-def _packed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _planes(numbers: np.ndarray) -> bytes:
+    """64-bit integers byte by byte, all first bytes first: the upper ones hardly change and pack well."""
+    return np.ascontiguousarray(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _from_planes(content: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(content, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _packed(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Every run of ``length`` words, packed by bucket: blocks (kind 0) and look-ups (kind 1)."""
     def send(hashes: list[np.ndarray], ids: list[int]) -> Iterator[pa.RecordBatch]:
         sizes = np.array([len(h) for h in hashes])
         h, doc = np.concatenate(hashes), np.repeat(np.array(ids, np.int64), sizes)
         at = np.arange(len(h)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        bucket, rows = (h % np.uint64(BUCKETS)).astype(np.uint16), []
+        bucket, rows = (h % np.uint64(buckets)).astype(np.int32), []
         h = (h >> np.uint64(32)).astype(np.uint32)
         for kind, chosen in enumerate((np.flatnonzero(at % length == 0), np.arange(len(h)))):
             order = chosen[np.argsort(bucket[chosen], kind="stable")]
-            cuts = np.searchsorted(bucket[order], np.arange(BUCKETS + 1))
-            # Positions go as two planes of 16 bits, of which the upper one is nearly always zero and packs well.
-            rows += [(b, kind, h[o].tobytes(), doc[o].tobytes(), at[o].astype(np.uint16).tobytes() + (at[o] >> 16).astype(np.uint16).tobytes())
+            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            rows += [(b, kind, h[o].tobytes(), _planes(doc[o]), _planes(at[o]))
                      for b in np.flatnonzero(np.diff(cuts)).tolist() for o in [order[cuts[b]:cuts[b + 1]]]]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), *[pa.binary()] * 3))],
@@ -87,11 +94,6 @@ def _packed(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         yield from send(hashes, ids)
 
 
-def _unpacked(h: bytes, doc: bytes, at: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    low, high = np.frombuffer(at, np.uint16).reshape(2, -1).astype(np.int64)
-    return np.frombuffer(h, np.uint32), np.frombuffer(doc, np.int64), low + (high << 16)
-
-
 def _hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, place) of the runs that are a block of another document, and of the blocks found so.
 
@@ -114,8 +116,9 @@ def _hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if bucket != now:
                 yield from close()
                 now, blocks, index, owners = bucket, [], None, None
+            content = np.frombuffer(content[0], np.uint32), _from_planes(content[1]), _from_planes(content[2])
             if kind == 0:
-                blocks.append(_unpacked(*content))
+                blocks.append(content)
                 continue
             if index is None and not blocks:
                 continue
@@ -126,7 +129,7 @@ def _hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.minimum.at(first, group, doc)
                 np.maximum.at(last, group, doc)
                 index, owners, blocks = (known, first, last), ((h, doc, at), None, np.zeros(len(known), bool)), []
-            h, doc, at = _unpacked(*content)
+            h, doc, at = content
             known, first, last = index
             i = np.minimum(np.searchsorted(known, h), len(known) - 1)
             met = (known[i] == h) & ((first[i] != doc) | (last[i] != doc))
@@ -156,24 +159,28 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     block = window // 2
     docs = docs.select("doc_id", "text")
-    named = docs.filter(F.col("doc_id").isNotNull())
-    parts = named.mapInArrow(lambda batches: _packed(batches, block), "bucket int, kind int, hashes binary, docs binary, places binary")
-    anchors = parts.repartition("bucket").sortWithinPartitions("bucket", "kind").mapInArrow(_hits, "doc_id long, place long") \
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = docs.filter(F.col("doc_id").isNotNull()) \
+        .mapInArrow(lambda batches: _packed(batches, block, buckets), "bucket int, kind int, hashes binary, docs binary, places binary")
+    anchors = parts.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket", "kind").mapInArrow(_hits, "doc_id long, place long") \
         .groupBy("doc_id").agg(F.collect_set("place").alias("anchors")).checkpoint()
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text, anchors in zip(*(batch.column(i) for i in range(3))):
+                if not anchors.is_valid:
+                    continue
                 found = run_hashes(word_hashes(split_words(text.as_py())), window)
-                anchors = anchors.values.to_numpy()
                 # A window contains an anchor if it starts up to window - block words before it.
-                near = np.flatnonzero(covered(np.maximum(anchors - (window - block), 0), window - block + 1, len(found) + window)[:len(found)])
-                yield pa.RecordBatch.from_arrays([pa.array(found[near].view(np.int64)), pa.array(np.full(len(near), doc_id.as_py())),
+                first = np.maximum(anchors.values.to_numpy() - (window - block), 0)
+                near = np.flatnonzero(covered(first, window - block + 1, len(found) + window)[:len(found)])
+                yield pa.RecordBatch.from_arrays([pa.array(found[near].view(np.int64)), pa.array(np.full(len(near), doc_id.as_py(), np.int64)),
                                                   pa.array(near)], ["hash", "doc_id", "place"])
 
-    runs = named.join(anchors, "doc_id").select("doc_id", "text", "anchors").mapInArrow(windows, "hash long, doc_id long, place long").checkpoint()
-    first = runs.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter(F.col("first") < F.col("last"))
-    gone = runs.join(first, "hash").filter(F.col("first") < F.col("doc_id")).groupBy("doc_id").agg(F.collect_set("place").alias("starts"))
+    # Both joins below are outer ones on the same documents, so that Spark shuffles the texts once for both.
+    runs = docs.join(anchors, "doc_id", "left").select("doc_id", "text", "anchors").mapInArrow(windows, "hash long, doc_id long, place long")
+    gone = runs.withColumn("first", F.min("doc_id").over(Window.partitionBy("hash"))).filter(F.col("first") < F.col("doc_id")) \
+        .groupBy("doc_id").agg(F.collect_set("place").alias("starts"))
 
     @F.pandas_udf("struct<n_words:long,n_removed:long,kept:string>")
     def keep(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
