@@ -31,7 +31,7 @@ _SKIPPABLE = 0x184D2A50
 _FOOTER = "<QI4s"  # entries, their checksum, mark; a line break follows
 _MARK = b"TOKS"
 _RECORD = 4 << 20
-CHARS_PER_FILE = 32 << 20
+CHARS_PER_FILE = 24 << 20
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2, level: int = 3) -> None:

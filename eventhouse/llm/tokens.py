@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 
 # Ids are stored and summed as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 _MARK = "\0"  # stands between pieces that are encoded together; no token but its own holds it
 
 
@@ -33,7 +33,7 @@ def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
 class Encoder:
     """Encodes texts with a tokenizer file, remembering the ids of up to ``remember`` pieces."""
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
@@ -134,3 +134,4 @@ def encode_documents(batches: Iterator[pa.RecordBatch], path: str, end_id: int)
                 ids, ends = encoder(path).encode(rows.column(1))
                 for doc_id, a, b in zip(rows.column(0).to_pylist(), ends, ends[1:]):
                     yield doc_id, ids[a:b].tobytes() + end
+    pa.default_memory_pool().release_unused()  # the worker lives on, beside the next stage's data
