@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1000
@@ -63,12 +63,17 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
+def _share(draw: Column) -> Column:
+    """A 64-bit hash as a number from 0 to 1."""
+    return F.shiftrightunsigned(draw, 11) / float(1 << 53)
+
+
 def fit(labelled: DataFrame, dictionary_bytes: int = 112_640, chunks: int = 4000, calibration_rows: int = 20_000) -> QualityModel:
     """Fit on documents (doc_id, text, quality), where quality is 1 for good and 0 for bad text.
 
     The sample is bounded: ``chunks`` pieces of 1000 bytes per label, chosen by
     their hashes from anywhere in the texts of half the documents, and
-    ``calibration_rows`` documents of the other half. Rows without a label take
+    about ``calibration_rows`` documents of the other half. Rows without a label take
     no part. Without any labels every score is one half.
     """
     rows = labelled.filter(F.col("quality").isin(0, 1)).select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
@@ -79,8 +84,13 @@ def fit(labelled: DataFrame, dictionary_bytes: int = 112_640, chunks: int = 4000
         encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
         return pd.Series([[b[i:i + CHUNK_BYTES] for i in range(0, len(b), CHUNK_BYTES)] for b in encoded])
 
-    pieces = rows.filter(half == 0).select("quality", F.posexplode(cut("text")).alias("at", "piece"), "doc_id")
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id", "at"), "piece")
+    # Each sample is drawn by hash at the rate that its size asks for, so only the sample leaves the tasks.
+    totals = rows.filter(half == 0).groupBy("quality").agg(F.sum(F.ceil(F.octet_length("text") / CHUNK_BYTES)).alias("pieces")).collect()
+    rate = F.create_map(*(F.lit(x) for r in totals for x in (r.quality, 2.0 * chunks / max(1, r.pieces or 0)))) if totals else F.create_map(F.lit(0), F.lit(0.0))
+    draw = F.xxhash64("doc_id", "at")
+    pieces = rows.filter(half == 0).select("quality", F.posexplode(cut("text")).alias("at", "piece"), "doc_id") \
+        .filter(_share(draw) < rate[F.col("quality")])
+    order = Window.partitionBy("quality").orderBy(draw, "piece")
     chosen = pieces.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= chunks).orderBy("quality", "n").collect()
     bad, good = (_dictionary([bytes(r.piece) for r in chosen if r.quality == q], dictionary_bytes) for q in (0, 1))
     model = QualityModel(bad, good, 0.0, 0.0)
@@ -89,8 +99,9 @@ def fit(labelled: DataFrame, dictionary_bytes: int = 112_640, chunks: int = 4000
     def difference(texts: pd.Series) -> pd.Series:
         return pd.Series(differences(texts, model), dtype=float)
 
-    sample = rows.filter(half == 1).orderBy(F.xxhash64("doc_id", "text")).limit(calibration_rows)
-    seen = sample.select(difference("text").alias("x"), "quality").collect()
+    others = rows.filter(half == 1)
+    sample = others.filter(_share(F.xxhash64(F.lit("calibration"), "doc_id")) < calibration_rows / max(1, others.count()))
+    seen = sample.select(difference("text").alias("x"), "quality").orderBy("x", "quality").collect()
     slope, intercept = _logistic(np.array([r.x for r in seen]), np.array([r.quality for r in seen], float)) if seen else (0.0, 0.0)
     return QualityModel(bad, good, slope, intercept)
 

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 # Ids are stored and summed as little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 _SLICE_BYTES = 4 << 20
+_TOGETHER = 10_000
 _MARK = "\0"  # stands between pieces that are encoded together; no token but its own holds it
 
 
@@ -57,11 +58,13 @@ class Encoder:
         alone = [i for i, p in enumerate(pieces) if p[-1].isspace() or p[0] == "'" or _MARK in p]
         together = np.ones(len(pieces), bool)
         together[alone] = False
-        ids = self._whole([_MARK.join(p for p, t in zip(pieces, together) if t)])[0]
+        joined = [p for p, t in zip(pieces, together) if t]
+        # A few at a time, since the tokenizer holds far more per token than its id.
+        groups = (_MARK.join(["", *joined[i:i + _TOGETHER]]) for i in range(0, len(joined), _TOGETHER))
+        ids = np.concatenate([np.zeros(0, ID), *(self._whole([g])[0] for g in groups)])
         marks = np.flatnonzero(ids == self._mark)
         sizes = np.zeros(len(pieces), np.int64)
-        if together.any():
-            sizes[together] = np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1
+        sizes[together] = np.diff(np.append(marks, len(ids))) - 1
         others = self._whole([pieces[i] for i in alone])
         sizes[alone] = [len(o) for o in others]
         ends = np.concatenate([[0], np.cumsum(sizes)])
