@@ -68,15 +68,19 @@ def _share(draw: Column) -> Column:
     return F.shiftrightunsigned(draw, 11) / float(1 << 53)
 
 
-def fit(labelled: DataFrame, dictionary_bytes: int = 112_640, chunks: int = 4000, calibration_rows: int = 20_000) -> QualityModel:
-    """Fit on documents (doc_id, text, quality), where quality is 1 for good and 0 for bad text.
-
-    The sample is bounded: ``chunks`` pieces of 1000 bytes per label, chosen by
-    their hashes from anywhere in the texts of half the documents, and
-    about ``calibration_rows`` documents of the other half. Rows without a label take
-    no part. Without any labels every score is one half.
+def fit(docs: DataFrame, labels: DataFrame, dictionary_bytes: int = 112_640, chunks: int = 4000, sample_rows: int = 50_000) -> QualityModel:
+    """Fit on documents (doc_id, text) and labels (doc_id, quality), where quality is 1 for good and 0 for bad text.
+
+    The sample is bounded: about ``sample_rows`` labels drawn by hash. Half of
+    their documents give ``chunks`` pieces of 1000 bytes per label, from
+    anywhere in the texts, for the dictionaries; the other half fits the
+    curve. Rows without a label take no part. Without any labels every score
+    is one half.
     """
-    rows = labelled.filter(F.col("quality").isin(0, 1)).select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
+    labels = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("quality"))
+    drawn = _share(F.xxhash64(F.lit("sample"), "doc_id")) < sample_rows / max(1, labels.count())
+    # The sample is small enough to send everywhere, whatever the number of labels.
+    rows = docs.select("doc_id", "text").join(F.broadcast(labels.filter(drawn)), "doc_id")
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
 
     @F.pandas_udf("array<binary>")
@@ -99,9 +103,7 @@ def fit(labelled: DataFrame, dictionary_bytes: int = 112_640, chunks: int = 4000
     def difference(texts: pd.Series) -> pd.Series:
         return pd.Series(differences(texts, model), dtype=float)
 
-    others = rows.filter(half == 1)
-    sample = others.filter(_share(F.xxhash64(F.lit("calibration"), "doc_id")) < calibration_rows / max(1, others.count()))
-    seen = sample.select(difference("text").alias("x"), "quality").orderBy("x", "quality").collect()
+    seen = rows.filter(half == 1).select(difference("text").alias("x"), "quality").orderBy("x", "quality").collect()
     slope, intercept = _logistic(np.array([r.x for r in seen]), np.array([r.quality for r in seen], float)) if seen else (0.0, 0.0)
     return QualityModel(bad, good, slope, intercept)
 

@@ -58,8 +58,7 @@ def _held_out() -> Column:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """The quality classifier fitted on the labelled documents that aren't held out."""
-    labels = labels.filter(~_held_out()).select("doc_id", "quality")
-    return quality.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit(docs, labels.filter(~_held_out()))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

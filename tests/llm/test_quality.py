@@ -18,15 +18,16 @@ def texts(rng, n):
 def test_held_out_texts_are_told_apart(spark):
     rows = list(texts(random.Random(0), 900))
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int").repartition(4)
-    model = quality.fit(docs.filter("doc_id < 600"))
+    labels = docs.filter("doc_id < 600").select("doc_id", "quality")
+    model = quality.fit(docs, labels)
     got = quality.with_score(docs.filter("doc_id >= 600"), model).collect()
     assert sum((r.score >= 0.5) == r.quality for r in got) > 0.97 * len(got)
-    assert quality.fit(docs.filter("doc_id < 600")) == model
+    assert quality.fit(docs, labels) == model
 
 
 def test_few_labels_and_odd_texts_still_give_scores(spark):
     odd = spark.createDataFrame([(1, None, 1, "x"), (1, None, 1, "x"), (2, "", 0, "x"), (3, "word " * 100_000, None, "x"), (None, "a", 1, "x")],
                                 "doc_id long, text string, quality int, score string")
     for labelled in (odd, odd.limit(0), odd.filter("quality = 1")):
-        got = quality.with_score(odd, quality.fit(labelled)).collect()
+        got = quality.with_score(odd, quality.fit(odd, labelled)).collect()
         assert len(got) == 5 and all(0 <= r.score <= 1 for r in got)
