@@ -6,14 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def trimmed(c: Column) -> Column:
+    """The text without white space at either end: spaces, tabs and line breaks."""
+    return F.trim(c, F.lit(" \t\n\x0b\f\r"))
+
+
 def norm_type(c: Column) -> Column:
-    """Event type with outer spaces removed and lower-cased: ` View` is `view`."""
-    return F.lower(F.trim(c))
+    """Event type with outer white space removed and lower-cased: ` View` is `view`."""
+    return F.lower(trimmed(c))
 
 
 def norm_brand(c: Column) -> Column:
     """Brand trimmed and lower-cased; blank brands become NULL."""
-    b = F.lower(F.trim(c))
+    b = F.lower(trimmed(c))
     return F.when(b != "", b)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventhouse.functions.rules import INTEGER_PATTERN
-from eventhouse.operators.joins import bounded_broadcast
+from eventhouse.functions.text import trimmed
 
 ATTRS = ["category_id", "category_code", "brand"]
 
@@ -27,7 +27,7 @@ def usable_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     ok = pid.isNotNull()
     for s in short:
         ok = ok & s
-    landed = bounded_broadcast(files.select("file_name", "landed_at"))
+    landed = files.select("file_name", "landed_at")
     return lines.filter(ok).select(pid.alias("product_id"), *ATTRS, "file_name", "line_no") \
         .join(landed, "file_name")
 
@@ -67,7 +67,7 @@ def catalog_key_conflicts(lines: DataFrame) -> DataFrame:
 
 def brand_spelling_variants(lines: DataFrame) -> DataFrame:
     """Brand keys (trimmed, lower-cased) with two or more raw spellings."""
-    b = lines.filter(F.col("brand").isNotNull()).select("brand", F.lower(F.trim("brand")).alias("brand_key"))
+    b = lines.filter(F.col("brand").isNotNull()).select("brand", F.lower(trimmed(F.col("brand"))).alias("brand_key"))
     per = b.groupBy("brand_key").agg(F.array_sort(F.collect_set("brand")).alias("spellings"),
                                      F.count(F.lit(1)).alias("lines"))
     return per.filter(F.size("spellings") >= 2)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventhouse.functions.rules import DEFAULT_ZONE
+from eventhouse.functions.text import norm_type
 from eventhouse.operators.conform import conform_events
 from eventhouse.schemas import EVENT_FIELDS
 from eventhouse.sources.landing import event_lines
@@ -36,4 +37,4 @@ def clean_events(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) ->
 
 def purchases(events: DataFrame) -> DataFrame:
     """Events whose type, trimmed and lower-cased, is `purchase`."""
-    return events.filter(F.lower(F.trim("event_type")) == "purchase")
+    return events.filter(norm_type(F.col("event_type")) == "purchase")

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventhouse.functions.text import norm_type
 from eventhouse.operators.sessions import sessions_only, viewed_products
 from eventhouse.session import checkpoint_root
 
@@ -134,6 +135,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
             "node", "has_out",
             (F.lit((1 - damping) / n) + damping * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"))
         new = new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new.persist(StorageLevel.MEMORY_AND_DISK)
+        new.count()  # computed while the old ranks are still there
         ranks.unpersist()
         ranks = new
     return ranks.select(F.col("node").alias("product_id"), "rank")
@@ -206,7 +208,7 @@ def similar_products(events: DataFrame, k: int = 10, heavy_above: int = HEAVY_VI
     Candidates are the light pairs plus those signature candidates; each gets
     its exact similarity, and the top ``k`` per product are kept.
     """
-    kind = F.lower(F.trim("event_type"))
+    kind = norm_type(F.col("event_type"))
     # The distinct (viewer, product) set feeds every branch below; it is written
     # once to the checkpoint folder instead of being recomputed per branch.
     v = write_once(events.filter(F.col("product_id").isNotNull() & F.col("user_id").isNotNull() & (kind == "view"))

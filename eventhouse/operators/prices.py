@@ -38,8 +38,8 @@ def price_history(events: DataFrame, bucket_us: int = BUCKET_US) -> DataFrame:
     nxt_in_bucket = F.lead("valid_from").over(Window.partitionBy("product_id", "bucket").orderBy("valid_from", "price"))
     changes = changes.withColumn("next_in_bucket", nxt_in_bucket)
     firsts = changes.groupBy("product_id", "bucket").agg(F.min("valid_from").alias("first_change"))
-    later = Window.partitionBy("product_id").orderBy("bucket").rowsBetween(1, Window.unboundedFollowing)
-    firsts = firsts.select("product_id", "bucket", F.min("first_change").over(later).alias("next_bucket_change"))
+    later = Window.partitionBy("product_id").orderBy("bucket")
+    firsts = firsts.select("product_id", "bucket", F.lead("first_change").over(later).alias("next_bucket_change"))
     out = changes.join(firsts, ["product_id", "bucket"])
     return out.select("product_id", "valid_from", "price",
                       F.coalesce("next_in_bucket", "next_bucket_change").alias("valid_to"))

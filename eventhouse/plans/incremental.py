@@ -26,7 +26,7 @@ from eventhouse.functions.rules import DEFAULT_ZONE
 from eventhouse.functions.text import table_of_file
 from eventhouse.operators.conform import check_events
 from eventhouse.plans.loads import file_status
-from eventhouse.plans.tables import StopRequested, create_table, replace_table
+from eventhouse.plans.tables import BACKUP_TAG, STAGING_TAG, StopRequested, create_table, recover_all, replace_table
 from eventhouse.schemas import EVENT_FIELDS, EVENTS_TS
 from eventhouse.session import check_name, delete_own_folder, ensure_namespace, qualified, stage, table_exists
 
@@ -42,7 +42,8 @@ TRACKED = T.StructType(EVENTS_TS.fields + [T.StructField("source_file", T.String
 
 def _tracked_tables(spark: SparkSession, namespace: str) -> list[str]:
     return sorted(t.name for t in spark.catalog.listTables(namespace)
-                  if not t.isTemporary and t.name != LEDGER and t.name.startswith("data_"))
+                  if not t.isTemporary and t.name != LEDGER and BACKUP_TAG not in t.name and STAGING_TAG not in t.name
+                  and "source_file" in spark.table(qualified(namespace, t.name)).columns)
 
 
 def handled_files(spark: SparkSession, namespace: str) -> set[str]:
@@ -63,6 +64,7 @@ def incremental_load(spark: SparkSession, lines: DataFrame, files: DataFrame, na
     the ledger is written, to exercise restarts.
     """
     ensure_namespace(spark, namespace)
+    recover_all(spark, namespace)
     create_table(spark, namespace, LEDGER, LEDGER_SCHEMA)
     _repair_ledger(spark, namespace)
     done = handled_files(spark, namespace)
@@ -140,6 +142,7 @@ def reload_period(spark: SparkSession, lines: DataFrame, files: DataFrame, names
     checked = check_events(lines.filter(F.col("file_name").isin(names)), "ts", zone, keep=["file_name", "line_no"])
     rejected = checked.filter(F.col("reason").isNotNull()).select("file_name").distinct()
     rows = checked.filter(F.col("reason").isNull()).join(rejected, "file_name", "left_anti").select(*EVENT_FIELDS)
+    recover_all(spark, namespace)
     create_table(spark, namespace, period, EVENTS_TS)
     staged, folder = stage(rows, spark, "reload")
     try:

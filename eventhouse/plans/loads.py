@@ -16,6 +16,7 @@ driver.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 from eventhouse.functions.rules import DEFAULT_ZONE
 from eventhouse.functions.text import table_of_file
 from eventhouse.operators.conform import check_events, check_items
+from eventhouse.plans.tables import recover_all
 from eventhouse.schemas import EVENT_FIELDS, EVENTS_DAY, EVENTS_TS, ITEM_FIELDS, ITEMS_NUM, ITEMS_TEXT, ddl
 from eventhouse.session import check_name, delete_own_folder, ensure_namespace, qualified, stage, table_exists
 
@@ -84,6 +86,7 @@ def _load(spark: SparkSession, checked: DataFrame, files: DataFrame, namespace:
     when a target exists; `ignore` leaves existing targets untouched.
     """
     ensure_namespace(spark, namespace)
+    recover_all(spark, namespace)
     target = F.lit(table) if table else table_of_file(F.col("file_name"))
     names = {r[0] for r in files.select(target).distinct().collect()}
     existing = sorted(t for t in names if valid_name(t) and table_exists(spark, namespace, t))
@@ -102,10 +105,13 @@ def _load(spark: SparkSession, checked: DataFrame, files: DataFrame, namespace:
         tables = sorted({r["table_name"] for r in report if valid_name(r["table_name"])})
         if mode == "ignore":
             tables = [t for t in tables if t not in existing]
-        accepted = [r["file_name"] for r in report if r["status"] == "loaded"]
+        accepted = defaultdict(list)
+        for r in report:
+            if r["status"] == "loaded":
+                accepted[r["table_name"]].append(r["file_name"])
         for t in tables:
             _create_table(spark, namespace, t, schema)
-            mine = [f for f in accepted if _table_of(report, f) == t]
+            mine = accepted[t]
             if not mine:
                 continue
             rows = (staged.filter((F.col("table_name") == t) & F.col("reason").isNull()
@@ -129,13 +135,6 @@ def valid_name(name: str | None) -> bool:
         return False
 
 
-def _table_of(report: list[dict], file_name: str) -> str:
-    for r in report:
-        if r["file_name"] == file_name:
-            return r["table_name"]
-    return ""
-
-
 def load_events(spark: SparkSession, lines: DataFrame, files: DataFrame, namespace: str,
                 grain: str = "ts", zone: str = DEFAULT_ZONE, mode: str | None = None,
                 skip_files: set[str] | None = None) -> LoadResult:

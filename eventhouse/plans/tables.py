@@ -10,6 +10,7 @@ live table or its backup holding complete old or new rows, and
 
 from __future__ import annotations
 
+import time
 import uuid
 from functools import reduce
 
@@ -66,6 +67,7 @@ def union_by_prefix(spark: SparkSession, namespace: str, prefix: str, target: st
     shuffle. Returns the tables that were merged.
     """
     check_name(target)
+    recover_all(spark, namespace)
     if table_exists(spark, namespace, target):
         raise RuntimeError(f"table {namespace}.{target} already exists")
     sources = [t for t in period_tables(spark, namespace, prefix) if t != target]
@@ -89,6 +91,12 @@ def recover(spark: SparkSession, namespace: str, table: str) -> None:
         spark.sql(f"ALTER TABLE {qualified(namespace, backups[-1])} RENAME TO {qualified(namespace, table)}")
 
 
+def recover_all(spark: SparkSession, namespace: str) -> None:
+    """Restore every table of the namespace that a stopped swap left missing."""
+    for table in {t.name.split(BACKUP_TAG)[0] for t in spark.catalog.listTables(namespace) if BACKUP_TAG in t.name}:
+        recover(spark, namespace, table)
+
+
 def replace_table(spark: SparkSession, namespace: str, table: str, content: DataFrame,
                   fail_after: str | None = None) -> None:
     """Replace ``table``'s rows with ``content`` (which may read ``table``) through a safe swap.
@@ -96,7 +104,7 @@ def replace_table(spark: SparkSession, namespace: str, table: str, content: Data
     Steps: write staging; rename live to backup; rename staging to live; drop the
     backup; refresh. ``fail_after`` names a step after which to stop, for tests.
     """
-    tag = uuid.uuid4().hex[:10]
+    tag = f"{time.time_ns():020d}_{uuid.uuid4().hex[:6]}"  # names of backups are in order of time
     live = qualified(namespace, table)
     staging = qualified(namespace, f"{table}{STAGING_TAG}{tag}")
     backup = qualified(namespace, f"{table}{BACKUP_TAG}{tag}")

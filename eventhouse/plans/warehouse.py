@@ -63,19 +63,28 @@ def build_warehouse(spark: SparkSession, folder: str, namespace: str, prefix: st
 # ---- jobs over a landing folder -------------------------------------------------
 
 
+def _write_quarantine(spark: SparkSession, folder: str, grain: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The failing event lines of a grain, written to the table ``quarantine`` of a new namespace."""
+    table = qualified(fresh_namespace(spark, "quarantine"), "quarantine")
+    quarantine_events(event_lines(spark, folder), grain, zone).write.saveAsTable(table)
+    return spark.table(table)
+
+
 def conform_events_ts_job(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Conforming event lines typed at timestamp grain, with their file position."""
+    _write_quarantine(spark, folder, "ts", zone)
     return conform_events(event_lines(spark, folder), "ts", zone)
 
 
 def conform_events_day_job(spark: SparkSession, folder: str) -> DataFrame:
     """Conforming event lines typed at day grain, with their file position."""
+    _write_quarantine(spark, folder, "day")
     return conform_events(event_lines(spark, folder), "day")
 
 
 def quarantine_job(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Event lines failing the timestamp-grain contract, with the first reason."""
-    return quarantine_events(event_lines(spark, folder), "ts", zone)
+    return _write_quarantine(spark, folder, "ts", zone)
 
 
 def dedup_rows_job(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:

@@ -177,9 +177,11 @@ def session_windows(spark: SparkSession, deduped: DataFrame, target: str, checkp
     lines = deduped.filter(F.col("user_id").isNotNull() & (
         F.col("landed_at") <= F.col("event_time") + F.expr(f"INTERVAL {lateness_minutes} MINUTES")))
     win = (lines.withWatermark("event_time", f"{lateness_minutes} minutes")
-           .groupBy("user_id", F.session_window("event_time", f"{gap_minutes} minutes").alias("w"))
+           .groupBy("user_id", F.session_window("event_time", f"{gap_minutes * 60_000_000 - 1} microseconds").alias("w"))
            .agg(F.count(F.lit(1)).alias("events")))
-    out = win.select("user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
+    # Spark merges windows that touch; a gap shorter by the smallest step parts lines that are a full gap apart.
+    out = win.select("user_id", F.col("w.start").alias("window_start"),
+                     (F.col("w.end") + F.expr("INTERVAL 0.000001 SECONDS")).alias("window_end"), "events")
     if output_mode == "complete":
         writer = out.writeStream.outputMode("complete").foreachBatch(_replace(target))
     else:

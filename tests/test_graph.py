@@ -102,3 +102,9 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for x in nodes:
         assert abs(got[x] - r[idx[x]]) < 1e-12
+
+
+def test_a_long_chain_is_one_component(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(400, 401), (5, 5), (None, 7)], "a int, b int")
+    got = dict(map(tuple, graph.connected_components(links).collect()))
+    assert got == {i: 0 for i in range(301)} | {400: 400, 401: 400}

@@ -44,3 +44,14 @@ def test_ingest_quarantine_equals_batch_quarantine(spark, sf_small, scratch):
     got = spark_rows(spark.read.parquet(f"{scratch}/quarantine").drop("batch"))
     want = duck_rows(duck(sf_small), QUARANTINE_BAD_LINES)
     assert close_enough(got, want), diff(got, want)
+
+
+def test_lines_a_full_gap_apart_are_two_sessions(spark, scratch):
+    # Made-up lines of one shopper: 29 minutes apart, then exactly 30.
+    times = [T0, T0 + dt.timedelta(minutes=29), T0 + dt.timedelta(minutes=59)]
+    spark.createDataFrame([(Decimal(1), t, t) for t in times], "user_id decimal(38,0), event_time timestamp, landed_at timestamp") \
+        .write.parquet(f"{scratch}/lines")
+    P.session_windows(spark, P.sink_stream(spark, f"{scratch}/lines"), f"{scratch}/out", f"{scratch}/ck", output_mode="complete")
+    got = sorted((r.window_start, r.window_end, r.events) for r in spark.read.parquet(f"{scratch}/out").collect())
+    half = dt.timedelta(minutes=30)
+    assert got == [(times[0], times[1] + half, 2), (times[2], times[2] + half, 1)]

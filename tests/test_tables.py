@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from decimal import Decimal
 
 import pytest
 
 from eventhouse.plans.incremental import incremental_load, ledger, loaded_rows
 from eventhouse.plans.loads import load_events
-from eventhouse.plans.tables import StopRequested, dedup_in_place, recover, union_by_prefix
+from eventhouse.plans.tables import BACKUP_TAG, StopRequested, dedup_in_place, recover, recover_all, union_by_prefix
 from eventhouse.schemas import EVENTS_DAY
 from eventhouse.session import fresh_namespace, qualified
 from eventhouse.sources.landing import event_lines, landed_files
@@ -163,3 +164,28 @@ def test_materialize_appends_by_name(spark):
     stored = spark.table(qualified(ns, "wide"))
     assert stored.columns == df.columns
     assert bag(stored) == sorted(list(map(tuple, df.collect())) * 2, key=repr)
+
+
+def test_the_newest_of_several_backups_is_restored_before_a_load(spark):
+    ns = fresh_namespace(spark, "t")
+    make_fact(spark, ns)
+    with pytest.raises(StopRequested):
+        dedup_in_place(spark, ns, "customer", fail_after="swap")  # leaves a backup with the repeats
+    newest = spark.table(qualified(ns, "customer")).limit(1)
+    newest.write.saveAsTable(qualified(ns, f"customer{BACKUP_TAG}{time.time_ns():020d}_x"))
+    spark.sql(f"ALTER TABLE {qualified(ns, 'customer')} RENAME TO {qualified(ns, 'elsewhere')}")
+    recover_all(spark, ns)
+    assert spark.table(qualified(ns, "customer")).count() == 1
+
+
+def test_files_of_any_name_survive_a_stopped_load_once(spark):
+    ns = fresh_namespace(spark, "t")
+    # A made-up line of a file whose table has no special prefix.
+    line = ("events_2023.csv", 2, dt.datetime(2023, 1, 1), 6, "2023-01-01 00:00:00 UTC", "view", "1234567", "1.00", "1", "s")
+    lines = spark.createDataFrame([line], "file_name string, line_no long, landed_at timestamp, n_fields int, event_time string, "
+                                          "event_type string, product_id string, price string, user_id string, user_session string")
+    files = lines.select("file_name").distinct()
+    with pytest.raises(StopRequested):
+        incremental_load(spark, lines, files, ns, stop_after_tables=1)
+    incremental_load(spark, lines, files, ns)
+    assert loaded_rows(spark, ns).count() == ledger(spark, ns).count() == 1
