@@ -62,17 +62,19 @@ def branches(messages: DataFrame) -> DataFrame:
     parents = above.select("tree_id", F.col("high").alias("node_id")).distinct()
     paths = nodes.join(parents, ["tree_id", "node_id"], "left_anti") \
         .select("tree_id", F.col("node_id").alias("leaf"), "node_id", F.lit(0).alias("up"))
-    step, most = 1, nodes.count()
-    while step <= most and not above.isEmpty():
-        both = F.array(F.struct("node_id", "up"), F.struct(F.col("high").alias("node_id"), (F.col("up") + step).alias("up")))
-        paths = paths.join(above, ["tree_id", "node_id"], "left") \
+    jumps, most = [above], nodes.count()
+    while 2 ** (len(jumps) - 1) <= most and not jumps[-1].isEmpty():
+        above = jumps[-1]
+        further = above.select("tree_id", F.col("node_id").alias("low"), F.col("high").alias("node_id"))
+        jumps.append(further.join(above, ["tree_id", "node_id"]).select("tree_id", F.col("low").alias("node_id"), "high").checkpoint())
+    # The longest jumps come first, so that the paths reach their full number of rows only at the end.
+    for i, jump in reversed(list(enumerate(jumps[:-1]))):
+        both = F.array(F.struct("node_id", "up"), F.struct(F.col("high").alias("node_id"), (F.col("up") + 2 ** i).alias("up")))
+        paths = paths.join(jump, ["tree_id", "node_id"], "left") \
             .select("tree_id", "leaf", F.explode(F.filter(both, lambda x: x["node_id"].isNotNull())).alias("x")) \
             .select("tree_id", "leaf", "x.*")
-        further = above.select("tree_id", F.col("node_id").alias("low"), F.col("high").alias("node_id"))
-        above = further.join(above, ["tree_id", "node_id"]).select("tree_id", F.col("low").alias("node_id"), "high").checkpoint()
-        step *= 2
     # What still has something above it after so many steps is in a circle, or hangs from one.
-    return paths.join(above.select("tree_id", F.col("node_id").alias("leaf")), ["tree_id", "leaf"], "left_anti")
+    return paths.join(jumps[-1].select("tree_id", F.col("node_id").alias("leaf")), ["tree_id", "leaf"], "left_anti")
 
 
 def conversations(messages: DataFrame, keep: int | None = None) -> DataFrame:
