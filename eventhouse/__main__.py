@@ -1,11 +1,13 @@
 """Command line: build the warehouse from a landing folder, or write one report.
 
     python -m eventhouse build  --landing DIR [--namespace NAME]
+    python -m eventhouse build  --events DIR --items DIR [--multi-line] [--namespace NAME]
     python -m eventhouse report NAME --landing DIR --out DIR
     python -m eventhouse list
 
 ``build`` loads, consolidates, deduplicates and enriches into a namespace and
-prints the per-file load status. ``report`` runs one report job and writes
+prints its load report; it takes a folder of landed tables, or two folders of
+CSV files. ``report`` runs one report job and writes
 its rows as Parquet. The session comes from ``spark-submit`` or, when run
 directly, a local session.
 """
@@ -38,7 +40,10 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="eventhouse")
     sub = parser.add_subparsers(dest="command", required=True)
     b = sub.add_parser("build", help="landing folder to the enriched wide table")
-    b.add_argument("--landing", required=True)
+    b.add_argument("--landing", help="folder of landed tables")
+    b.add_argument("--events", help="folder of event CSV files")
+    b.add_argument("--items", help="folder of catalogue CSV files")
+    b.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks")
     b.add_argument("--namespace")
     r = sub.add_parser("report", help="write one report as Parquet")
     r.add_argument("name")
@@ -50,12 +55,17 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(sorted(report_jobs())))
         return 0
+    if args.command == "build" and not args.landing and not (args.events and args.items):
+        parser.error("build needs --landing, or --events and --items")
     spark = session()
     if args.command == "build":
         ns = ensure_namespace(spark, args.namespace) if args.namespace else fresh_namespace(spark, "wh")
-        run = warehouse.build_warehouse(spark, args.landing, ns)
-        for f in run.event_load.files + run.item_load.files:
-            print(f"{f['file_name']}\t{f['table_name']}\t{f['status']}\t{f['rows_loaded']}\t{f['first_bad_line']}")
+        if args.landing:
+            run = warehouse.build_warehouse(spark, args.landing, ns)
+        else:
+            run = warehouse.build_from_csv(spark, args.events, args.items, ns, args.multi_line)
+        for f in run.load_report(spark).orderBy("file_name").toLocalIterator():
+            print(*f, sep="\t")
         print(f"wide table: {run.namespace}.{run.wide_table}")
         return 0
     jobs = report_jobs()

@@ -63,12 +63,25 @@ def quarantine_events(lines: DataFrame, grain: str = "ts", zone: str = DEFAULT_Z
 
 
 def check_items(lines: DataFrame, kind: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Checked catalogue lines: kept columns, typed fields and ``reason``."""
+    """Checked catalogue lines: kept columns, typed fields and ``reason``.
+
+    Lines with an ``n_fields`` column are also checked for having four fields.
+    """
     keep = [c for c in (keep if keep is not None else RAW_KEEP) if c in lines.columns]
     rules = item_rules(kind)
     checks, typed = [], []
+    if "n_fields" in lines.columns:
+        checks.append(("field_count", F.coalesce(F.col("n_fields") == 4, F.lit(False))))
     for field in ITEM_FIELDS:
         ok, value = rules[field](F.col(field))
         checks.append((field, ok))
         typed.append(value.alias(field))
     return lines.select(*[F.col(c) for c in keep], *typed, _first_failure(checks).alias("reason"))
+
+
+def quarantine_items(lines: DataFrame, kind: str = "text") -> DataFrame:
+    """Failing catalogue lines: file_name, line_no, the raw text fields and the first failing check."""
+    raw = [F.col(f).alias(f"raw_{f}") for f in ITEM_FIELDS]
+    checked = check_items(lines.select("*", *raw), kind, keep=[*RAW_KEEP, *[f"raw_{f}" for f in ITEM_FIELDS]])
+    return checked.filter(F.col("reason").isNotNull()).select(
+        *RAW_KEEP, *[F.col(f"raw_{f}").alias(f) for f in ITEM_FIELDS], "reason")

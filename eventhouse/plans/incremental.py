@@ -27,8 +27,8 @@ from eventhouse.functions.text import table_of_file
 from eventhouse.operators.conform import check_events
 from eventhouse.plans.loads import file_status
 from eventhouse.plans.tables import BACKUP_TAG, STAGING_TAG, StopRequested, create_table, recover_all, replace_table
-from eventhouse.schemas import EVENT_FIELDS, EVENTS_TS
-from eventhouse.session import check_name, delete_own_folder, ensure_namespace, qualified, stage, table_exists
+from eventhouse.schemas import EVENT_FIELDS, EVENTS_TS, ddl
+from eventhouse.session import check_name, delete_own_folder, ensure_namespace, qualified, stage
 
 LEDGER = "load_ledger"
 LEDGER_SCHEMA = T.StructType([
@@ -46,19 +46,9 @@ def _tracked_tables(spark: SparkSession, namespace: str) -> list[str]:
                   and "source_file" in spark.table(qualified(namespace, t.name)).columns)
 
 
-def handled_files(spark: SparkSession, namespace: str) -> set[str]:
-    """Files already handled: those with rows in a period table, plus the ledger's entries."""
-    done = set()
-    if table_exists(spark, namespace, LEDGER):
-        done |= {r[0] for r in spark.table(qualified(namespace, LEDGER)).select("file_name").distinct().collect()}
-    for t in _tracked_tables(spark, namespace):
-        done |= {r[0] for r in spark.table(qualified(namespace, t)).select("source_file").distinct().collect()}
-    return done
-
-
 def incremental_load(spark: SparkSession, lines: DataFrame, files: DataFrame, namespace: str,
-                     zone: str = DEFAULT_ZONE, stop_after_tables: int | None = None) -> list[dict]:
-    """Load event files not handled before; returns the status of the files handled in this run.
+                     zone: str = DEFAULT_ZONE, stop_after_tables: int | None = None) -> int:
+    """Load event files not handled before; returns how many files this run handled.
 
     ``stop_after_tables`` stops the run after that many table appends, before
     the ledger is written, to exercise restarts.
@@ -67,38 +57,37 @@ def incremental_load(spark: SparkSession, lines: DataFrame, files: DataFrame, na
     recover_all(spark, namespace)
     create_table(spark, namespace, LEDGER, LEDGER_SCHEMA)
     _repair_ledger(spark, namespace)
-    done = handled_files(spark, namespace)
-    new_files = [r[0] for r in files.select("file_name").collect() if r[0] not in done]
-    if not new_files:
-        return []
-    new = files.filter(F.col("file_name").isin(new_files))
-    mine = lines.filter(F.col("file_name").isin(new_files))
-    checked = check_events(mine, "ts", zone, keep=["file_name", "line_no"]) \
-        .drop(*[f"raw_{c}" for c in EVENT_FIELDS]).withColumn("table_name", table_of_file(F.col("file_name")))
-    staged, folder = stage(checked, spark, "incremental", ["table_name"])
+    done = spark.table(qualified(namespace, LEDGER)).select("file_name")
+    # written down once: the ledger and the tables change while the load goes on
+    new, new_folder = stage(files.select("file_name").join(done, "file_name", "left_anti"), spark, "new_files")
+    folders = [new_folder]
     try:
-        report = [r.asDict() for r in file_status(staged, new).orderBy("file_name").collect()]
+        if new.isEmpty():
+            return 0
+        checked = check_events(lines.join(new, "file_name", "left_semi"), "ts", zone, keep=["file_name", "line_no"]) \
+            .drop(*[f"raw_{c}" for c in EVENT_FIELDS]).withColumn("table_name", table_of_file(F.col("file_name")))
+        staged, rows_folder = stage(checked, spark, "incremental", ["table_name"])
+        folders.append(rows_folder)
+        status, status_folder = stage(file_status(staged, new), spark, "incremental_status")
+        folders.append(status_folder)
+        per_table = status.groupBy("table_name").agg(F.max(F.col("status") == "loaded")).collect()
         appended = 0
-        for t in sorted({check_name(r["table_name"]) for r in report}):
+        for t, fed in sorted((check_name(name), fed) for name, fed in per_table):
             target = qualified(namespace, t)
-            if not table_exists(spark, namespace, t):
-                cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TRACKED.fields)
-                spark.sql(f"CREATE TABLE {target} ({cols}) USING parquet PARTITIONED BY (source_file)")
-            accepted = [r["file_name"] for r in report if r["table_name"] == t and r["status"] == "loaded"]
-            if not accepted:
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({ddl(TRACKED)}) USING parquet PARTITIONED BY (source_file)")
+            if not fed:
                 continue
-            rows = staged.filter((F.col("table_name") == t) & F.col("file_name").isin(accepted)) \
-                .select(*EVENT_FIELDS, F.col("file_name").alias("source_file"))
-            rows.write.insertInto(target)
+            accepted = status.filter((F.col("table_name") == t) & (F.col("status") == "loaded")).select("file_name")
+            staged.filter(F.col("table_name") == t).join(accepted, "file_name", "left_semi") \
+                .select(*EVENT_FIELDS, F.col("file_name").alias("source_file")).write.insertInto(target)
             appended += 1
             if stop_after_tables is not None and appended >= stop_after_tables:
                 raise StopRequested(f"stopped after {appended} table appends")
-        ledger = spark.createDataFrame(
-            [(r["file_name"], r["table_name"], r["status"], r["rows_loaded"]) for r in report], LEDGER_SCHEMA)
-        ledger.write.insertInto(qualified(namespace, LEDGER))
-        return report
+        status.select(*LEDGER_SCHEMA.names).write.insertInto(qualified(namespace, LEDGER))
+        return status.count()
     finally:
-        delete_own_folder(spark, folder)
+        for folder in folders:
+            delete_own_folder(spark, folder)
 
 
 def _loaded_by_data(spark: SparkSession, namespace: str) -> DataFrame:
@@ -137,15 +126,10 @@ def reload_period(spark: SparkSession, lines: DataFrame, files: DataFrame, names
     """Rebuild period table ``period`` from all of its landed files, replacing its rows."""
     check_name(period)
     ensure_namespace(spark, namespace)
-    mine = files.filter(table_of_file(F.col("file_name")) == period)
-    names = [r[0] for r in mine.select("file_name").collect()]
-    checked = check_events(lines.filter(F.col("file_name").isin(names)), "ts", zone, keep=["file_name", "line_no"])
+    mine = files.filter(table_of_file(F.col("file_name")) == period).select("file_name")
+    checked = check_events(lines.join(mine, "file_name", "left_semi"), "ts", zone, keep=["file_name", "line_no"])
     rejected = checked.filter(F.col("reason").isNotNull()).select("file_name").distinct()
     rows = checked.filter(F.col("reason").isNull()).join(rejected, "file_name", "left_anti").select(*EVENT_FIELDS)
     recover_all(spark, namespace)
     create_table(spark, namespace, period, EVENTS_TS)
-    staged, folder = stage(rows, spark, "reload")
-    try:
-        replace_table(spark, namespace, period, staged)
-    finally:
-        delete_own_folder(spark, folder)
+    replace_table(spark, namespace, period, rows)

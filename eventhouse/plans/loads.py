@@ -8,15 +8,15 @@ Plan: the landed lines are scanned and checked once, in one narrow pass, and
 written to a shared staging folder partitioned by target table. Per-file
 status is an aggregate over the staged rows (partial aggregation per task,
 one small exchange). Each period table then appends its partition of the
-staged rows, minus rejected files, in one write job whose commit makes the
-append atomic: readers see all of the table's new files or none. Only the
-per-file status (one row per landed file, like a file listing) reaches the
-driver.
+staged rows, semi-joined with its accepted files, in one write job whose
+commit makes the append atomic: readers see all of the table's new files or
+none. The status of every file is stored in the table ``load_report``; only
+table names, one per period, reach the driver.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,9 +27,9 @@ from pyspark.sql import types as T
 from eventhouse.functions.rules import DEFAULT_ZONE
 from eventhouse.functions.text import table_of_file
 from eventhouse.operators.conform import check_events, check_items
-from eventhouse.plans.tables import recover_all
-from eventhouse.schemas import EVENT_FIELDS, EVENTS_DAY, EVENTS_TS, ITEM_FIELDS, ITEMS_NUM, ITEMS_TEXT, ddl
-from eventhouse.session import check_name, delete_own_folder, ensure_namespace, qualified, stage, table_exists
+from eventhouse.plans.tables import create_table, recover_all
+from eventhouse.schemas import EVENT_FIELDS, EVENTS_DAY, EVENTS_TS, ITEM_FIELDS, ITEMS_NUM, ITEMS_TEXT
+from eventhouse.session import delete_own_folder, ensure_namespace, qualified, stage, table_exists
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -41,19 +41,21 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
+LOAD_REPORT = "load_report"
+TABLE_NAME = r"^[a-z_][a-z0-9_]*$"
+
+
 @dataclass
 class LoadResult:
-    """What a folder load did: per-file status rows and the tables it wrote."""
+    """What a folder load did: the tables it wrote, and the id of its rows in ``load_report``."""
     namespace: str
     tables: list[str]
-    files: list[dict]
+    load_id: str
 
     def report(self, spark: SparkSession) -> DataFrame:
-        rows = [tuple(f[k] for k in REPORT_SCHEMA.names) for f in self.files]
-        return spark.createDataFrame(rows, REPORT_SCHEMA)
-
-    def rejected(self) -> list[dict]:
-        return [f for f in self.files if f["status"] == "rejected"]
+        """One row per landed file: its table, status, rows loaded and first failing line."""
+        return spark.table(qualified(self.namespace, LOAD_REPORT)) \
+            .filter(F.col("load_id") == self.load_id).select(*REPORT_SCHEMA.names)
 
 
 def file_status(checked: DataFrame, files: DataFrame) -> DataFrame:
@@ -73,13 +75,15 @@ def file_status(checked: DataFrame, files: DataFrame) -> DataFrame:
         F.col("bad.reason").alias("first_bad_reason"))
 
 
-def _create_table(spark: SparkSession, namespace: str, table: str, schema: T.StructType) -> None:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified(namespace, table)} ({ddl(schema)}) USING parquet")
+def _store_report(spark: SparkSession, namespace: str, report: DataFrame) -> str:
+    load_id = uuid.uuid4().hex
+    create_table(spark, namespace, LOAD_REPORT, T.StructType(REPORT_SCHEMA.fields + [T.StructField("load_id", T.StringType())]))
+    report.select(*REPORT_SCHEMA.names, F.lit(load_id)).write.insertInto(qualified(namespace, LOAD_REPORT))
+    return load_id
 
 
 def _load(spark: SparkSession, checked: DataFrame, files: DataFrame, namespace: str,
-          schema: T.StructType, fields: list[str], mode: str, table: str | None = None,
-          skip_files: set[str] | None = None) -> LoadResult:
+          schema: T.StructType, fields: list[str], mode: str, table: str | None = None) -> LoadResult:
     """Shared body of the event and catalogue loads.
 
     ``mode``: `append` creates missing tables and appends; `error` refuses to run
@@ -88,68 +92,56 @@ def _load(spark: SparkSession, checked: DataFrame, files: DataFrame, namespace:
     ensure_namespace(spark, namespace)
     recover_all(spark, namespace)
     target = F.lit(table) if table else table_of_file(F.col("file_name"))
-    names = {r[0] for r in files.select(target).distinct().collect()}
-    existing = sorted(t for t in names if valid_name(t) and table_exists(spark, namespace, t))
+    names = sorted(r[0] for r in files.select(target.alias("t")).filter(F.col("t").rlike(TABLE_NAME)).distinct().collect())
+    existing = [t for t in names if table_exists(spark, namespace, t)]
     if mode == "error" and existing:
         raise RuntimeError(f"tables already exist in {namespace}: {', '.join(existing)}")
-    staged, folder = stage(checked.withColumn("table_name", target), spark, "load", ["table_name"])
+    tables = [t for t in names if mode != "ignore" or t not in existing]
+    staged, rows_folder = stage(checked.withColumn("table_name", target), spark, "load", ["table_name"])
+    status, status_folder = stage(_with_refusals(file_status(staged, files).withColumn("table_name", target), tables),
+                                  spark, "load_status")
     try:
-        files = files.withColumn("table_name", target)
-        report = [r.asDict() for r in file_status(staged, files)
-                  .withColumn("table_name", target).orderBy("file_name").collect()]
-        if skip_files:
-            report = [r for r in report if r["file_name"] not in skip_files]
-        for r in report:
-            if not valid_name(r["table_name"]):
-                r.update(status="rejected", rows_loaded=0, first_bad_line=None, first_bad_reason="table_name")
-        tables = sorted({r["table_name"] for r in report if valid_name(r["table_name"])})
-        if mode == "ignore":
-            tables = [t for t in tables if t not in existing]
-        accepted = defaultdict(list)
-        for r in report:
-            if r["status"] == "loaded":
-                accepted[r["table_name"]].append(r["file_name"])
+        accepted = status.filter(F.col("status") == "loaded").select("table_name", "file_name")
+        fed = {r[0] for r in accepted.select("table_name").distinct().collect()}
         for t in tables:
-            _create_table(spark, namespace, t, schema)
-            mine = accepted[t]
-            if not mine:
-                continue
-            rows = (staged.filter((F.col("table_name") == t) & F.col("reason").isNull()
-                                  & F.col("file_name").isin(mine))
-                    .select(*[F.col(c).cast(f.dataType) for c, f in zip(fields, schema.fields)]))
-            rows.write.insertInto(qualified(namespace, t))
-        written = set(tables)
-        for r in report:
-            if r["status"] == "loaded" and r["table_name"] not in written:
-                r["status"], r["rows_loaded"] = "skipped", 0
-        return LoadResult(namespace, tables, report)
+            create_table(spark, namespace, t, schema)
+            if t in fed:
+                rows = staged.filter((F.col("table_name") == t) & F.col("reason").isNull()) \
+                    .join(accepted.filter(F.col("table_name") == t), "file_name", "left_semi")
+                rows.select(*[F.col(c).cast(f.dataType) for c, f in zip(fields, schema.fields)]) \
+                    .write.insertInto(qualified(namespace, t))
+        return LoadResult(namespace, tables, _store_report(spark, namespace, status))
     finally:
-        delete_own_folder(spark, folder)
+        delete_own_folder(spark, rows_folder)
+        delete_own_folder(spark, status_folder)
 
 
-def valid_name(name: str | None) -> bool:
-    try:
-        check_name(name)
-        return True
-    except ValueError:
-        return False
+def _with_refusals(status: DataFrame, tables: list[str]) -> DataFrame:
+    """File status in which files without a valid table name are rejected, and those of tables left alone skipped."""
+    named = F.coalesce(F.col("table_name").rlike(TABLE_NAME), F.lit(False))
+    skipped = (F.col("status") == "loaded") & ~F.col("table_name").isin(tables)
+    return status.select(
+        "file_name", "table_name",
+        F.when(~named, "rejected").when(skipped, "skipped").otherwise(F.col("status")).alias("status"),
+        F.when(named & ~skipped, F.col("rows_loaded")).otherwise(0).cast("bigint").alias("rows_loaded"),
+        F.when(named, F.col("first_bad_line")).alias("first_bad_line"),
+        F.when(named, F.col("first_bad_reason")).otherwise("table_name").alias("first_bad_reason"))
 
 
 def load_events(spark: SparkSession, lines: DataFrame, files: DataFrame, namespace: str,
-                grain: str = "ts", zone: str = DEFAULT_ZONE, mode: str | None = None,
-                skip_files: set[str] | None = None) -> LoadResult:
+                grain: str = "ts", zone: str = DEFAULT_ZONE, mode: str | None = None) -> LoadResult:
     """Load event files into period tables.
 
     ``grain="ts"`` (default mode `append`) types events at timestamp grain;
     ``grain="day"`` (default mode `error`) keeps only the written date.
     ``files`` lists the landed event files (so empty files still get a table);
-    ``lines`` holds their lines. Files in ``skip_files`` are left alone.
+    ``lines`` holds their lines.
     """
     mode = mode or ("append" if grain == "ts" else "error")
     checked = check_events(lines, grain, zone, keep=["file_name", "line_no"]) \
         .drop(*[f"raw_{c}" for c in EVENT_FIELDS])
     schema = EVENTS_TS if grain == "ts" else EVENTS_DAY
-    return _load(spark, checked, files, namespace, schema, EVENT_FIELDS, mode, skip_files=skip_files)
+    return _load(spark, checked, files, namespace, schema, EVENT_FIELDS, mode)
 
 
 def load_items(spark: SparkSession, lines: DataFrame, files: DataFrame, namespace: str,

@@ -20,14 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventhouse.functions.rules import DEFAULT_ZONE
-from eventhouse.operators.conform import conform_events, quarantine_events
+from eventhouse.operators.conform import conform_events, quarantine_events, quarantine_items
 from eventhouse.operators.enrich import enrich_join
 from eventhouse.operators.events import clean_events
 from eventhouse.plans.loads import LoadResult, load_events, load_items, read_period_tables
 from eventhouse.plans.tables import (append_table, dedup_in_place, delete_users, export_by_date,
                                      materialize, union_by_prefix)
-from eventhouse.schemas import EVENT_FIELDS, EVENT_HEADER, EVENTS_DAY, EVENTS_TS, ITEM_HEADER
-from eventhouse.session import fresh_namespace, qualified, scratch_path
+from eventhouse.schemas import (EVENT_FIELDS, EVENT_HEADER, EVENTS_DAY, EVENTS_TS, ITEM_HEADER, RAW_EVENTS,
+                                RAW_ITEMS)
+from eventhouse.session import delete_own_folder, fresh_namespace, qualified, scratch_path
+from eventhouse.sources.csvfiles import csv_files, landed_records
 from eventhouse.sources.landing import catalog_lines, event_lines, landed_files
 
 
@@ -40,24 +42,46 @@ class WarehouseRun:
     item_load: LoadResult
     merged_tables: list[str] = field(default_factory=list)
 
-    def rejected_files(self) -> list[str]:
-        return [f["file_name"] for f in self.event_load.rejected() + self.item_load.rejected()]
+    def load_report(self, spark: SparkSession) -> DataFrame:
+        """One row per landed file of both loads: status, rows loaded and first failing line."""
+        return self.event_load.report(spark).unionByName(self.item_load.report(spark))
 
 
-def build_warehouse(spark: SparkSession, folder: str, namespace: str, prefix: str = "data_202",
-                    fact_table: str = "customer", wide_table: str = "customer_items",
-                    items_table: str = "items") -> WarehouseRun:
+def build_from_lines(spark: SparkSession, events: DataFrame, event_files: DataFrame, items: DataFrame,
+                     item_files: DataFrame, namespace: str, prefix: str = "data_202",
+                     fact_table: str = "customer", wide_table: str = "customer_items",
+                     items_table: str = "items") -> WarehouseRun:
     """Landed event and catalogue lines to the enriched wide table, in one namespace."""
-    events = load_events(spark, event_lines(spark, folder), landed_files(spark, folder, "customer"),
-                         namespace, grain="day", mode="error")
-    items = load_items(spark, catalog_lines(spark, folder), landed_files(spark, folder, "items"),
-                       namespace, kind="text", table=items_table)
+    event_load = load_events(spark, events, event_files, namespace, grain="day", mode="error")
+    item_load = load_items(spark, items, item_files, namespace, kind="text", table=items_table)
     merged = union_by_prefix(spark, namespace, prefix, fact_table, EVENTS_DAY)
     dedup_in_place(spark, namespace, fact_table)
     wide = enrich_join(spark.table(qualified(namespace, fact_table)),
                        spark.table(qualified(namespace, items_table)))
     materialize(wide, namespace, wide_table)
-    return WarehouseRun(namespace, fact_table, wide_table, events, items, merged)
+    return WarehouseRun(namespace, fact_table, wide_table, event_load, item_load, merged)
+
+
+def build_warehouse(spark: SparkSession, folder: str, namespace: str, **names: str) -> WarehouseRun:
+    """The warehouse from a folder of landed lines kept as tables; ``names`` as in :func:`build_from_lines`."""
+    return build_from_lines(spark, event_lines(spark, folder), landed_files(spark, folder, "customer"),
+                            catalog_lines(spark, folder), landed_files(spark, folder, "items"), namespace, **names)
+
+
+def build_from_csv(spark: SparkSession, event_folder: str, item_folder: str, namespace: str,
+                   multi_line: bool = False, **names: str) -> WarehouseRun:
+    """The warehouse from two folders of CSV files.
+
+    ``multi_line`` allows line breaks within quoted fields, at the price of one task per file.
+    """
+    events, event_copy = landed_records(spark, event_folder, RAW_EVENTS, multi_line)
+    items, item_copy = landed_records(spark, item_folder, RAW_ITEMS, multi_line)
+    try:
+        return build_from_lines(spark, events, csv_files(spark, event_folder), items, csv_files(spark, item_folder),
+                                namespace, **names)
+    finally:
+        delete_own_folder(spark, event_copy)
+        delete_own_folder(spark, item_copy)
 
 
 # ---- jobs over a landing folder -------------------------------------------------
@@ -87,6 +111,13 @@ def quarantine_job(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -
     return _write_quarantine(spark, folder, "ts", zone)
 
 
+def catalog_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue lines failing the text contract, with the first failing field, written to a table."""
+    table = qualified(fresh_namespace(spark, "quarantine"), "catalog_quarantine")
+    quarantine_items(catalog_lines(spark, folder)).write.saveAsTable(table)
+    return spark.table(table)
+
+
 def dedup_rows_job(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Distinct typed events at timestamp grain."""
     return clean_events(spark, folder, zone)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from eventhouse.operators.conform import conform_events, check_items
 from eventhouse.operators.enrich import enrich_join
-from eventhouse.schemas import RAW_ITEMS
-from eventhouse.sources.csvfiles import scan_csv
+from eventhouse.plans.warehouse import build_from_csv
+from eventhouse.schemas import RAW_EVENTS, RAW_ITEMS
+from eventhouse.session import fresh_namespace, qualified
+from eventhouse.sources.csvfiles import landed_records, scan_csv
 
 # Made-up landing files for the test.
 OCT = """event_time,event_type,product_id,price,user_id,user_session
@@ -81,3 +83,34 @@ def test_csv_scan_rejects_wrong_field_count(spark, scratch):
         raise AssertionError("expected the malformed file to fail the scan")
     except Exception as exc:
         assert "data_2023_feb.csv" in str(exc)
+
+
+def test_csv_folders_to_wide_table(spark, scratch):
+    # Made-up files: one bad record, a zero-byte file, and a brand over two lines.
+    write(f"{scratch}/customer", "data_2022_oct.csv", OCT)
+    write(f"{scratch}/customer", "data_2022_nov.csv", NOV)
+    write(f"{scratch}/customer", "data_2023_feb.csv", OCT + "2022-10-05 10:00:00 UTC,view,1,2.5,10\n" + "x,view,1,2.5,10,s\n")
+    write(f"{scratch}/customer", "data_2023_mar.csv", "")
+    write(f"{scratch}/items", "items.csv", ITEMS.replace("neil, inc", "neil,\ninc"))
+    ns = fresh_namespace(spark, "t")
+    run = build_from_csv(spark, f"{scratch}/customer", f"{scratch}/items", ns, multi_line=True)
+    report = {r.file_name: (r.status, r.rows_loaded, r.first_bad_line, r.first_bad_reason) for r in run.load_report(spark).collect()}
+    assert report == {"data_2022_oct.csv": ("loaded", 7, None, None), "data_2022_nov.csv": ("loaded", 4, None, None),
+                      "data_2023_feb.csv": ("rejected", 0, 9, "field_count"), "data_2023_mar.csv": ("empty", 0, None, None),
+                      "items.csv": ("loaded", 6, None, None)}
+    assert spark.table(qualified(ns, "data_2023_mar")).count() == 0
+    wide = spark.table(qualified(ns, run.wide_table))
+    assert wide.count() == 6
+    assert {r.brand for r in wide.collect()} == {"acme", 'o"neil,\ninc', None}
+
+
+def test_records_are_numbered_across_splits(spark, scratch):
+    write(f"{scratch}/customer", "data_2022_oct.csv", "header\n" + "".join(f"t,view,{i},1,1,s\n" for i in range(2, 3000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        records, _ = landed_records(spark, f"{scratch}/customer", RAW_EVENTS)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert records.count() == 2998
+    assert records.filter("line_no != product_id OR n_fields != 6").count() == 0

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from eventhouse.plans.incremental import incremental_load, ledger, loaded_rows
-from eventhouse.plans.loads import load_events
+from eventhouse.plans.loads import LOAD_REPORT, load_events
 from eventhouse.plans.tables import BACKUP_TAG, StopRequested, dedup_in_place, recover, recover_all, union_by_prefix
 from eventhouse.schemas import EVENTS_DAY
 from eventhouse.session import fresh_namespace, qualified
@@ -73,7 +73,7 @@ def test_day_load_refuses_existing_tables(spark, sf_small):
     again = load_events(spark, lines, files, ns, grain="day", mode="ignore")
     assert again.tables == []
     assert {t: spark.table(qualified(ns, t)).count() for t in first.tables} == counts
-    statuses = {f["status"] for f in first.files}
+    statuses = {f.status for f in first.report(spark).collect()}
     assert "rejected" in statuses and "empty" in statuses and "loaded" in statuses
 
 
@@ -81,7 +81,7 @@ def test_timestamp_load_appends_again(spark, sf_small):
     ns = fresh_namespace(spark, "t")
     lines, files = event_lines(spark, sf_small), landed_files(spark, sf_small, "customer")
     load_events(spark, lines, files, ns)
-    names = [t.name for t in spark.catalog.listTables(ns) if not t.isTemporary]
+    names = [t.name for t in spark.catalog.listTables(ns) if not t.isTemporary and t.name != LOAD_REPORT]
     once = {t: spark.table(qualified(ns, t)).count() for t in names}
     load_events(spark, lines, files, ns)
     twice = {t: spark.table(qualified(ns, t)).count() for t in names}
@@ -102,7 +102,7 @@ def test_incremental_load_restarts_exactly_once(spark, sf_small, stop_after):
         except StopRequested:
             pass
     incremental_load(spark, lines, files, ns)
-    assert incremental_load(spark, lines, files, ns) == []
+    assert incremental_load(spark, lines, files, ns) == 0
     assert bag(loaded_rows(spark, ns)) == want
     handled = {r.file_name: r.status for r in ledger(spark, ns).collect()}
     assert set(handled) == {r.file_name for r in files.collect()}
@@ -118,7 +118,7 @@ def test_load_rejects_a_file_whose_name_is_no_table_name(spark):
     files = lines.select("file_name").distinct()
     ns = fresh_namespace(spark, "t")
     res = load_events(spark, lines, files, ns)
-    status = {f["file_name"]: (f["status"], f["first_bad_reason"]) for f in res.files}
+    status = {f.file_name: (f.status, f.first_bad_reason) for f in res.report(spark).collect()}
     assert status == {"data-2022_oct.csv": ("rejected", "table_name"), "data_2022_oct.csv": ("loaded", None)}
     assert res.tables == ["data_2022_oct"] and spark.table(qualified(ns, "data_2022_oct")).count() == 1
 
