@@ -32,28 +32,43 @@ def usable_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         .join(landed, "file_name")
 
 
+def latest_lines(usable: DataFrame) -> DataFrame:
+    """The usable line of each product that landed last."""
+    row = F.struct(*[c for c in usable.columns if c != "product_id"])
+    return usable.groupBy("product_id").agg(F.max_by(row, F.struct("landed_at", "file_name", "line_no")).alias("r")) \
+        .select("product_id", "r.*")
+
+
+def current_products(latest: DataFrame) -> DataFrame:
+    """Products with their attributes and the file and line these come from."""
+    return latest.select("product_id", *ATTRS, F.col("file_name").alias("source_file"),
+                         F.col("line_no").cast("bigint").alias("source_line"))
+
+
 def upsert_catalog(lines: DataFrame, files: DataFrame) -> DataFrame:
     """One current row per product_id: the last line in landing order wins whole, NULLs included."""
-    u = usable_lines(lines, files)
-    order = F.struct("landed_at", "file_name", "line_no")
-    row = F.struct(*ATTRS, F.col("file_name").alias("source_file"), F.col("line_no").alias("source_line"))
-    cur = u.groupBy("product_id").agg(F.max_by(row, order).alias("r"))
-    return cur.select("product_id", *[F.col(f"r.{c}").alias(c) for c in ATTRS],
-                      F.col("r.source_file").alias("source_file"), F.col("r.source_line").cast("bigint").alias("source_line"))
+    return current_products(latest_lines(usable_lines(lines, files)))
+
+
+def catalog_states(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Each product's attributes after each file that names it: the file's last line for the product."""
+    return usable_lines(lines, files).groupBy("product_id", "file_name", "landed_at").agg(
+        F.max_by(F.struct(*ATTRS), F.col("line_no")).alias("s")).select("product_id", "s.*", "landed_at", "file_name")
+
+
+def versions(states: DataFrame) -> DataFrame:
+    """Validity intervals of each product's attributes, one row per version, with the file that began it."""
+    w = Window.partitionBy("product_id").orderBy("landed_at", "file_name")
+    now, before = F.struct(*ATTRS), F.lag(F.struct(*ATTRS)).over(w)
+    changed = states.withColumn("_changed", before.isNull() | ~now.eqNullSafe(before)).filter("_changed")
+    return changed.select("product_id", *ATTRS, F.col("landed_at").alias("valid_from"),
+                          F.lead("landed_at").over(w).alias("valid_to"), "file_name") \
+        .withColumn("is_current", F.col("valid_to").isNull())
 
 
 def catalog_scd2_history(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Validity intervals of each product's attributes, one row per version."""
-    u = usable_lines(lines, files)
-    per_file = u.groupBy("product_id", "file_name", "landed_at").agg(
-        F.max_by(F.struct(*ATTRS), F.col("line_no")).alias("s"))
-    w = Window.partitionBy("product_id").orderBy("landed_at", "file_name")
-    prev = F.lag("s").over(w)
-    states = per_file.withColumn("changed", prev.isNull() | ~F.col("s").eqNullSafe(prev))
-    versions = states.filter("changed").select("product_id", "s", F.col("landed_at").alias("valid_from"))
-    nxt = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from"))
-    return versions.select("product_id", *[F.col(f"s.{c}").alias(c) for c in ATTRS], "valid_from",
-                           nxt.alias("valid_to")).withColumn("is_current", F.col("valid_to").isNull())
+    return versions(catalog_states(lines, files)).drop("file_name")
 
 
 def catalog_key_conflicts(lines: DataFrame) -> DataFrame:

@@ -39,3 +39,16 @@ def enrich_left_join(events: DataFrame, products: DataFrame) -> DataFrame:
     joined = events.join(p, events["product_id"] == p["_pid"], "left")
     return joined.select(*events.columns, "category_id", "category_code", "brand",
                          F.coalesce(F.col("_hit"), F.lit(False)).alias("matched"))
+
+
+def enrich_as_of(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Every event with the product attributes in force at its time.
+
+    NULL where the product is unknown or the event precedes its first version.
+    Versions of a product don't overlap, so no event is multiplied.
+    """
+    v = history.select(F.col("product_id").alias("_pid"), "category_id", "category_code", "brand",
+                       F.col("valid_from").alias("version_from"), "valid_to")
+    in_force = (F.col("product_id") == F.col("_pid")) & (F.col("version_from") <= F.col("event_time")) & (
+        F.col("valid_to").isNull() | (F.col("event_time") < F.col("valid_to")))
+    return events.join(v, in_force, "left").drop("_pid", "valid_to")

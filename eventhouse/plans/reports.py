@@ -10,13 +10,15 @@ caller writes or reads the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventhouse.functions.rules import DEFAULT_ZONE
 from eventhouse.operators import activity, catalog, graph, models, prices, quality, revenue, sessions, sketches
 from eventhouse.operators.conform import conform_events
-from eventhouse.operators.enrich import enrich_left_join
-from eventhouse.operators.events import clean_events
-from eventhouse.session import scratch_path
+from eventhouse.operators.enrich import enrich_as_of, enrich_left_join
+from eventhouse.operators.events import clean_events, typed_events
+from eventhouse.plans import dimension
+from eventhouse.session import fresh_namespace, qualified, scratch_path
 from eventhouse.sources.landing import catalog_lines, event_lines, landed_files
 
 
@@ -34,13 +36,38 @@ def _events(spark, folder):
     return clean_events(spark, folder)
 
 
+def _typed(spark, folder):
+    """Typed events with their repeats, for reports that repeats can't change: no shuffle of whole events."""
+    return typed_events(spark, folder)
+
+
 # catalogue
+def _in_two_deliveries(apply, spark: SparkSession, folder: str) -> str:
+    """A new namespace in which ``apply`` took the catalogue files landed first, then all of them."""
+    namespace = fresh_namespace(spark, "catalogue")
+    lines, files = catalog_lines(spark, folder), landed_files(spark, folder, "items")
+    first = files.agg(F.min("landed_at").alias("first"))
+    apply(spark, lines, files.join(first, F.col("landed_at") == F.col("first")).drop("first"), namespace)
+    apply(spark, lines, files, namespace)
+    return namespace
+
+
 def upsert_catalog_report(spark: SparkSession, folder: str) -> DataFrame:
-    return products(spark, folder)
+    """The product dimension table after the first catalogue file and the later ones."""
+    namespace = _in_two_deliveries(dimension.apply_to_products, spark, folder)
+    return catalog.current_products(spark.table(qualified(namespace, dimension.PRODUCTS)))
 
 
 def catalog_scd2_history_report(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.catalog_scd2_history(catalog_lines(spark, folder), landed_files(spark, folder, "items"))
+    """The version history table after the first catalogue file and the later ones."""
+    namespace = _in_two_deliveries(dimension.apply_to_history, spark, folder)
+    return spark.table(qualified(namespace, dimension.HISTORY)).drop("file_name")
+
+
+def enrich_as_of_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean event with the product attributes in force when it happened."""
+    history = catalog.catalog_scd2_history(catalog_lines(spark, folder), landed_files(spark, folder, "items"))
+    return enrich_as_of(_events(spark, folder), history)
 
 
 def catalog_key_conflicts_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,11 +113,11 @@ def daily_event_counts_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_active_users_report(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.daily_active_users(_events(spark, folder))
+    return activity.daily_active_users(_typed(spark, folder))
 
 
 def rolling_7day_active_users_report(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.rolling_7day_active_users(_events(spark, folder))
+    return activity.rolling_7day_active_users(_typed(spark, folder))
 
 
 def hourly_activity_heatmap_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,11 +166,11 @@ def user_rfm_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeat_purchase_rate_report(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue.repeat_purchase_rate(_events(spark, folder))
+    return revenue.repeat_purchase_rate(_typed(spark, folder))
 
 
 def monthly_cohort_retention_report(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue.monthly_cohort_retention(_events(spark, folder))
+    return revenue.monthly_cohort_retention(_typed(spark, folder))
 
 
 # sessions and funnels
@@ -185,7 +212,7 @@ def brand_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # prices
 def price_history_report(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.price_history(_events(spark, folder))
+    return prices.price_history(_typed(spark, folder))
 
 
 def product_price_stats_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,15 +225,15 @@ def price_outliers_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # baskets and browsing graph
 def co_view_pairs_report(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.co_view_pairs(_events(spark, folder))
+    return graph.co_view_pairs(_typed(spark, folder))
 
 
 def frequently_bought_together_report(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.frequently_bought_together(_events(spark, folder))
+    return graph.frequently_bought_together(_typed(spark, folder))
 
 
 def frequent_itemsets_report(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.frequent_itemsets(_events(spark, folder))
+    return graph.frequent_itemsets(_typed(spark, folder))
 
 
 def product_transitions_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,12 +245,12 @@ def product_pagerank_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_components_report(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.product_components(_events(spark, folder))
+    return graph.product_components(_typed(spark, folder))
 
 
 # sketches and samples
 def approx_distinct_users_report(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_distinct_users(_events(spark, folder))
+    return sketches.approx_distinct_users(_typed(spark, folder))
 
 
 def approx_price_quantiles_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,4 +290,4 @@ def churn_prediction_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_products_report(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.similar_products(_events(spark, folder))
+    return graph.similar_products(_typed(spark, folder))

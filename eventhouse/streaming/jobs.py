@@ -13,9 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventhouse.operators.catalog import current_products
+from eventhouse.plans.dimension import PRODUCTS
 from eventhouse.plans.reports import products
 from eventhouse.schemas import EVENT_FIELDS
-from eventhouse.session import scratch_path
+from eventhouse.session import fresh_namespace, qualified, scratch_path
+from eventhouse.sources.landing import landed_files
 from eventhouse.streaming import pipeline as P
 
 
@@ -38,9 +41,9 @@ def _ingested(spark: SparkSession, folder: str, restarts: int = 1) -> tuple[Stre
 
 
 def _deduped(spark: SparkSession, folder: str) -> tuple[StreamRoot, DataFrame]:
-    r, typed = _ingested(spark, folder, restarts=0)
-    P.dedup(spark, P.sink_stream(spark, r.sink("events"), typed), r.sink("dedup"), r.checkpoint("dedup"))
-    return r, spark.read.parquet(r.sink("dedup"))
+    r = StreamRoot(scratch_path(spark, "stream"))
+    P.dedup(spark, P.typed_event_stream(spark, folder), r.sink("dedup"), r.checkpoint("dedup"))
+    return r, spark.read.parquet(r.sink("dedup")).drop("batch")
 
 
 def stream_ingest_events_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +52,20 @@ def stream_ingest_events_job(spark: SparkSession, folder: str) -> DataFrame:
     return typed.select("file_name", "line_no", *EVENT_FIELDS)
 
 
+def stream_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine table that the ingest stream wrote, with a restart."""
+    r, _ = _ingested(spark, folder)
+    return spark.read.parquet(r.sink("quarantine")).drop("batch")
+
+
+def catalog_stream_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension after streaming every catalogue file, with a restart."""
+    r, namespace = StreamRoot(scratch_path(spark, "stream")), fresh_namespace(spark, "catalogue")
+    for _ in range(2):
+        P.catalogue(spark, folder, landed_files(spark, folder, "items"), namespace, r.checkpoint("catalogue"))
+    return current_products(spark.table(qualified(namespace, PRODUCTS)))
+
+
 def stream_dedup_watermark_job(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed lines surviving the ten-minute repeat horizon."""
     _, deduped = _deduped(spark, folder)
@@ -92,4 +109,5 @@ def stream_bot_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-minute shopper alerts from the deduplicated stream."""
     r, deduped = _deduped(spark, folder)
     P.bot_alerts(spark, P.sink_stream(spark, r.sink("dedup"), deduped), r.sink("alerts"), r.checkpoint("alerts"))
-    return P.read_bot_alerts(spark, r.sink("alerts"))
+    P.close_bot_alerts(spark, r.sink("alerts"))
+    return spark.read.parquet(r.sink("alerts")).drop("batch")

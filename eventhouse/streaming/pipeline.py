@@ -5,12 +5,12 @@ durable sink with its own checkpoint, and later stages read that sink as a
 stream again, so every stage can be stopped and restarted on its own:
 
 * ingest: validate each line; conforming lines go to the typed table and
-  failing lines to the quarantine, both written per micro-batch under the
-  batch id, so a replayed batch overwrites its own output (exactly once);
+  failing lines to the quarantine. Each micro-batch is published once, by a
+  rename, so a replayed batch adds nothing and later stages never read a line
+  twice;
 * dedup: drop a line when the line before it with the same typed event
-  landed at most ``horizon`` earlier; the state keeps each event's last
-  landed_at, grouped in hash buckets, and expires it after the horizon
-  (``applyInPandasWithState``);
+  landed at most ``horizon`` earlier; beside its output, each batch writes when
+  its latest events last landed, which the next batch looks back to;
 * hourly counts, bot alerts: event-time windows whose lines count only if
   they landed before the window's end plus the lateness allowance;
 * session windows: ``session_window`` with a 30-minute gap;
@@ -20,21 +20,21 @@ stream again, so every stage can be stopped and restarted on its own:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventhouse.functions.rules import DEFAULT_ZONE
 from eventhouse.functions.text import norm_brand, norm_type
 from eventhouse.functions.timeparts import utc_hour_start, utc_minute
-from eventhouse.operators.conform import check_events
+from eventhouse.operators.conform import check_events, conform_events
+from eventhouse.plans.dimension import apply_to_products
 from eventhouse.schemas import EVENT_FIELDS
-from eventhouse.sources.landing import EVENT_LINES
+from eventhouse.sources.landing import CATALOG_LINES, EVENT_LINES
 
 HORIZON_MINUTES = 10
+NONE_CLOSED = -(1 << 60)  # microseconds, before every event
 
 
 def raw_event_stream(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
@@ -55,6 +55,28 @@ def _run(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of a path, and a function that makes its paths."""
+    make = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), make
+
+
+def publish(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Add a micro-batch's rows to ``folder`` once.
+
+    They are written under a hidden name and then renamed, so readers see all
+    of them or none. A batch that was published before keeps its files.
+    """
+    fs, path = _file_system(rows.sparkSession, folder)
+    final = path(f"{folder}/batch={batch_id}")
+    if fs.exists(final):
+        return
+    hidden = f"{folder}/_unfinished/{uuid.uuid4().hex}"
+    rows.write.parquet(hidden)
+    if not fs.rename(path(hidden), final):
+        raise OSError(f"could not publish {final}")
+
+
 def ingest(spark: SparkSession, folder: str, target: str, quarantine: str, checkpoint: str,
            zone: str = DEFAULT_ZONE) -> None:
     """Validate streamed lines into the typed table ``target`` and the ``quarantine`` folder."""
@@ -66,72 +88,47 @@ def ingest(spark: SparkSession, folder: str, target: str, quarantine: str, check
         good = batch.filter(F.col("reason").isNull()).select("file_name", "line_no", "landed_at", *EVENT_FIELDS)
         bad = batch.filter(F.col("reason").isNotNull()).select(
             "file_name", "line_no", *[F.col(f"raw_{c}").alias(c) for c in EVENT_FIELDS], "reason")
-        good.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        publish(good, target, batch_id)
+        publish(bad, quarantine, batch_id)
         batch.unpersist()
 
     _run(checked.writeStream.foreachBatch(write_batch), checkpoint)
 
 
-# Least number of state groups for stream deduplication; each holds the recent events hashing to it.
-DEDUP_BUCKETS = 256
-
-
-def _event_key() -> F.Column:
-    """Canonical text of the six typed values (NULL fields left out), equal exactly for equal events."""
-    return F.to_json(F.struct(F.unix_micros("event_time").alias("t"), "event_type", "product_id",
-                              F.col("price").cast("string").alias("price"),
-                              F.col("user_id").cast("string").alias("user_id"), "user_session"))
-
-
-def _dedup_state(horizon_us: int):
-    def step(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        old = dict(zip(*state.get)) if state.exists else {}
-        parts = list(frames)
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        if not parts:
-            old = {k: t for k, t in old.items() if t + horizon_us >= watermark_us}
-        else:
-            pdf = pd.concat(parts, ignore_index=True)
-            pdf["_t"] = pdf["landed_at"].values.astype("datetime64[us]").astype("int64")
-            pdf = pdf.sort_values(["_key", "_t", "file_name", "line_no"], kind="stable")
-            prev = pdf.groupby("_key", sort=False)["_t"].shift(1)
-            first = prev.isna()
-            prev[first] = pdf.loc[first, "_key"].map(old)
-            keep = prev.isna() | (pdf["_t"] - prev > horizon_us)
-            last = pdf.groupby("_key", sort=False)["_t"].max()
-            old.update(last.to_dict())
-            old = {k: t for k, t in old.items() if t + horizon_us >= watermark_us}
-            out = pdf[keep.values].drop(columns=["_t", "_key", "_bucket"])
-            if len(out):
-                yield out
-        if old:
-            state.update((list(old.keys()), [int(t) for t in old.values()]))
-            state.setTimeoutTimestamp(int(max(old.values()) // 1000 + horizon_us // 1000))
-        elif state.exists:
-            state.remove()
-    return step
+def typed_event_stream(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Conforming landed lines as a stream in landing order, a file per micro-batch."""
+    return conform_events(raw_event_stream(spark, folder), "ts", zone, keep=["file_name", "line_no", "landed_at"])
 
 
 def dedup(spark: SparkSession, typed: DataFrame, target: str, checkpoint: str,
-          horizon_minutes: int = HORIZON_MINUTES, buckets: int | None = None) -> None:
+          horizon_minutes: int = HORIZON_MINUTES) -> None:
     """Drop a line whose previous copy (same six typed values) landed at most ``horizon_minutes`` earlier.
 
-    State is grouped by a hash bucket of the event, so one pandas call handles
-    all of a bucket's lines in a micro-batch; each bucket keeps the last
-    landing time of its events seen within the horizon and drops the rest as
-    the landed_at watermark passes them.
+    Batches must come in landing order. The folder ``target``_recent keeps, per
+    batch, the last landing time of each event that landed within the horizon
+    before the batch's end.
     """
-    buckets = buckets or max(DEDUP_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
     cols = ["file_name", "line_no", "landed_at", *EVENT_FIELDS]
-    schema = typed.select(*cols).schema
-    keyed = (typed.select(*cols).withColumn("_key", _event_key())
-             .withColumn("_bucket", F.pmod(F.xxhash64("_key"), F.lit(buckets)))
-             .withWatermark("landed_at", f"{horizon_minutes} minutes"))
-    out = keyed.groupBy("_bucket").applyInPandasWithState(
-        _dedup_state(horizon_minutes * 60_000_000), schema, "keys array<string>, lasts array<long>", "append",
-        GroupStateTimeout.EventTimeTimeout)
-    _run(out.writeStream.format("parquet").option("path", target), checkpoint)
+    horizon = F.expr(f"INTERVAL {horizon_minutes} MINUTES")
+    recent = f"{target}_recent"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.select(*cols)
+        if batch_id:
+            before = batch.sparkSession.read.parquet(f"{recent}/batch={batch_id - 1}")
+            lines = lines.unionByName(before, allowMissingColumns=True)
+        lines = lines.persist()
+        in_order = Window.partitionBy(*EVENT_FIELDS).orderBy("landed_at", "file_name", "line_no")
+        marked = lines.withColumn("_previous", F.lag("landed_at").over(in_order))
+        new = F.col("file_name").isNotNull()  # what is known from the batch before has no file name
+        again = F.col("landed_at") <= F.col("_previous") + horizon
+        publish(marked.filter(new & (F.col("_previous").isNull() | ~again)).select(*cols), target, batch_id)
+        end = lines.agg(F.max(F.unix_micros("landed_at"))).first()[0]
+        last = lines.groupBy(*EVENT_FIELDS).agg(F.max("landed_at").alias("landed_at"))
+        publish(last.filter(F.col("landed_at") + horizon >= F.timestamp_micros(F.lit(end))), recent, batch_id)
+        lines.unpersist()
+
+    _run(typed.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def hourly_counts(spark: SparkSession, deduped: DataFrame, target: str, late_log: str, checkpoint: str,
@@ -148,10 +145,9 @@ def hourly_counts(spark: SparkSession, deduped: DataFrame, target: str, late_log
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        (batch.filter(on_time).groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("events"))
-         .write.mode("overwrite").parquet(f"{target}/batch={batch_id}"))
-        (batch.agg(F.count(F.when(~on_time, True)).alias("late_lines"))
-         .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{late_log}/batch={batch_id}"))
+        publish(batch.filter(on_time).groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("events")),
+                target, batch_id)
+        publish(batch.agg(F.count(F.when(~on_time, True)).alias("late_lines")), late_log, batch_id)
         batch.unpersist()
 
     _run(lines.writeStream.foreachBatch(write_batch), checkpoint)
@@ -195,12 +191,6 @@ def _replace(target: str):
     return write_batch
 
 
-def _per_batch(target: str):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-    return write_batch
-
-
 def read_session_windows(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target)
 
@@ -234,23 +224,59 @@ def revenue_by_brand(spark: SparkSession, deduped: DataFrame, products: DataFram
 
 def bot_alerts(spark: SparkSession, deduped: DataFrame, target: str, checkpoint: str,
                threshold: int = 10, lateness_minutes: int = 5) -> None:
-    """Alerts per (shopper, UTC minute) whose counted events reach ``threshold``.
+    """Alerts per (shopper, UTC minute) whose counted events reach ``threshold``, written as minutes close.
 
-    Update mode: a minute's alert is written as soon as its count reaches the
-    threshold and updated until the watermark closes the minute; state for
-    closed minutes is dropped.
+    A line counts only if it landed before its minute's end plus the lateness,
+    so a minute closes for good once a line has landed that late. Each batch
+    writes its counts to ``target``_counts and how far minutes have closed to
+    ``target``_closed, then the alerts of the minutes that it closed.
     """
-    m = utc_minute(F.col("event_time"))
-    lines = deduped.filter(F.col("user_id").isNotNull()).filter(
-        F.col("landed_at") < m + F.expr(f"INTERVAL {1 + lateness_minutes} MINUTES"))
-    counts = (lines.withWatermark("event_time", f"{lateness_minutes} minutes")
-              .groupBy("user_id", F.window("event_time", "1 minute").alias("w"))
-              .agg(F.count(F.lit(1)).alias("events")))
-    out = counts.filter(F.col("events") >= threshold).select(
-        "user_id", F.col("w.start").alias("window_start"), "events")
-    _run(out.writeStream.outputMode("update").foreachBatch(_per_batch(target)), checkpoint)
-
-
-def read_bot_alerts(spark: SparkSession, target: str) -> DataFrame:
-    """Final alert counts: the largest count written for each (shopper, minute)."""
-    return spark.read.parquet(target).groupBy("user_id", "window_start").agg(F.max("events").alias("events"))
+    minute = utc_minute(F.col("event_time"))
+    allowance = F.expr(f"INTERVAL {1 + lateness_minutes} MINUTES")
+    counts, closed = f"{target}_counts", f"{target}_closed"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        lines = batch.select("user_id", "landed_at", minute.alias("window_start"))
+        on_time = lines.filter(F.col("user_id").isNotNull() & (F.col("landed_at") < F.col("window_start") + allowance))
+        publish(on_time.groupBy("user_id", "window_start").agg(F.count(F.lit(1)).alias("events")), counts, batch_id)
+        end = lines.agg(F.coalesce(F.max(F.unix_micros(F.col("landed_at") - allowance)), F.lit(NONE_CLOSED)).alias("closed_to"))
+        if batch_id:
+            before = session.read.parquet(f"{closed}/batch={batch_id - 1}")
+            end = end.union(before).agg(F.max("closed_to").alias("closed_to"))
+        publish(end, closed, batch_id)
+        publish(_alerts(session, target, threshold, batch_id - 1, batch_id), target, batch_id)
+
+    _run(deduped.writeStream.foreachBatch(write_batch), checkpoint)
+
+
+def _alerts(spark: SparkSession, target: str, threshold: int, after: int, to: int | None) -> DataFrame:
+    """Alerts of the minutes closed after batch ``after`` and up to batch ``to`` (None: all that are left)."""
+    def closed_to(batch_id: int):
+        return F.timestamp_micros(F.lit(spark.read.parquet(f"{target}_closed/batch={batch_id}").first()[0]))
+    minutes = spark.read.parquet(f"{target}_counts")
+    if after >= 0:
+        minutes = minutes.filter(F.col("window_start") > closed_to(after))
+    if to is not None:
+        minutes = minutes.filter(F.col("window_start") <= closed_to(to))
+    return minutes.groupBy("user_id", "window_start").agg(F.sum("events").alias("events")) \
+        .filter(F.col("events") >= threshold)
+
+
+def close_bot_alerts(spark: SparkSession, target: str, threshold: int = 10) -> None:
+    """At the end of a finite replay, write the alerts of the minutes still open."""
+    last = spark.read.parquet(f"{target}_closed").agg(F.max("batch")).first()[0]
+    publish(_alerts(spark, target, threshold, last, None), target, last + 1)
+
+
+def catalogue(spark: SparkSession, folder: str, files: DataFrame, namespace: str, checkpoint: str) -> None:
+    """Apply streamed catalogue files to the product dimension of ``namespace``, each file once."""
+    pattern = f"{folder.rstrip('/')}/{CATALOG_LINES}*.parquet"
+    lines = spark.readStream.schema(spark.read.parquet(pattern).schema).option("maxFilesPerTrigger", 1).parquet(pattern)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        apply_to_products(batch.sparkSession, batch, files.join(batch, "file_name", "left_semi"), namespace)
+        batch.unpersist()
+
+    _run(lines.writeStream.foreachBatch(write_batch), checkpoint)
