@@ -666,6 +666,44 @@ SELECT t.table_name, t.files, t.lines, t.conforming_lines, t.rejected_files, t.r
        coalesce(d.distinct_rows, 0) AS distinct_rows
 FROM tables t LEFT JOIN dist d USING (table_name)""")
 
+STREAM_QUARANTINE = QUARANTINE_BAD_LINES
+
+CATALOG_STREAM_UPSERT = UPSERT_CATALOG
+
+ENRICH_JOIN_INCREMENTAL = ENRICH_JOIN
+
+CATALOG_QUARANTINE = r"""
+SELECT * FROM (
+  SELECT file_name, line_no, product_id, category_id, category_code, brand,
+         CASE WHEN product_id IS NOT NULL AND NOT regexp_full_match(product_id, '[+-]?\d{1,38}') THEN 'product_id'
+              WHEN length(category_id) > 255 THEN 'category_id'
+              WHEN length(category_code) > 255 THEN 'category_code'
+              WHEN length(brand) > 255 THEN 'brand' END AS reason
+  FROM product_catalog)
+WHERE reason IS NOT NULL
+"""
+
+WITHDRAW_FILE = _q(r"""
+SELECT DISTINCT event_time, event_type, product_id, price, user_id, user_session FROM day_rows
+WHERE starts_with(table_name, 'data_202') AND file_name <> 'data_2022_dec.000.csv'
+""")
+
+REFRESH_DAILY_MART = _q(r"""
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, count(*) AS events, count(DISTINCT user_id) AS users,
+       count(DISTINCT user_session) FILTER (WHERE trim(user_session) <> '') AS sessions,
+       count(*) FILTER (WHERE lower(trim(event_type)) = 'purchase') AS purchases,
+       coalesce(sum(price) FILTER (WHERE lower(trim(event_type)) = 'purchase'), 0) AS revenue
+FROM clean GROUP BY 1
+""")
+
+ENRICH_AS_OF = _q(f"""
+, history AS ({CATALOG_SCD2_HISTORY})
+SELECT e.*, h.category_id, h.category_code, h.brand, h.valid_from AS version_from
+FROM clean e LEFT JOIN history h ON e.product_id = h.product_id AND h.valid_from <= e.event_time
+  AND (h.valid_to IS NULL OR e.event_time < h.valid_to)
+""")
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {name.lower(): sql for name, sql in globals().items()

@@ -26,6 +26,7 @@ from eventhouse.operators.events import clean_events
 from eventhouse.plans.loads import LoadResult, load_events, load_items, read_period_tables
 from eventhouse.plans.tables import (append_table, dedup_in_place, delete_users, export_by_date,
                                      materialize, union_by_prefix)
+from eventhouse.plans.upkeep import join_new_periods, read_daily_mart, refresh_daily_mart, withdraw_file
 from eventhouse.schemas import (EVENT_FIELDS, EVENT_HEADER, EVENTS_DAY, EVENTS_TS, ITEM_HEADER, RAW_EVENTS,
                                 RAW_ITEMS)
 from eventhouse.session import delete_own_folder, fresh_namespace, qualified, scratch_path
@@ -236,6 +237,30 @@ def build_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(qualified(run.namespace, run.wide_table))
 
 
+def enrich_join_incremental_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table after joining the period tables of 2022 first and the later ones in a second run."""
+    ns = _loaded_warehouse_namespace(spark, folder)
+    join_new_periods(spark, ns, "data_2022")
+    join_new_periods(spark, ns, "data_202")
+    return spark.table(qualified(ns, "customer_items")).drop("period")
+
+
+def withdraw_file_job(spark: SparkSession, folder: str, file_name: str = "data_2022_dec.000.csv") -> DataFrame:
+    """The fact table after a warehouse build and the withdrawal of one event file."""
+    run = build_warehouse(spark, folder, fresh_namespace(spark, "wh"))
+    withdraw_file(spark, event_lines(spark, folder), run.namespace, file_name)
+    return spark.table(qualified(run.namespace, run.fact_table))
+
+
+def refresh_daily_mart_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily figures after taking in the event files of 2022 first and the later ones in a second run."""
+    mart = scratch_path(spark, "mart")
+    lines, files = event_lines(spark, folder), landed_files(spark, folder, "customer")
+    refresh_daily_mart(spark, lines, files.filter(F.col("table_name").startswith("data_2022")), mart)
+    refresh_daily_mart(spark, lines, files, mart)
+    return read_daily_mart(spark, mart)
+
+
 def delete_user_events_job(spark: SparkSession, folder: str, user_ids: tuple[int, ...] = (512004207,)) -> DataFrame:
     """The fact table after erasing the given shoppers from the fact and wide tables."""
     run = build_warehouse(spark, folder, fresh_namespace(spark, "wh"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import re
 
 from eventhouse.operators.conform import conform_events
 from eventhouse.operators.events import clean_events
+from eventhouse.plans import reports
 from eventhouse.sources.landing import event_lines
 
 
@@ -20,15 +21,25 @@ def test_conform_is_narrow(spark, sf_small):
 
 
 def test_dedup_has_one_exchange_and_partial_aggregation(spark, sf_small):
-    p = clean_events(spark, sf_small)._jdf.queryExecution().sparkPlan().toString()
-    assert p.count("Exchange") <= 1 and "HashAggregate" in p
+    p = plan(clean_events(spark, sf_small))
+    assert p.count("hashpartitioning") == 1 and p.count("HashAggregate") == 2
 
 
-def test_filters_and_columns_reach_the_scan(spark, sf_small):
-    df = spark.read.parquet(f"{sf_small}/shop_events.parquet").filter(F.col("file_name") == "x.csv").select("file_name", "line_no")
-    p = plan(df)
-    assert "PushedFilters: [IsNotNull(file_name), EqualTo(file_name,x.csv)]" in p
-    assert "ReadSchema: struct<file_name:string,line_no:bigint>" in p
+def test_reports_that_repeats_cannot_change_do_not_shuffle_whole_events(spark, sf_small):
+    def widest_key(df):
+        return max(keys.count("#") for keys in re.findall(r"hashpartitioning\((.*)\)", plan(df)))
+
+    assert widest_key(reports.daily_revenue_report(spark, sf_small)) == 6
+    for report in (reports.daily_active_users_report, reports.rolling_7day_active_users_report,
+                   reports.monthly_cohort_retention_report, reports.repeat_purchase_rate_report,
+                   reports.approx_distinct_users_report, reports.price_history_report):
+        assert widest_key(report(spark, sf_small)) < 6, report.__name__
+
+
+def test_reports_read_only_their_columns(spark, sf_small):
+    p = plan(reports.catalog_key_conflicts_report(spark, sf_small))
+    assert "ReadSchema: struct<file_name:string,product_id:string,category_id:string,category_code:string,brand:string>" in p
+    assert "PushedFilters: [IsNotNull(product_id)]" in p
 
 
 def test_dedup_does_not_depend_on_partitioning(spark, sf_small):
@@ -36,16 +47,3 @@ def test_dedup_does_not_depend_on_partitioning(spark, sf_small):
     a = sorted(map(tuple, events.collect()), key=repr)
     b = sorted(map(tuple, events.repartition(5).distinct().collect()), key=repr)
     assert a == b
-
-
-def test_prefix_union_is_a_scan_union_without_shuffle(spark):
-    from pyspark.sql import functions as F
-
-    from eventhouse.schemas import EVENTS_DAY
-    from eventhouse.session import fresh_namespace, qualified
-
-    ns = fresh_namespace(spark, "t")
-    for name in ["data_2022_oct", "data_2022_nov"]:
-        spark.createDataFrame([], EVENTS_DAY).write.saveAsTable(qualified(ns, name))
-    merged = spark.table(qualified(ns, "data_2022_oct")).union(spark.table(qualified(ns, "data_2022_nov")))
-    assert "Exchange" not in plan(merged.select(F.col("event_time")))

@@ -28,6 +28,13 @@ JOBS = {
     "enrich_join": warehouse.enrich_join_job,
     "materialize": warehouse.materialize_job,
     "build_warehouse": warehouse.build_warehouse_job,
+    "enrich_join_incremental": warehouse.enrich_join_incremental_job,
+    "withdraw_file": warehouse.withdraw_file_job,
+    "refresh_daily_mart": warehouse.refresh_daily_mart_job,
+    "catalog_quarantine": warehouse.catalog_quarantine_job,
+    "enrich_as_of": reports.enrich_as_of_report,
+    "stream_quarantine": stream_jobs.stream_quarantine_job,
+    "catalog_stream_upsert": stream_jobs.catalog_stream_upsert_job,
     "delete_user_events": warehouse.delete_user_events_job,
     "partitioned_fact_export": warehouse.partitioned_fact_export_job,
     "restart_load_after_stop": warehouse.restart_load_after_stop_job,

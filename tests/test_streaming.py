@@ -30,6 +30,58 @@ def test_dedup_drops_lines_within_horizon_of_the_previous_copy(spark, scratch):
     assert kept == [2, 5, 10]
 
 
+LINE = ("file_name string, line_no long, landed_at timestamp, n_fields int, event_time string, event_type string, "
+        "product_id string, price string, user_id string, user_session string")
+
+
+def land(spark, folder, number, minutes):
+    """A made-up landed file: one event seen again after each of ``minutes``, and one line that fails."""
+    rows = [("a.csv", 100 * number + i, T0 + dt.timedelta(minutes=m), 6, "2023-01-01 10:00:00 UTC", "view", "1", "2.50", "10", "s")
+            for i, m in enumerate(minutes)]
+    rows.append(("a.csv", 100 * number + 99, rows[-1][2], 6, None, "view", "1", "2.50", "10", "s"))
+    spark.createDataFrame(rows, LINE).coalesce(1).write.parquet(f"{folder}/shop_events.{number}.parquet")
+
+
+def forget_last_commit(checkpoint):
+    """Leave the checkpoint as a stop between a batch's write and its commit does."""
+    last = max((n for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(f"{checkpoint}/commits/{name}")
+
+
+def test_stopped_batches_are_neither_lost_nor_doubled(spark, scratch):
+    def run():
+        P.ingest(spark, f"{scratch}/in", f"{scratch}/events", f"{scratch}/bad", f"{scratch}/ck1")
+        typed = P.sink_stream(spark, f"{scratch}/events", spark.read.parquet(f"{scratch}/events").drop("batch"))
+        typed.select("line_no").writeStream.format("parquet").option("path", f"{scratch}/later") \
+            .option("checkpointLocation", f"{scratch}/ck2").trigger(availableNow=True).start().awaitTermination()
+        P.dedup(spark, P.typed_event_stream(spark, f"{scratch}/in"), f"{scratch}/dedup", f"{scratch}/ck3")
+
+    land(spark, f"{scratch}/in", 1, [0, 5])
+    run()
+    forget_last_commit(f"{scratch}/ck1")
+    forget_last_commit(f"{scratch}/ck3")
+    land(spark, f"{scratch}/in", 2, [14, 25])
+    run()
+    assert sorted(r.line_no for r in spark.read.parquet(f"{scratch}/later").collect()) == [100, 101, 200, 201]
+    assert sorted(r.line_no for r in spark.read.parquet(f"{scratch}/bad").collect()) == [199, 299]
+    # 14 follows 5 within ten minutes, across the batches; 25 comes eleven minutes later
+    assert sorted(r.line_no for r in spark.read.parquet(f"{scratch}/dedup").collect()) == [100, 201]
+
+
+def test_alerts_are_written_as_minutes_close(spark, scratch):
+    schema = "user_id decimal(38,0), event_time timestamp, landed_at timestamp"
+    # Made-up lines of one shopper: three in a minute, then one much later.
+    for number, seconds in enumerate([[0, 10, 20], [3600]]):
+        times = [T0 + dt.timedelta(seconds=s) for s in seconds]
+        spark.createDataFrame([(Decimal(1), t, t) for t in times], schema).write.mode("append").parquet(f"{scratch}/lines")
+        P.bot_alerts(spark, P.sink_stream(spark, f"{scratch}/lines"), f"{scratch}/alerts", f"{scratch}/ck", threshold=3)
+        assert spark.read.parquet(f"{scratch}/alerts").count() == number
+    P.close_bot_alerts(spark, f"{scratch}/alerts", threshold=1)
+    got = sorted((r.window_start, r.events) for r in spark.read.parquet(f"{scratch}/alerts").collect())
+    assert got == [(T0, 3), (T0 + dt.timedelta(hours=1), 1)]
+
+
 def test_ingest_restart_keeps_every_line_once(spark, sf_small):
     df = stream_ingest_events_job(spark, sf_small)
     keys = [(r.file_name, r.line_no) for r in df.select("file_name", "line_no").collect()]
