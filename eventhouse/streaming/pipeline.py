@@ -270,13 +270,17 @@ def close_bot_alerts(spark: SparkSession, target: str, threshold: int = 10) -> N
 
 
 def catalogue(spark: SparkSession, folder: str, files: DataFrame, namespace: str, checkpoint: str) -> None:
-    """Apply streamed catalogue files to the product dimension of ``namespace``, each file once."""
+    """Apply streamed catalogue lines to the product dimension of ``namespace``, each once.
+
+    A landed file's lines may lie in several Parquet files and so come in several micro-batches.
+    """
     pattern = f"{folder.rstrip('/')}/{CATALOG_LINES}*.parquet"
-    lines = spark.readStream.schema(spark.read.parquet(pattern).schema).option("maxFilesPerTrigger", 1).parquet(pattern)
+    lines = spark.readStream.schema(spark.read.parquet(pattern).schema).option("maxFilesPerTrigger", 1).parquet(pattern) \
+        .withColumn("part", F.col("_metadata.file_path"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        apply_to_products(batch.sparkSession, batch, files.join(batch, "file_name", "left_semi"), namespace)
+        apply_to_products(batch.sparkSession, batch, files, namespace)
         batch.unpersist()
 
     _run(lines.writeStream.foreachBatch(write_batch), checkpoint)

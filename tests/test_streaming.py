@@ -7,7 +7,7 @@ import os
 from decimal import Decimal
 
 from eventhouse.streaming import pipeline as P
-from eventhouse.streaming.jobs import stream_ingest_events_job
+from eventhouse.streaming.jobs import catalog_stream_upsert_job, stream_ingest_events_job
 
 T0 = dt.datetime(2023, 1, 1, 10, 0, 0)
 
@@ -107,3 +107,19 @@ def test_lines_a_full_gap_apart_are_two_sessions(spark, scratch):
     got = sorted((r.window_start, r.window_end, r.events) for r in spark.read.parquet(f"{scratch}/out").collect())
     half = dt.timedelta(minutes=30)
     assert got == [(times[0], times[1] + half, 2), (times[2], times[2] + half, 1)]
+
+
+def test_catalogue_file_in_two_parts_is_applied_whole(spark, scratch):
+    # Made-up catalogue lines: one landed file over two Parquet parts, and an older file in the second part.
+    lines = [("new.csv", 2, "1", "10", "a", "x"), ("new.csv", 3, "2", "10", "a", "x"),
+             ("new.csv", 4, "2", "10", "b", "y"), ("new.csv", 5, "3", None, None, None), ("old.csv", 2, "1", "9", "z", "z")]
+    schema = "file_name string, line_no long, product_id string, category_id string, category_code string, brand string"
+    for part in (lines[:2], lines[2:]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/product_catalog.parquet")
+    spark.createDataFrame([("new.csv", "items", T0), ("old.csv", "items", T0 - dt.timedelta(days=1))],
+                          "file_name string, folder string, landed_at timestamp").write.parquet(f"{scratch}/landed_files.parquet")
+    before = {d.name for d in spark.catalog.listDatabases()}
+    got = sorted((r.product_id, r.source_file, r.source_line) for r in catalog_stream_upsert_job(spark, scratch).collect())
+    assert got == [(1, "new.csv", 2), (2, "new.csv", 4), (3, "new.csv", 5)]
+    namespace, = {d.name for d in spark.catalog.listDatabases()} - before
+    assert sorted(r.file_name for r in spark.table(f"{namespace}.products_files").collect()) == ["new.csv", "old.csv"]
