@@ -4,6 +4,8 @@ A zstandard dictionary is built from text labelled good and one from text
 labelled bad. A document that compresses better with the first is more like
 good text; the difference of its two compressed sizes over its own size, put
 through a logistic curve fitted on other labelled documents, is its score.
+Each few KB of a text are compressed on their own: in a longer stretch, the
+text before serves as the dictionary and the labelled text no longer counts.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1000
+STRETCH_BYTES = 4000  # compressed on its own
 
 
 @dataclass(frozen=True)
@@ -47,8 +50,13 @@ def differences(texts: Iterator[str | None], model: QualityModel) -> list[float]
             words.precompute_compress(level=model.level)
         sizes.append(zstandard.ZstdCompressor(dict_data=words, **options).compress)
     bad, good = sizes
+
+    def saved(b: bytes) -> int:
+        stretches = (b[i:i + STRETCH_BYTES] for i in range(0, len(b), STRETCH_BYTES))
+        return sum(len(bad(s)) - len(good(s)) for s in stretches)
+
     encoded = ((t or "").encode("utf-8", "surrogatepass") for t in texts)
-    return [(len(bad(b)) - len(good(b))) / len(b) if b else 0.0 for b in encoded]
+    return [saved(b) / len(b) if b else 0.0 for b in encoded]
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:

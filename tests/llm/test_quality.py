@@ -25,6 +25,17 @@ def test_held_out_texts_are_told_apart(spark):
     assert quality.fit(docs, labels) == model
 
 
+def test_long_texts_are_judged_by_all_they_say(spark):
+    # Made-up texts: the classifier sees short ones, then joins of hundreds of them.
+    rows = list(texts(random.Random(1), 900))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int").repartition(4)
+    model = quality.fit(docs, docs.filter("doc_id < 600").select("doc_id", "quality"))
+    good, bad = (" ".join(t for i, t, q in rows if i >= 600 and q == label) for label in (1, 0))
+    mixed = [(0, good), (1, bad), (2, good[:5000] + bad), (3, bad[:5000] + good)]
+    got = {r.n: r.score for r in quality.with_score(spark.createDataFrame(mixed, "n int, text string"), model).collect()}
+    assert got[0] > 0.9 and got[3] > 0.9 and got[1] < 0.1 and got[2] < 0.1, got
+
+
 def test_few_labels_and_odd_texts_still_give_scores(spark):
     odd = spark.createDataFrame([(1, None, 1, "x"), (1, None, 1, "x"), (2, "", 0, "x"), (3, "word " * 100_000, None, "x"), (None, "a", 1, "x")],
                                 "doc_id long, text string, quality int, score string")
