@@ -42,7 +42,7 @@ def _ingested(spark: SparkSession, folder: str, restarts: int = 1) -> tuple[Stre
 
 def _deduped(spark: SparkSession, folder: str) -> tuple[StreamRoot, DataFrame]:
     r = StreamRoot(scratch_path(spark, "stream"))
-    P.dedup(spark, P.typed_event_stream(spark, folder), r.sink("dedup"), r.checkpoint("dedup"))
+    P.dedup_replay(spark, folder, r.sink("replay"), r.sink("dedup"), r.checkpoint("dedup"))
     return r, spark.read.parquet(r.sink("dedup")).drop("batch")
 
 

@@ -20,6 +20,7 @@ stream again, so every stage can be stopped and restarted on its own:
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,9 +32,10 @@ from eventhouse.functions.timeparts import utc_hour_start, utc_minute
 from eventhouse.operators.conform import check_events, conform_events
 from eventhouse.plans.dimension import apply_to_products
 from eventhouse.schemas import EVENT_FIELDS
-from eventhouse.sources.landing import CATALOG_LINES, EVENT_LINES
+from eventhouse.sources.landing import CATALOG_LINES, EVENT_LINES, event_lines
 
 HORIZON_MINUTES = 10
+BATCH_LINES = 1_000_000
 NONE_CLOSED = -(1 << 60)  # microseconds, before every event
 
 
@@ -95,18 +97,44 @@ def ingest(spark: SparkSession, folder: str, target: str, quarantine: str, check
     _run(checked.writeStream.foreachBatch(write_batch), checkpoint)
 
 
-def typed_event_stream(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Conforming landed lines as a stream in landing order, a file per micro-batch."""
-    return conform_events(raw_event_stream(spark, folder), "ts", zone, keep=["file_name", "line_no", "landed_at"])
+def typed_event_stream(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE, max_files: int = 1) -> DataFrame:
+    """Conforming landed lines as a stream, ``max_files`` files per micro-batch."""
+    return conform_events(raw_event_stream(spark, folder, max_files), "ts", zone, keep=["file_name", "line_no", "landed_at"])
+
+
+def dedup_replay(spark: SparkSession, folder: str, root: str, target: str, checkpoint: str,
+                 batch_lines: int = BATCH_LINES) -> None:
+    """Deduplicate all landed lines of ``folder``, whatever order its Parquet files are in.
+
+    The times of files say nothing about when their lines landed. So the lines
+    are written below the new folder ``root`` by ranges of landing time, and
+    those of about ``batch_lines`` lines at a time move on into the streamed
+    folder, as one micro-batch.
+    """
+    lines = event_lines(spark, folder)
+    batches = max(1, math.ceil(lines.count() / batch_lines))
+    # The task of a range writes one file, and its number comes first in the file's name.
+    lines.repartitionByRange(4 * batches, "landed_at").write.option("maxRecordsPerFile", 0).parquet(f"{root}/ranges")
+    fs, path = _file_system(spark, root)
+    names = [f.getPath().getName() for f in fs.listStatus(path(f"{root}/ranges"))]
+    names = sorted((n for n in names if n.startswith("part-")), key=lambda n: int(n.split("-")[1]))
+    fs.mkdirs(path(f"{root}/landed"))
+    step = math.ceil(len(names) / batches)
+    for i in range(0, len(names), step):
+        for name in names[i:i + step]:
+            if not fs.rename(path(f"{root}/ranges/{name}"), path(f"{root}/landed/{EVENT_LINES}.{name}")):
+                raise OSError(f"could not move {root}/ranges/{name}")
+        dedup(spark, typed_event_stream(spark, f"{root}/landed", max_files=step), target, checkpoint)
 
 
 def dedup(spark: SparkSession, typed: DataFrame, target: str, checkpoint: str,
           horizon_minutes: int = HORIZON_MINUTES) -> None:
     """Drop a line whose previous copy (same six typed values) landed at most ``horizon_minutes`` earlier.
 
-    Batches must come in landing order. The folder ``target``_recent keeps, per
-    batch, the last landing time of each event that landed within the horizon
-    before the batch's end.
+    Batches must come in landing order; one that starts before the end of the
+    batch before it is refused. The folder ``target``_recent keeps, per batch,
+    the last landing time of each event that landed within the horizon before
+    the batch's end.
     """
     cols = ["file_name", "line_no", "landed_at", *EVENT_FIELDS]
     horizon = F.expr(f"INTERVAL {horizon_minutes} MINUTES")
@@ -116,6 +144,9 @@ def dedup(spark: SparkSession, typed: DataFrame, target: str, checkpoint: str,
         lines = batch.select(*cols)
         if batch_id:
             before = batch.sparkSession.read.parquet(f"{recent}/batch={batch_id - 1}")
+            start, end = (df.agg(f("landed_at")).first()[0] for df, f in ((lines, F.min), (before, F.max)))
+            if start and end and start < end:
+                raise ValueError(f"batch {batch_id} has a line landed at {start}, before the last batch's end at {end}")
             lines = lines.unionByName(before, allowMissingColumns=True)
         lines = lines.persist()
         in_order = Window.partitionBy(*EVENT_FIELDS).orderBy("landed_at", "file_name", "line_no")

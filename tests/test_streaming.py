@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+import shutil
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from eventhouse.streaming import pipeline as P
-from eventhouse.streaming.jobs import catalog_stream_upsert_job, stream_ingest_events_job
+from eventhouse.streaming.jobs import catalog_stream_upsert_job, stream_dedup_watermark_job, stream_ingest_events_job
 
 T0 = dt.datetime(2023, 1, 1, 10, 0, 0)
 
@@ -69,6 +74,23 @@ def test_stopped_batches_are_neither_lost_nor_doubled(spark, scratch):
     assert sorted(r.line_no for r in spark.read.parquet(f"{scratch}/dedup").collect()) == [100, 201]
 
 
+def test_repeats_are_dropped_whatever_the_order_of_the_files(spark, scratch):
+    # Made-up landed lines in three parts; the part that landed first was modified last.
+    table = f"{scratch}/in/shop_events.parquet"
+    for number, minutes in enumerate([[0, 5], [14, 25], [30, 50]]):
+        land(spark, f"{scratch}/made", number, minutes)
+        made, = glob.glob(f"{scratch}/made/shop_events.{number}.parquet/part-*")
+        os.makedirs(table, exist_ok=True)
+        shutil.copy(made, f"{table}/part-{number}.parquet")
+        os.utime(f"{table}/part-{number}.parquet", (1_700_000_000 - number,) * 2)
+    assert sorted(r.line_no for r in stream_dedup_watermark_job(spark, f"{scratch}/in").collect()) == [0, 101, 201]
+    P.dedup_replay(spark, f"{scratch}/in", f"{scratch}/replay", f"{scratch}/out", f"{scratch}/ck", batch_lines=3)
+    assert len(glob.glob(f"{scratch}/out/batch=*")) == 3
+    assert sorted(r.line_no for r in spark.read.parquet(f"{scratch}/out").collect()) == [0, 101, 201]
+    with pytest.raises(StreamingQueryException, match="before the last batch's end"):
+        P.dedup(spark, P.typed_event_stream(spark, f"{scratch}/in"), f"{scratch}/out2", f"{scratch}/ck2")
+
+
 def test_alerts_are_written_as_minutes_close(spark, scratch):
     schema = "user_id decimal(38,0), event_time timestamp, landed_at timestamp"
     # Made-up lines of one shopper: three in a minute, then one much later.
