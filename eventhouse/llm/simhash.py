@@ -55,13 +55,17 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int.from_bytes(np.packbits(votes * 2 > n).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint as a 64-bit integer) of every document; a null text has no words."""
+def _fingerprint_of(text: str, shingle_words: int) -> Column:
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", of("text").alias("fingerprint"))
+    return of(text)
+
+
+def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """(doc_id, fingerprint as a 64-bit integer) of every document; a null text has no words."""
+    return docs.select("doc_id", _fingerprint_of("text", shingle_words).alias("fingerprint"))
 
 
 def _signed(mask: int) -> int:
@@ -122,6 +126,18 @@ def similar_fingerprints(nodes: DataFrame, max_bits: int = 2, segments: int = 7,
     return pairs.union(through.filter(F.col("a") != F.col("b"))).distinct()
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The rows of :func:`near_duplicates` with their ``component``, which is unique where its smallest doc_id isn't."""
+    checkpoint_root(docs.sparkSession)
+    prints = fingerprints(docs, shingle_words).checkpoint()
+    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")).checkpoint()
+    found = connected_components(similar_fingerprints(nodes, max_bits)).withColumnRenamed("node", "fingerprint")
+    nodes = nodes.join(found, "fingerprint", "left") \
+        .select("fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component"))
+    names = nodes.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    return prints.join(nodes.join(names, "component"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of documents (doc_id, text).
 
@@ -131,24 +147,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     row is judged by its own text, also where rows repeat a doc_id or have
     none; the component is null if no document in it has an id.
     """
-    checkpoint_root(docs.sparkSession)
-    prints = fingerprints(docs, shingle_words).checkpoint()
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")).checkpoint()
-    found = connected_components(similar_fingerprints(nodes, max_bits)).withColumnRenamed("node", "fingerprint")
-    nodes = nodes.join(found, "fingerprint", "left") \
-        .select("fingerprint", "smallest", F.coalesce("component", "fingerprint").alias("component"))
-    names = nodes.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    return prints.join(nodes.join(names, "component"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Documents with one row of each near-duplicate group left: that of its smallest doc_id.
+    """Documents with one row of each near-duplicate group left: one with its smallest doc_id.
 
-    All columns stay. Of rows that repeat that doc_id one stays; rows without a doc_id all stay.
+    All columns stay. Rows that repeat a doc_id with different texts belong to
+    the groups of their texts, each of which keeps a row; rows without a doc_id all stay.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    first = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.min("component_id").alias("component_id")) \
-        .filter(F.col("doc_id") == F.col("component_id")).select("doc_id", "rows").checkpoint()
-    once = docs.join(first.filter(F.col("rows") == 1), "doc_id", "left_semi")
-    repeated = docs.join(first.filter(F.col("rows") > 1), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.select(docs.columns).union(repeated.select(docs.columns)).union(docs.filter(F.col("doc_id").isNull()))
+    groups = _grouped(docs, shingle_words, max_bits).filter(F.col("doc_id").isNotNull()) \
+        .select("doc_id", "fingerprint", "component", "component_id").checkpoint()
+    # Only rows with their group's smallest doc_id can stay, so only those can need telling apart.
+    rows = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.max(F.col("doc_id") == F.col("component_id")).alias("first")) \
+        .filter("first").select("doc_id", "rows").checkpoint()
+    repeated = rows.filter(F.col("rows") > 1).select("doc_id")
+    chosen = groups.join(repeated, "doc_id", "left_semi").filter(F.col("doc_id") == F.col("component_id")) \
+        .groupBy("doc_id", "component").agg(F.min("fingerprint").alias("_fingerprint")).drop("component")
+    once = docs.join(rows.filter(F.col("rows") == 1), "doc_id", "left_semi")
+    told_apart = docs.join(repeated, "doc_id", "left_semi").withColumn("_fingerprint", _fingerprint_of("text", shingle_words)) \
+        .join(chosen, ["doc_id", "_fingerprint"], "left_semi").dropDuplicates(["doc_id", "_fingerprint"])
+    return once.select(docs.columns).union(told_apart.select(docs.columns)).union(docs.filter(F.col("doc_id").isNull()))

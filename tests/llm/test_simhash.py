@@ -77,3 +77,10 @@ def test_odd_rows_have_a_defined_component(spark):
     assert sorted((r.doc_id or -1, r.text) for r in kept.collect()) == sorted(
         [(1, "A B c D"), (-1, "a b c d"), (4, "  "), (-1, "only here"), (7, "x"), (8, "word " * 3000)])
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_every_group_keeps_a_row_where_ids_repeat(spark):
+    a, b, c = "red green blue", "one two three four", "x y z"
+    rows = [(5, a), (7, a), (5, b), (3, b), (9, a), (9, c), (9, c), (2, "u v w"), (2, "k l m")]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(2, "k l m"), (2, "u v w"), (3, b), (5, a), (9, c)]
