@@ -94,49 +94,46 @@ def _packed(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Ite
         yield from send(hashes, ids)
 
 
+def _different(blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each different hash once, in order, with its smallest and its largest doc_id."""
+    h, low, high = (np.concatenate(x) for x in zip(*blocks))
+    known, group = np.unique(h, return_inverse=True)
+    first, last = np.full(len(known), np.iinfo(np.int64).max), np.full(len(known), np.iinfo(np.int64).min)
+    np.minimum.at(first, group, low)
+    np.maximum.at(last, group, high)
+    return known, first, last
+
+
 def _hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, place) of the runs that are a block of another document, and of the blocks found so.
+    """(doc_id, place) of the runs that are a block of another document.
 
     Rows come by bucket, blocks first. The index holds each different block of
-    one bucket; look-ups pass by it.
+    one bucket; look-ups pass by it. A repeated window holds a whole block of
+    either document, so the look-ups of both find it.
     """
-    def hit(doc: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(at, pa.int64())], ["doc_id", "place"])
-
-    now, blocks, index, owners = None, [], None, None
-
-    def close() -> Iterator[pa.RecordBatch]:
-        if index is not None and owners[2].any():
-            h, doc, at = owners[0]
-            met = owners[2][np.searchsorted(index[0], h)]
-            yield hit(doc[met], at[met])
-
+    now, blocks, held, index = None, [], 0, None
     for batch in batches:
         for bucket, kind, *content in zip(*(c.to_pylist() for c in batch.columns)):
             if bucket != now:
-                yield from close()
-                now, blocks, index, owners = bucket, [], None, None
-            content = np.frombuffer(content[0], np.uint32), _from_planes(content[1]), _from_planes(content[2])
+                now, blocks, held, index = bucket, [], 0, None
+            h, doc = np.frombuffer(content[0], np.uint32), _from_planes(content[1])
             if kind == 0:
-                blocks.append(content)
+                blocks.append((h, doc, doc))
+                held += len(h)
+                if held > 2 * len(blocks[0][0]) + _BATCH_WORDS:  # copies go before they fill the memory
+                    blocks = [_different(blocks)]
+                    held = len(blocks[0][0])
                 continue
             if index is None and not blocks:
                 continue
             if index is None:
-                h, doc, at = (np.concatenate(x) for x in zip(*blocks))
-                known, group = np.unique(h, return_inverse=True)
-                first, last = np.full(len(known), np.iinfo(np.int64).max), np.full(len(known), np.iinfo(np.int64).min)
-                np.minimum.at(first, group, doc)
-                np.maximum.at(last, group, doc)
-                index, owners, blocks = (known, first, last), ((h, doc, at), None, np.zeros(len(known), bool)), []
-            h, doc, at = content
+                index, blocks = _different(blocks), []
             known, first, last = index
             i = np.minimum(np.searchsorted(known, h), len(known) - 1)
             met = (known[i] == h) & ((first[i] != doc) | (last[i] != doc))
-            owners[2][i[met]] = True
             if met.any():
-                yield hit(doc[met], at[met])
-    yield from close()
+                yield pa.RecordBatch.from_arrays([pa.array(doc[met], pa.int64()), pa.array(_from_planes(content[2])[met], pa.int64())],
+                                                 ["doc_id", "place"])
 
 
 def covered(starts: np.ndarray, length: int, total: int) -> np.ndarray:

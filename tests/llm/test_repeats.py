@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventhouse.llm import repeats
@@ -48,3 +50,21 @@ def test_run_hashes_depend_on_their_words_alone():
         every = repeats.run_hashes(words, length)
         assert len(every) == 301 - length
         assert all(repeats.run_hashes(words[i:i + length], length)[0] == every[i] for i in range(0, len(every), 13))
+
+
+def test_copies_of_a_block_dont_fill_the_memory():
+    n = 1 << 18
+    same, places = np.full(n, 7, np.uint32).tobytes(), repeats._planes(np.arange(n))
+
+    def rows():
+        for doc in range(60):
+            yield pa.RecordBatch.from_pydict({"bucket": [0], "kind": [0], "hashes": [same], "docs": [repeats._planes(np.full(n, doc))], "places": [places]})
+        yield pa.RecordBatch.from_pydict({"bucket": [0], "kind": [1], "hashes": [same[:4]], "docs": [repeats._planes(np.array([3]))],
+                                          "places": [repeats._planes(np.array([5]))]})
+
+    tracemalloc.start()
+    found = [r for batch in repeats._hits(rows()) for r in batch.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [{"doc_id": 3, "place": 5}]
+    assert peak < 150e6
