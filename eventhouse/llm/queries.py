@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventhouse.llm import mixing, packing, pii, quality, repeats, simhash, tokenfiles, topk
+from eventhouse.llm import alignment, maintext, mixing, packing, pii, quality, repeats, simhash, tokenfiles, topk
 from eventhouse.session import checkpoint_root, scratch_path
 
 
@@ -15,8 +15,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def _tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +80,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go as repeats of an earlier one, and the checksum of the rest."""
     kept = repeats.without_repeats(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level BPE tokenizer and a sentencepiece model cut each document, and how well their tokens are linked."""
+    return alignment.aligned(_table(spark, folder, "documents"), _tokenizer(), _tokenizer("piece_bpe_32k.model"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = maintext.with_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
