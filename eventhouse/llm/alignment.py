@@ -210,7 +210,7 @@ def aligned(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text").mapInArrow(lambda batches: _index(batches, path_a, path_b), _ddl())
-    rows, _ = stage(rows, spark, "alignment", ["kind"])
+    rows, _ = stage(rows, spark, "alignment")
     index = rows.filter(F.col("kind") == "pair")
     counts = pair_counts(index)
     scored = index.select("block", *[name for name, _ in _BITMAP]).join(counts, ["a", "b"]) \
