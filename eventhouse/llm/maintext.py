@@ -251,21 +251,22 @@ def main_text(page: str | None, weights: np.ndarray) -> str:
 def classifier(pages: DataFrame, sample: int = 2_000, of_page: int = 50) -> np.ndarray:
     """The classifier's weights, fitted on the marked blocks of at most ``sample`` pages.
 
-    The pages are drawn by hash, and at most ``of_page`` blocks of each, evenly
-    spread, are used, so what reaches the driver is bounded. Without marked
-    blocks of both kinds the weights are zero.
+    The pages are drawn by hash, copies of a page once, and at most ``of_page``
+    blocks of each, evenly spread, are used, so what reaches the driver is
+    bounded. Without marked blocks of both kinds the weights are zero.
     """
     def seen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for page in batch["html"]:
+            for page, draw in zip(batch["html"], batch["draw"]):
                 marked = [b for b in blocks(page) if b.marked]
-                rows += [([*features(b), float(b.marked > 0)],) for b in marked[::len(marked) // of_page + 1]]
-            yield pd.DataFrame(rows, columns=["x"])
+                rows.append((draw, [[*features(b), float(b.marked > 0)] for b in marked[::len(marked) // of_page + 1]]))
+            yield pd.DataFrame(rows, columns=["draw", "x"])
 
-    drawn = pages.select("html", F.xxhash64("html").alias("draw")).orderBy("draw").limit(sample)
-    rows = drawn.select("html").mapInPandas(seen, "x array<double>").collect()
-    table = np.array(sorted(r.x for r in rows)).reshape(len(rows), len(FEATURES) + 1)
+    pages = pages.select("html", F.xxhash64("html").alias("draw"))
+    last = pages.select("draw").distinct().orderBy("draw").limit(sample).agg(F.max("draw")).first()[0]
+    rows = pages.filter(F.col("draw") <= last).mapInPandas(seen, "draw long, x array<array<double>>").dropDuplicates(["draw"]).collect()
+    table = np.array(sorted(x for r in rows for x in r.x)).reshape(-1, len(FEATURES) + 1)
     return fit_classifier(table[:, :-1], table[:, -1])
 
 
