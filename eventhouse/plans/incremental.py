@@ -1,13 +1,11 @@
 """Restartable incremental event loads and period backfills.
 
-Incremental load: period tables are partitioned by ``source_file``, so a
-file's rows and the fact that the file was loaded are committed by the same
-write job; the set of loaded files is read back from the tables themselves.
-A side ledger records files that were handled without rows (rejected or
-empty); re-checking such a file gives the same result, so writing its
-ledger row twice is harmless. A run stopped at any point and restarted
-therefore loads every accepted file exactly once, and no partial file is
-ever visible (each table append is one atomic job).
+Incremental load: period tables are partitioned by ``source_file``, and a
+ledger names the files handled, with their status. A run takes the files that
+the ledger lacks, replaces each accepted file's own partition, and writes the
+ledger last. Whatever a stopped run left of a file, registered or not, is
+therefore overwritten by the same rows, so every accepted file is there exactly
+once, and no run reads what earlier ones loaded.
 
 Period backfill: the period table is rebuilt from all of its landed files
 through a staging table and a rename swap, so readers see the old or the
@@ -25,7 +23,7 @@ from pyspark.sql import types as T
 from eventhouse.functions.rules import DEFAULT_ZONE
 from eventhouse.functions.text import table_of_file
 from eventhouse.operators.conform import check_events
-from eventhouse.plans.loads import file_status
+from eventhouse.plans.loads import TABLE_NAME, file_status, with_refusals
 from eventhouse.plans.tables import BACKUP_TAG, STAGING_TAG, StopRequested, create_table, recover_all, replace_table
 from eventhouse.schemas import EVENT_FIELDS, EVENTS_TS, ddl
 from eventhouse.session import check_name, delete_own_folder, ensure_namespace, qualified, stage
@@ -56,30 +54,28 @@ def incremental_load(spark: SparkSession, lines: DataFrame, files: DataFrame, na
     ensure_namespace(spark, namespace)
     recover_all(spark, namespace)
     create_table(spark, namespace, LEDGER, LEDGER_SCHEMA)
-    _repair_ledger(spark, namespace)
     done = spark.table(qualified(namespace, LEDGER)).select("file_name")
-    # written down once: the ledger and the tables change while the load goes on
+    # written down once: the ledger changes while the load goes on
     new, new_folder = stage(files.select("file_name").join(done, "file_name", "left_anti"), spark, "new_files")
     folders = [new_folder]
     try:
         if new.isEmpty():
             return 0
-        checked = check_events(lines.join(new, "file_name", "left_semi"), "ts", zone, keep=["file_name", "line_no"]) \
-            .drop(*[f"raw_{c}" for c in EVENT_FIELDS]).withColumn("table_name", table_of_file(F.col("file_name")))
-        staged, rows_folder = stage(checked, spark, "incremental", ["table_name"])
-        folders.append(rows_folder)
-        status, status_folder = stage(file_status(staged, new), spark, "incremental_status")
+        checked = check_events(lines.join(new, "file_name", "left_semi"), "ts", zone, keep=["file_name", "line_no"])
+        every = [r[0] for r in new.select(table_of_file(F.col("file_name")).alias("t")).distinct().filter(F.col("t").rlike(TABLE_NAME)).collect()]
+        status, status_folder = stage(with_refusals(file_status(checked, new), every), spark, "incremental_status")
         folders.append(status_folder)
-        per_table = status.groupBy("table_name").agg(F.max(F.col("status") == "loaded")).collect()
+        accepted = status.filter(F.col("status") == "loaded").select("table_name", "file_name")
+        fed = {r[0] for r in accepted.select("table_name").distinct().collect()}
         appended = 0
-        for t, fed in sorted((check_name(name), fed) for name, fed in per_table):
+        for t in sorted(every):
             target = qualified(namespace, t)
             spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({ddl(TRACKED)}) USING parquet PARTITIONED BY (source_file)")
-            if not fed:
+            if t not in fed:
                 continue
-            accepted = status.filter((F.col("table_name") == t) & (F.col("status") == "loaded")).select("file_name")
-            staged.filter(F.col("table_name") == t).join(accepted, "file_name", "left_semi") \
-                .select(*EVENT_FIELDS, F.col("file_name").alias("source_file")).write.insertInto(target)
+            rows = checked.join(accepted.filter(F.col("table_name") == t), "file_name", "left_semi") \
+                .select(*EVENT_FIELDS, F.col("file_name").alias("source_file"))
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(target)
             appended += 1
             if stop_after_tables is not None and appended >= stop_after_tables:
                 raise StopRequested(f"stopped after {appended} table appends")
@@ -90,23 +86,6 @@ def incremental_load(spark: SparkSession, lines: DataFrame, files: DataFrame, na
             delete_own_folder(spark, folder)
 
 
-def _loaded_by_data(spark: SparkSession, namespace: str) -> DataFrame:
-    frames = [spark.table(qualified(namespace, t)).groupBy("source_file")
-              .agg(F.count(F.lit(1)).alias("rows_loaded"))
-              .select(F.col("source_file").alias("file_name"), F.lit(t).alias("table_name"),
-                      F.lit("loaded").alias("status"), "rows_loaded")
-              for t in _tracked_tables(spark, namespace)]
-    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], LEDGER_SCHEMA)
-
-
-def _repair_ledger(spark: SparkSession, namespace: str) -> None:
-    """Add ledger rows for files whose rows were committed by a run that stopped before its ledger write."""
-    missing = _loaded_by_data(spark, namespace).join(
-        spark.table(qualified(namespace, LEDGER)).select("file_name"), "file_name", "left_anti")
-    if missing.limit(1).count():
-        missing.select(*LEDGER_SCHEMA.names).write.insertInto(qualified(namespace, LEDGER))
-
-
 def loaded_rows(spark: SparkSession, namespace: str) -> DataFrame:
     """Rows of all incrementally loaded period tables, with table_name and the six typed columns."""
     frames = [spark.table(qualified(namespace, t)).select(F.lit(t).alias("table_name"), *EVENT_FIELDS)

@@ -4,19 +4,21 @@ Every event file feeds the period table named by the lower-cased text of its
 name before the first dot; several files may share a table. A file is loaded
 all or nothing: one failing line rejects it whole, and the rest continue.
 
-Plan: the landed lines are scanned and checked once, in one narrow pass, and
-written to a shared staging folder partitioned by target table. Per-file
-status is an aggregate over the staged rows (partial aggregation per task,
-one small exchange). Each period table then appends its partition of the
-staged rows, semi-joined with its accepted files, in one write job whose
-commit makes the append atomic: readers see all of the table's new files or
-none. The status of every file is stored in the table ``load_report``; only
-table names, one per period, reach the driver.
+Plan: one pass over the landed lines checks them and sums up each file's
+status (partial aggregation per task, one small exchange), and only that is
+kept. Then each table takes the lines of its accepted files straight from the
+landing table, in one write job whose commit makes the append atomic: readers
+see all of the table's new files or none. The range of the files' names is
+pushed to the scan, so a table's job skips what other periods landed, and
+several tables are written at a time. Accepted rows are written once. The
+status of every file is stored in the table ``load_report``; only the tables'
+names and ranges, one per period, reach the driver.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -97,26 +99,35 @@ def _load(spark: SparkSession, checked: DataFrame, files: DataFrame, namespace:
     if mode == "error" and existing:
         raise RuntimeError(f"tables already exist in {namespace}: {', '.join(existing)}")
     tables = [t for t in names if mode != "ignore" or t not in existing]
-    staged, rows_folder = stage(checked.withColumn("table_name", target), spark, "load", ["table_name"])
-    status, status_folder = stage(_with_refusals(file_status(staged, files).withColumn("table_name", target), tables),
+    status, status_folder = stage(with_refusals(file_status(checked, files).withColumn("table_name", target), tables),
                                   spark, "load_status")
     try:
-        accepted = status.filter(F.col("status") == "loaded").select("table_name", "file_name")
-        fed = {r[0] for r in accepted.select("table_name").distinct().collect()}
-        for t in tables:
-            create_table(spark, namespace, t, schema)
-            if t in fed:
-                rows = staged.filter((F.col("table_name") == t) & F.col("reason").isNull()) \
-                    .join(accepted.filter(F.col("table_name") == t), "file_name", "left_semi")
-                rows.select(*[F.col(c).cast(f.dataType) for c, f in zip(fields, schema.fields)]) \
-                    .write.insertInto(qualified(namespace, t))
+        append_accepted(checked, status, namespace, tables, schema, fields)
         return LoadResult(namespace, tables, _store_report(spark, namespace, status))
     finally:
-        delete_own_folder(spark, rows_folder)
         delete_own_folder(spark, status_folder)
 
 
-def _with_refusals(status: DataFrame, tables: list[str]) -> DataFrame:
+def append_accepted(checked: DataFrame, status: DataFrame, namespace: str, tables: list[str], schema: T.StructType,
+                    fields: list[str], at_once: int = 4) -> None:
+    """Append to each table the checked lines of its files with status `loaded`; missing tables are created."""
+    spark = checked.sparkSession
+    accepted = status.filter(F.col("status") == "loaded").select("table_name", "file_name")
+    names = {r.table_name: r for r in accepted.groupBy("table_name").agg(F.min("file_name").alias("first"), F.max("file_name").alias("last")).collect()}
+
+    def append(table: str) -> None:
+        mine = accepted.filter(F.col("table_name") == table).select("file_name")
+        rows = checked.filter(F.col("file_name").between(names[table].first, names[table].last)).join(mine, "file_name", "left_semi")
+        rows.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(fields, schema.fields)]) \
+            .write.insertInto(qualified(namespace, table))
+
+    for table in tables:
+        create_table(spark, namespace, table, schema)
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(append, [t for t in tables if t in names]))
+
+
+def with_refusals(status: DataFrame, tables: list[str]) -> DataFrame:
     """File status in which files without a valid table name are rejected, and those of tables left alone skipped."""
     named = F.coalesce(F.col("table_name").rlike(TABLE_NAME), F.lit(False))
     skipped = (F.col("status") == "loaded") & ~F.col("table_name").isin(tables)

@@ -3,9 +3,12 @@
 Rewrites never overwrite a table from itself. The new content goes to a
 staging table first; then the live table is renamed to a backup, the staging
 table takes the live name, and only then is the backup dropped. If a step
-fails, the backup is renamed back. A stop between steps leaves either the
-live table or its backup holding complete old or new rows, and
-:func:`recover` restores the live name from the backup.
+fails, the backup is renamed back. Staging and backup of one swap share a tag,
+so what a stop leaves tells how far the swap came, and :func:`recover`
+completes it: with both there, the new rows are complete and take the live
+name; a backup alone is of a swap that was done. So no backup outlives the
+next job on its table or comes back once the table is dropped. One job at a
+time may rewrite a table.
 """
 
 from __future__ import annotations
@@ -82,18 +85,20 @@ def union_by_prefix(spark: SparkSession, namespace: str, prefix: str, target: st
 
 
 def recover(spark: SparkSession, namespace: str, table: str) -> None:
-    """Restore ``table`` from its newest backup when a stopped swap left it missing."""
-    if table_exists(spark, namespace, table):
-        return
-    backups = sorted(t.name for t in spark.catalog.listTables(namespace)
-                     if t.name.startswith(f"{table}{BACKUP_TAG}"))
-    if backups:
-        spark.sql(f"ALTER TABLE {qualified(namespace, backups[-1])} RENAME TO {qualified(namespace, table)}")
+    """Complete a swap of ``table`` that was stopped between its renames, and drop what older swaps left."""
+    names = {t.name for t in spark.catalog.listTables(namespace) if not t.isTemporary}
+    backups, staged = ({n.split(tag, 1)[1] for n in names if n.startswith(f"{table}{tag}")} for tag in (BACKUP_TAG, STAGING_TAG))
+    halfway = sorted(backups & staged)
+    if halfway and table not in names:
+        spark.sql(f"ALTER TABLE {qualified(namespace, f'{table}{STAGING_TAG}{halfway[-1]}')} RENAME TO {qualified(namespace, table)}")
+        staged.remove(halfway[-1])
+    for left in [f"{table}{STAGING_TAG}{t}" for t in staged] + [f"{table}{BACKUP_TAG}{t}" for t in backups]:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(namespace, left)}")
 
 
 def recover_all(spark: SparkSession, namespace: str) -> None:
-    """Restore every table of the namespace that a stopped swap left missing."""
-    for table in {t.name.split(BACKUP_TAG)[0] for t in spark.catalog.listTables(namespace) if BACKUP_TAG in t.name}:
+    """Complete the stopped swaps of every table of the namespace."""
+    for table in {t.name.split(tag)[0] for t in spark.catalog.listTables(namespace) for tag in (BACKUP_TAG, STAGING_TAG) if tag in t.name}:
         recover(spark, namespace, table)
 
 

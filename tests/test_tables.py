@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-import time
 from decimal import Decimal
 
 import pytest
 
+from eventhouse.operators.conform import conform_events
 from eventhouse.plans.incremental import incremental_load, ledger, loaded_rows
 from eventhouse.plans.loads import LOAD_REPORT, load_events
-from eventhouse.plans.tables import BACKUP_TAG, StopRequested, dedup_in_place, recover, recover_all, union_by_prefix
+from eventhouse.plans.tables import BACKUP_TAG, STAGING_TAG, StopRequested, dedup_in_place, recover, recover_all, union_by_prefix
 from eventhouse.schemas import EVENTS_DAY
 from eventhouse.session import fresh_namespace, qualified
 from eventhouse.sources.landing import event_lines, landed_files
@@ -166,16 +166,60 @@ def test_materialize_appends_by_name(spark):
     assert bag(stored) == sorted(list(map(tuple, df.collect())) * 2, key=repr)
 
 
-def test_the_newest_of_several_backups_is_restored_before_a_load(spark):
+def leftovers(spark, ns):
+    return [t.name for t in spark.catalog.listTables(ns) if BACKUP_TAG in t.name or STAGING_TAG in t.name]
+
+
+def test_a_swap_stopped_between_its_renames_is_completed(spark):
+    ns = fresh_namespace(spark, "t")
+    make_fact(spark, ns, f"customer{BACKUP_TAG}7")
+    spark.table(qualified(ns, f"customer{BACKUP_TAG}7")).limit(1).write.saveAsTable(qualified(ns, f"customer{STAGING_TAG}7"))
+    recover_all(spark, ns)
+    assert spark.table(qualified(ns, "customer")).count() == 1 and leftovers(spark, ns) == []
+
+
+def test_no_backup_outlives_the_next_run_or_comes_back(spark):
     ns = fresh_namespace(spark, "t")
     make_fact(spark, ns)
     with pytest.raises(StopRequested):
         dedup_in_place(spark, ns, "customer", fail_after="swap")  # leaves a backup with the repeats
-    newest = spark.table(qualified(ns, "customer")).limit(1)
-    newest.write.saveAsTable(qualified(ns, f"customer{BACKUP_TAG}{time.time_ns():020d}_x"))
-    spark.sql(f"ALTER TABLE {qualified(ns, 'customer')} RENAME TO {qualified(ns, 'elsewhere')}")
-    recover_all(spark, ns)
-    assert spark.table(qualified(ns, "customer")).count() == 1
+    assert len(leftovers(spark, ns)) == 1
+    dedup_in_place(spark, ns, "customer")
+    assert leftovers(spark, ns) == []
+    with pytest.raises(StopRequested):
+        dedup_in_place(spark, ns, "customer", fail_after="swap")
+    spark.sql(f"DROP TABLE {qualified(ns, 'customer')}")
+    assert union_by_prefix(spark, ns, "data_", "customer", EVENTS_DAY) == []  # a new table, not the old rows
+    assert spark.table(qualified(ns, "customer")).count() == 0 and leftovers(spark, ns) == []
+
+
+def made_up_lines(spark, *names):
+    """One conforming line, made up for the test, for each file name."""
+    rows = [(n, 2, 6, "2022-10-01 09:00:00 UTC", "view", "1", "2.50", "10", "s1") for n in names]
+    return spark.createDataFrame(rows, "file_name string, line_no long, n_fields int, event_time string, event_type string, "
+                                       "product_id string, price string, user_id string, user_session string")
+
+
+def test_files_committed_but_not_registered_are_not_doubled(spark):
+    ns = fresh_namespace(spark, "t")
+    lines = made_up_lines(spark, "data_2022_oct.csv")
+    incremental_load(spark, lines, spark.createDataFrame([("data_2022_oct.empty.csv",)], "file_name string"), ns)
+    table = qualified(ns, "data_2022_oct")
+    place = spark.sql(f"DESCRIBE FORMATTED {table}").filter("col_name = 'Location'").first().data_type
+    # What a stop leaves when a file's rows are written and its partition isn't registered yet.
+    left = conform_events(lines, "ts", keep=[])
+    left.write.parquet(f"{place}/source_file=data_2022_oct.csv")
+    assert spark.table(table).count() == 0
+    incremental_load(spark, lines, lines.select("file_name"), ns)
+    assert loaded_rows(spark, ns).count() == 1 == spark.read.parquet(place).count()
+
+
+def test_incremental_load_rejects_a_badly_named_file_and_goes_on(spark):
+    ns = fresh_namespace(spark, "t")
+    lines = made_up_lines(spark, "data-2022_oct.csv", "data_2022_oct.csv")
+    incremental_load(spark, lines, lines.select("file_name"), ns)
+    assert {r.file_name: r.status for r in ledger(spark, ns).collect()} == {"data-2022_oct.csv": "rejected", "data_2022_oct.csv": "loaded"}
+    assert loaded_rows(spark, ns).count() == 1
 
 
 def test_files_of_any_name_survive_a_stopped_load_once(spark):
