@@ -2,13 +2,15 @@
 
     python -m eventhouse build  --landing DIR [--namespace NAME]
     python -m eventhouse build  --events DIR --items DIR [--multi-line] [--namespace NAME]
+    python -m eventhouse load   --events DIR [--zone ZONE] [--multi-line] [--namespace NAME]
     python -m eventhouse report NAME --landing DIR --out DIR
     python -m eventhouse list
 
 ``build`` loads, consolidates, deduplicates and enriches into a namespace and
 prints its load report; it takes a folder of landed tables, or two folders of
-CSV files. ``report`` runs one report job and writes
-its rows as Parquet. The session comes from ``spark-submit`` or, when run
+CSV files. ``load`` appends a folder of event CSV files to the period tables
+at timestamp grain. ``report`` runs one report job and writes its rows as
+Parquet. The session comes from ``spark-submit`` or, when run
 directly, a local session.
 """
 
@@ -19,6 +21,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from eventhouse.functions.rules import DEFAULT_ZONE
 from eventhouse.plans import reports, warehouse
 from eventhouse.session import ensure_namespace, fresh_namespace, local_session
 
@@ -45,6 +48,11 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("--items", help="folder of catalogue CSV files")
     b.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks")
     b.add_argument("--namespace")
+    e = sub.add_parser("load", help="event CSV files to period tables at timestamp grain")
+    e.add_argument("--events", required=True, help="folder of event CSV files")
+    e.add_argument("--zone", default=DEFAULT_ZONE, help="time zone of times written without one")
+    e.add_argument("--multi-line", action="store_true", help="quoted fields may hold line breaks")
+    e.add_argument("--namespace")
     r = sub.add_parser("report", help="write one report as Parquet")
     r.add_argument("name")
     r.add_argument("--landing", required=True)
@@ -58,6 +66,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "build" and not args.landing and not (args.events and args.items):
         parser.error("build needs --landing, or --events and --items")
     spark = session()
+    if args.command == "load":
+        ns = args.namespace or fresh_namespace(spark, "events")
+        loaded = warehouse.load_from_csv(spark, args.events, ns, args.zone, args.multi_line)
+        for f in loaded.report(spark).orderBy("file_name").toLocalIterator():
+            print(*f, sep="\t")
+        print(f"tables in {ns}: {', '.join(loaded.tables)}")
+        return 0
     if args.command == "build":
         ns = ensure_namespace(spark, args.namespace) if args.namespace else fresh_namespace(spark, "wh")
         if args.landing:

@@ -136,6 +136,10 @@ SELECT f.table_name, c.event_time, c.event_type, c.product_id, c.price, c.user_i
 FROM conformed_ts c JOIN event_files f USING (file_name)
 WHERE c.file_name NOT IN (SELECT file_name FROM checked_ts WHERE reason IS NOT NULL)""")
 
+SALVAGE_REJECTED_FILES = _q(r"""
+SELECT f.table_name, c.event_time, c.event_type, c.product_id, c.price, c.user_id, c.user_session
+FROM conformed_ts c JOIN event_files f USING (file_name)""")
+
 LOAD_DIRECTORY = _q(r"""
 SELECT f.file_name, f.table_name,
        CASE WHEN s.lines IS NULL THEN 'empty' WHEN s.bad IS NOT NULL THEN 'rejected' ELSE 'loaded' END AS status,

@@ -24,6 +24,7 @@ from eventhouse.operators.conform import conform_events, quarantine_events, quar
 from eventhouse.operators.enrich import enrich_join
 from eventhouse.operators.events import clean_events
 from eventhouse.plans.loads import LoadResult, load_events, load_items, read_period_tables
+from eventhouse.plans.salvage import salvage_rejected
 from eventhouse.plans.tables import (append_table, dedup_in_place, delete_users, export_by_date,
                                      materialize, union_by_prefix)
 from eventhouse.plans.upkeep import join_new_periods, read_daily_mart, refresh_daily_mart, withdraw_file
@@ -85,6 +86,21 @@ def build_from_csv(spark: SparkSession, event_folder: str, item_folder: str, nam
         delete_own_folder(spark, item_copy)
 
 
+def load_from_csv(spark: SparkSession, folder: str, namespace: str, zone: str = DEFAULT_ZONE,
+                  multi_line: bool = False) -> LoadResult:
+    """Load a folder of event CSV files into period tables at timestamp grain.
+
+    Missing tables are created, also for files without records, and existing
+    ones appended to. A file with a failing record adds no rows; the result's
+    report names it and the record.
+    """
+    lines, copy = landed_records(spark, folder, RAW_EVENTS, multi_line)
+    try:
+        return load_events(spark, lines, csv_files(spark, folder), namespace, "ts", zone)
+    finally:
+        delete_own_folder(spark, copy)
+
+
 # ---- jobs over a landing folder -------------------------------------------------
 
 
@@ -299,6 +315,14 @@ def restart_load_after_stop_job(spark: SparkSession, folder: str) -> DataFrame:
     return loaded_rows(spark, ns)
 
 
+def salvage_rejected_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of all period tables after a timestamp-grain load and the salvage of its rejected files, done twice."""
+    res = _events_load(spark, folder, "ts")
+    for _ in range(2):
+        salvage_rejected(spark, event_lines(spark, folder), res.namespace)
+    return read_period_tables(spark, res.namespace, res.tables, EVENTS_TS)
+
+
 def reload_period_job(spark: SparkSession, folder: str, period: str = "data_2022_dec") -> DataFrame:
     """The period table after a timestamp-grain load and two backfills of that period."""
     from eventhouse.plans.incremental import reload_period

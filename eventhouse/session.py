@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,6 +100,21 @@ def delete_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def move_new_files(spark: SparkSession, source: str, target: str, name: Callable[[str], str]) -> None:
+    """Move the Parquet files below a folder this job wrote into ``target``, each as ``name`` of its path, unless that is there."""
+    jvm = spark.sparkContext._jvm
+    into = jvm.org.apache.hadoop.fs.Path(target)
+    fs = into.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.listFiles(jvm.org.apache.hadoop.fs.Path(source), True)
+    while found.hasNext():
+        path = found.next().getPath()
+        if not path.getName().endswith(".parquet"):
+            continue
+        new = jvm.org.apache.hadoop.fs.Path(into, name(path.toString()))
+        if not fs.exists(new) and not fs.rename(path, new):
+            raise RuntimeError(f"could not move {path.toString()} to {new.toString()}")
+
+
 def stage(df: DataFrame, spark: SparkSession, kind: str, partition_by: list[str] | None = None) -> tuple[DataFrame, str]:
     """Write ``df`` to a new shared folder and read it back, cutting its lineage.
 
