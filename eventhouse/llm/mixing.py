@@ -22,6 +22,8 @@ _SPACE = " \t\n\x0b\f\r"
 _DRAWS = 1 << 52  # so that draws are exact as doubles
 _COARSE = 1 << 40
 BLOCKS_PER_SHARD = 64
+SHARD_BYTES = 64 << 20
+MOST_SHARDS = 1 << 16  # the splitting tree's root deals out the blocks of all of them, one by one
 
 
 def word_count(text: Column) -> Column:
@@ -149,7 +151,13 @@ def mix(docs: DataFrame, shards: int = 64, weights: tuple[int, ...] = WEIGHTS, m
                 F.when(F.col("copy").isNotNull(), F.xxhash64(F.lit(seed), "draw", "copy")).alias("place"))
 
 
-def mixed(docs: DataFrame, shards: int = 64, **options) -> DataFrame:
-    """The documents of the mix with all their columns, as often as it takes them, shard by shard in shuffled order."""
+def mixed(docs: DataFrame, shards: int | None = None, **options) -> DataFrame:
+    """The documents of the mix with all their columns, as often as it takes them, shard by shard in shuffled order.
+
+    By default shards hold about ``SHARD_BYTES`` of text, but there are 64 of them at least.
+    """
+    if shards is None:
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+        shards = min(max(64, 1 << (size // SHARD_BYTES).bit_length()), MOST_SHARDS)
     return mix(measured(docs, docs.columns), shards, **options).filter(F.col("copy").isNotNull()) \
-        .repartition("shard").sortWithinPartitions("shard", "place").select("document.*")
+        .repartition(shards, "shard").sortWithinPartitions("shard", "place").select("document.*")

@@ -10,6 +10,8 @@ A piece that fits nowhere opens a sequence.
 
 Pieces are dealt at random into groups of bounded size, which are packed
 independently; a group wastes at most the room of its last few sequences.
+Where a corpus repeats documents, the copies of a piece can be kept out of each
+other's sequences.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from eventhouse.llm.tokens import ID, encode_documents
 
-GROUP_DOCUMENTS = 10_000
+GROUP_DOCUMENTS, GROUP_BYTES = 10_000, 32 << 20  # of text at most in a group, on average
 _BATCH_BYTES = 8 << 20
 
 
@@ -56,9 +58,12 @@ def cut_pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray, rule: str = "norm") -> tuple[np.ndarray, np.ndarray]:
+def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray, rule: str = "norm",
+             copy_of: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and the offset of each piece, for pieces of the given lengths.
 
+    Pieces with the same number in ``copy_of`` are copies: they have equal
+    lengths and go to different sequences.
     ``capacity`` and ``weights`` are those of tokens, documents and attention
     cost. Sequences with equal room are alike, so they are kept by their room
     and the choice is made among the different rooms.
@@ -71,16 +76,30 @@ def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray, rul
     ready: dict[tuple, list[int]] = defaultdict(list)
     row_of: dict[tuple, int] = {}
     n, opened = 0, 0
-    for i in np.argsort(-lengths, kind="stable"):
+    copy_of = np.arange(len(lengths)) if copy_of is None else copy_of
+    now, taken = None, set()  # the sequences that hold a copy of the piece at hand
+
+    def with_room(room: tuple) -> int | None:
+        """Where in the list of sequences with this room the last one without a copy stands."""
+        return next((-1 - at for at, s in enumerate(reversed(ready[room])) if s not in taken), None)
+
+    for i in np.lexsort((copy_of, -lengths)):
+        if copy_of[i] != now:
+            now, taken = copy_of[i], set()
         size = np.array([lengths[i], 1, lengths[i] ** 2], float)
         left = rooms[:n] - size
         fits = np.flatnonzero((left >= 0).all(axis=1))
         if len(fits):
             score = ((left[fits] * share) ** 2).sum(axis=1) if rule == "norm" \
                 else -(rooms[fits] * size * share ** 2).sum(axis=1)
-            room = rooms[fits[np.argmin(score)]].copy()
+            best = [fits[np.argmin(score)]] if not taken else fits[np.argsort(score, kind="stable")]
+            found = next(((row, at) for row in best if (at := with_room(tuple(rooms[row]))) is not None), None)
+        else:
+            found = None
+        if found:
+            room = rooms[found[0]].copy()
             key = tuple(room)
-            place[i] = ready[key].pop()
+            place[i] = ready[key].pop(found[1])
             if not ready[key]:  # the last row takes the place of the used-up one
                 row, n = row_of.pop(key), n - 1
                 if row != n:
@@ -88,6 +107,7 @@ def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray, rul
                     row_of[tuple(rooms[n])] = row
         else:
             room, place[i], opened = capacity.astype(float), opened, opened + 1
+        taken.add(int(place[i]))
         offset[i] = capacity[0] - room[0]
         key = tuple(room - size)
         if key not in row_of and key[0] > 0 and key[1] > 0:
@@ -101,27 +121,38 @@ def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray, rul
 
 def pack(pieces: DataFrame, groups: int, length: int = 1024, max_documents: int | None = None,
          max_attention: int | None = None, weights: tuple[float, float, float] = (1.0, 0.01, 0.01),
-         rule: str = "norm") -> DataFrame:
+         rule: str = "norm", copies_apart: bool = False) -> DataFrame:
     """The pieces with ``sequence_id`` and ``offset``, packed in ``groups`` independent groups.
 
     By default the number of documents and the attention cost are those that
     the tokens allow, so only tokens decide how many sequences are needed.
     Pieces need ``doc_id``, ``piece``, ``start`` and ``length``, at most
-    ``length`` each; further columns stay as they are. An empty table gives an empty result.
+    ``length`` each; further columns stay as they are, but earlier ones named
+    ``sequence_id`` and ``offset`` are replaced. Rows that are equal in those
+    four (and in ``ids_crc32``, if they have it) are copies; with
+    ``copies_apart`` they never share a sequence, which may take a few more.
+    An empty table gives an empty result.
     """
     capacity = np.array([length, max_documents or length, max_attention or length ** 2], float)
     if capacity[2] < length ** 2:
         raise ValueError("the attention capacity must hold a piece of full length")
     weight = np.array(weights)
 
+    pieces = pieces.drop("sequence_id", "offset")
+    group = "_group"
+    while group in pieces.columns:
+        group += "_"
+    same = ["doc_id", "piece", "start", "length", *(["ids_crc32"] if "ids_crc32" in pieces.columns else [])]
+
     def fill(pieces: pd.DataFrame) -> pd.DataFrame:
-        place, offset = best_fit(pieces["length"].to_numpy(), capacity, weight, rule)
-        group = pieces.pop("_group").iloc[0]
-        return pieces.assign(sequence_id=(int(group) << 32) + place, offset=offset)
+        copy_of = pieces.groupby(same, dropna=False, sort=False).ngroup().to_numpy() if copies_apart else None
+        place, offset = best_fit(pieces["length"].to_numpy(), capacity, weight, rule, copy_of)
+        number = pieces.pop(group).iloc[0]
+        return pieces.assign(sequence_id=(int(number) << 32) + place, offset=offset)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "start", "length"), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(fill, f"{fields}, sequence_id long, offset long")
+    dealt = pieces.withColumn(group, F.pmod(F.xxhash64("doc_id", "piece", "start", "length"), F.lit(groups)))
+    return dealt.groupBy(group).applyInPandas(fill, f"{fields}, sequence_id long, offset long")
 
 
 def packed_sequences(docs: DataFrame, tokenizer: str, length: int = 1024, end_id: int = 2, with_ids: bool = True,
@@ -131,5 +162,6 @@ def packed_sequences(docs: DataFrame, tokenizer: str, length: int = 1024, end_id
     ``ids_crc32`` is the checksum of the piece's ids; ``with_ids`` keeps the ids themselves.
     """
     pieces = cut_pieces(docs, tokenizer, length, end_id).withColumn("ids_crc32", F.crc32("ids"))
-    groups = -(-docs.count() // GROUP_DOCUMENTS) or 1
+    rows, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    groups = max(-(-rows // GROUP_DOCUMENTS), -(-size // GROUP_BYTES), 1)
     return pack(pieces if with_ids else pieces.drop("ids"), groups, length, **packing)

@@ -156,6 +156,7 @@ def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> D
     All columns stay. Rows that repeat a doc_id with different texts belong to
     the groups of their texts, each of which keeps a row; rows without a doc_id all stay.
     """
+    own = next(name for name in (f"_fingerprint{'_' * i}" for i in range(len(docs.columns) + 1)) if name not in docs.columns)
     groups = _grouped(docs, shingle_words, max_bits).filter(F.col("doc_id").isNotNull()) \
         .select("doc_id", "fingerprint", "component", "component_id").checkpoint()
     # Only rows with their group's smallest doc_id can stay, so only those can need telling apart.
@@ -163,8 +164,8 @@ def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> D
         .filter("first").select("doc_id", "rows").checkpoint()
     repeated = rows.filter(F.col("rows") > 1).select("doc_id")
     chosen = groups.join(repeated, "doc_id", "left_semi").filter(F.col("doc_id") == F.col("component_id")) \
-        .groupBy("doc_id", "component").agg(F.min("fingerprint").alias("_fingerprint")).drop("component")
+        .groupBy("doc_id", "component").agg(F.min("fingerprint").alias(own)).drop("component")
     once = docs.join(rows.filter(F.col("rows") == 1), "doc_id", "left_semi")
-    told_apart = docs.join(repeated, "doc_id", "left_semi").withColumn("_fingerprint", _fingerprint_of("text", shingle_words)) \
-        .join(chosen, ["doc_id", "_fingerprint"], "left_semi").dropDuplicates(["doc_id", "_fingerprint"])
+    told_apart = docs.join(repeated, "doc_id", "left_semi").withColumn(own, _fingerprint_of("text", shingle_words)) \
+        .join(chosen, ["doc_id", own], "left_semi").dropDuplicates(["doc_id", own])
     return once.select(docs.columns).union(told_apart.select(docs.columns)).union(docs.filter(F.col("doc_id").isNull()))

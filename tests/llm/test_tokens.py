@@ -128,3 +128,15 @@ def test_damage_is_found(spark, scratch):
 def test_empty_table_gives_no_rows(spark, scratch):
     tokenfiles.write_token_files(documents(spark).limit(0), f"{scratch}/tokens", TOKENIZER)
     assert tokenfiles.read_token_files(spark, f"{scratch}/tokens").count() == 0
+
+
+def test_copies_of_a_piece_can_be_kept_apart(spark):
+    rng = np.random.default_rng(8)
+    lengths, copy_of = np.repeat(rng.integers(1, 300, 400), 3), np.repeat(np.arange(400), 3)
+    place, _ = packing.best_fit(lengths, np.array([1024, 1024, 1024 ** 2], float), np.array([1, 0.01, 0.01]), copy_of=copy_of)
+    assert len(set(zip(copy_of, place))) == 1200
+    assert place.max() + 1 <= 1.02 * -(-lengths.sum() // 1024)
+    rows = [(1, 0, 0, 10, "x", 5)] * 4 + [(2, 0, 0, 10, "y", 6)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, start long, length long, _group string, sequence_id int")
+    found = packing.pack(pieces, 1, copies_apart=True).collect()
+    assert len({r.sequence_id for r in found}) == 4 and sorted(r._group for r in found) == ["x"] * 4 + ["y"]

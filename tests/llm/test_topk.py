@@ -20,6 +20,16 @@ def test_blocks_return_the_best_with_ties_to_smaller_ids(dims, spread):
         assert (found.tolist(), scores.tolist()) == (ids[want].tolist(), every[want].tolist())
 
 
+@pytest.mark.parametrize("k", range(1, 41))
+def test_any_number_of_answers(k):
+    rng = np.random.default_rng(k)
+    vectors, ids = rng.integers(-1000, 1000, (120, 1)), np.arange(120)
+    for own, found, scores in topk.search_block(vectors, ids, vectors[:30], ids[:30], k):
+        every = vectors @ vectors[own]
+        want = [i for i in np.lexsort((ids, -every)) if i != own][:k]
+        assert (found.tolist(), scores.tolist()) == (want, every[want].tolist())
+
+
 def test_queries_meet_all_blocks_and_odd_rows_have_a_defined_part(spark, monkeypatch):
     monkeypatch.setattr(topk, "BLOCK_VECTORS", 50)
     monkeypatch.setattr(topk, "BLOCK_QUERIES", 4)
