@@ -40,8 +40,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of all documents in pieces, each with its place in a training sequence."""
-    return packing.packed_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """The token ids of all documents in pieces, each with its place in a training sequence, where it never meets its copy."""
+    return packing.packed_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), copies_apart=True)
 
 
 STAGES = [("quality", good_text), ("near duplicates", distinct_text), ("personal data", without_personal_data),
