@@ -71,6 +71,37 @@ def catalog_scd2_history(lines: DataFrame, files: DataFrame) -> DataFrame:
     return versions(catalog_states(lines, files)).drop("file_name")
 
 
+def complete_products(usable: DataFrame) -> DataFrame:
+    """One record per product, with gaps of its newest line filled from its earlier ones, and then from its category.
+
+    A value that is NULL or only white space is missing. The category code is
+    the last one beside the product's category id (compared without leading
+    zeros), or, where the product has no code there, the one that most products
+    of the category have; ``code_source`` tells which.
+    """
+    place = F.struct("landed_at", "file_name", "line_no")
+    there = lambda c: F.length(F.regexp_replace(c, r"(?U)\s+", "")) > 0
+    last = lambda c: F.max_by(c, F.when(there(c), place))
+    number = lambda c: F.regexp_replace(c, "^0+(?=.)", "")
+    lines = usable.withColumn("_category", F.when(there("category_id"), number("category_id")))
+    # Per product and category the last code, so that a product's lines are aggregated before they meet.
+    codes = lines.groupBy("product_id", "_category").agg(
+        last("brand").alias("brand"), F.max(F.when(there("brand"), place)).alias("brand_at"),
+        last("category_id").alias("category_id"), F.max(F.when(there("category_id"), place)).alias("category_at"),
+        last("category_code").alias("code"), F.max(F.when(there("category_code"), place)).alias("code_at"))
+    own = codes.groupBy("product_id").agg(
+        F.max_by("brand", "brand_at").alias("brand"), F.max_by(F.struct("category_id", "_category", "code"), "category_at").alias("c"),
+        F.max_by("code", "code_at").alias("any_code"))
+    own = own.select("product_id", "c.category_id", "c._category", "brand",
+                     F.when(F.col("c.category_id").isNull(), F.col("any_code")).otherwise(F.col("c.code")).alias("own_code"))
+    usual = own.filter(F.col("own_code").isNotNull() & F.col("_category").isNotNull()).groupBy("_category", "own_code") \
+        .agg((-F.count(F.lit(1))).alias("n")).groupBy("_category").agg(F.min(F.struct("n", "own_code")).alias("u")) \
+        .select("_category", F.col("u.own_code").alias("usual_code"))
+    return own.join(usual, "_category", "left").select(
+        "product_id", "category_id", F.coalesce("own_code", "usual_code").alias("category_code"), "brand",
+        F.when(F.col("own_code").isNotNull(), "product").when(F.col("usual_code").isNotNull(), "category").alias("code_source"))
+
+
 def catalog_key_conflicts(lines: DataFrame) -> DataFrame:
     """Product ids (as written) whose catalogue lines carry two or more distinct attribute triples."""
     keyed = lines.filter(F.col("product_id").isNotNull())

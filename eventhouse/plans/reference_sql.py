@@ -513,6 +513,22 @@ WHERE user_id IS NOT NULL
   AND timezone('UTC', landed_at) < date_trunc('minute', timezone('UTC', event_time)) + INTERVAL 6 MINUTE
 GROUP BY ALL HAVING count(*) >= 10""")
 
+STREAM_PURCHASE_ATTRIBUTION = _q(_STREAM_DEDUP + r"""
+, timely AS (SELECT *, lower(trim(event_type)) AS kind FROM survivors WHERE landed_at <= event_time + INTERVAL 1 HOUR)
+SELECT p.file_name, p.line_no, p.user_id, p.product_id, p.price, p.event_time AS purchase_time,
+       max(v.event_time) AS view_time, count(v.event_time) AS views
+FROM timely p LEFT JOIN timely v ON v.kind = 'view' AND v.user_id = p.user_id AND v.product_id = p.product_id
+  AND v.event_time BETWEEN p.event_time - INTERVAL 1 HOUR AND p.event_time
+WHERE p.kind = 'purchase' GROUP BY ALL""")
+
+STREAM_CART_REMINDERS = _q(_STREAM_DEDUP + r"""
+, timely AS (SELECT *, lower(trim(event_type)) AS kind FROM survivors WHERE landed_at <= event_time + INTERVAL 1 HOUR)
+SELECT DISTINCT c.user_id, c.product_id, c.event_time AS cart_time, c.event_time + INTERVAL 1 HOUR AS due_at
+FROM timely c WHERE c.kind = 'cart' AND c.user_id IS NOT NULL AND c.product_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM timely o WHERE o.user_id = c.user_id AND o.product_id = c.product_id
+    AND o.event_time BETWEEN c.event_time AND c.event_time + INTERVAL 1 HOUR
+    AND (o.kind IN ('purchase', 'remove_from_cart') OR o.kind = 'cart' AND o.event_time > c.event_time))""")
+
 STREAM_SESSION_WINDOWS = _q(_STREAM_DEDUP + r"""
 SELECT user_id, min(event_time) AS window_start, max(event_time) + INTERVAL 30 MINUTE AS window_end, count(*) AS events
 FROM (SELECT user_id, event_time,
@@ -708,6 +724,56 @@ FROM clean e LEFT JOIN history h ON e.product_id = h.product_id AND h.valid_from
 """)
 
 
+COMPARE_WIDE_TABLES = f"""
+WITH old AS ({ENRICH_JOIN}), new AS ({ENRICH_JOIN.replace("JOIN items_text i", "JOIN products i")}),
+copies AS (SELECT *, 1 AS o, 0 AS n FROM old UNION ALL SELECT *, 0, 1 FROM new)
+SELECT * EXCLUDE (o, n), sum(o)::BIGINT AS old_copies, sum(n)::BIGINT AS new_copies FROM copies GROUP BY ALL HAVING sum(o) <> sum(n)
+"""
+
+COMPLETE_PRODUCT_RECORDS = _q(r"""
+, usable AS (
+  SELECT CAST(product_id AS BIGINT) AS product_id, landed_at, file_name, line_no,
+         CASE WHEN regexp_replace(category_id, '\s', '', 'g') <> '' THEN category_id END AS category_id,
+         CASE WHEN regexp_replace(category_code, '\s', '', 'g') <> '' THEN category_code END AS category_code,
+         CASE WHEN regexp_replace(brand, '\s', '', 'g') <> '' THEN brand END AS brand
+  FROM item_lines
+  WHERE regexp_full_match(product_id, '[+-]?\d+') AND try_cast(product_id AS BIGINT) IS NOT NULL
+    AND coalesce(length(category_id) <= 255, true) AND coalesce(length(category_code) <= 255, true) AND coalesce(length(brand) <= 255, true)),
+last_values AS (
+  SELECT x.product_id, last(x.category_id ORDER BY landed_at, file_name, line_no) FILTER (x.category_id IS NOT NULL) AS category_id,
+         last(x.brand ORDER BY landed_at, file_name, line_no) FILTER (x.brand IS NOT NULL) AS brand
+  FROM usable x GROUP BY x.product_id),
+own AS (
+  SELECT v.product_id, any_value(v.category_id) AS category_id, any_value(v.brand) AS brand,
+         last(u.category_code ORDER BY landed_at, file_name, line_no) FILTER (u.category_code IS NOT NULL AND
+           (v.category_id IS NULL OR ltrim(u.category_id, '0') = ltrim(v.category_id, '0'))) AS code
+  FROM last_values v JOIN usable u USING (product_id) GROUP BY v.product_id),
+usual AS (
+  SELECT category, code FROM (
+    SELECT ltrim(category_id, '0') AS category, code, row_number() OVER (PARTITION BY ltrim(category_id, '0') ORDER BY count(*) DESC, code) AS r
+    FROM own WHERE code IS NOT NULL AND category_id IS NOT NULL GROUP BY ltrim(category_id, '0'), code) WHERE r = 1)
+SELECT o.product_id, o.category_id, coalesce(o.code, u.code) AS category_code, o.brand,
+       CASE WHEN o.code IS NOT NULL THEN 'product' WHEN u.code IS NOT NULL THEN 'category' END AS code_source
+FROM own o LEFT JOIN usual u ON ltrim(o.category_id, '0') = u.category""")
+
+SHOPPER_WEEKLY_FEATURES = _q(r"""
+, e AS (SELECT *, timezone('UTC', event_time) AS t, lower(trim(event_type)) AS kind FROM clean),
+weeks AS (
+  SELECT unnest(generate_series(date_trunc('week', (SELECT min(t) FROM e)), (SELECT max(t) FROM e), INTERVAL 7 DAY)) AS s)
+SELECT e.user_id, timezone('UTC', w.s) AS snapshot, count(*) AS events, count(*) FILTER (kind = 'view') AS views,
+       count(*) FILTER (kind = 'cart') AS carts, count(*) FILTER (kind = 'purchase') AS purchases,
+       count(DISTINCT CAST(t AS DATE)) AS active_days,
+       CAST(coalesce(sum(price) FILTER (kind = 'purchase'), 0) AS DECIMAL(29,2)) AS spend, max(event_time) AS last_event,
+       CASE WHEN (SELECT max(t) FROM e) >= w.s + INTERVAL 7 DAY THEN EXISTS (
+         SELECT 1 FROM e b WHERE b.user_id = e.user_id AND b.kind = 'purchase' AND b.t >= w.s AND b.t < w.s + INTERVAL 7 DAY) END AS buys_next
+FROM e JOIN weeks w ON e.t >= w.s - INTERVAL 28 DAY AND e.t < w.s WHERE e.user_id IS NOT NULL GROUP BY e.user_id, w.s""")
+
+BRAND_MISSPELLINGS = _q(r"""
+, keys AS (SELECT lower(trim(brand, chr(32) || chr(9) || chr(10) || chr(13))) AS k, count(*) AS lines FROM product_catalog WHERE brand IS NOT NULL GROUP BY 1)
+SELECT a.k AS brand_a, b.k AS brand_b, CAST(levenshtein(a.k, b.k) AS INTEGER) AS edits, a.lines AS lines_a, b.lines AS lines_b
+FROM keys a JOIN keys b ON a.k < b.k WHERE 5 * levenshtein(a.k, b.k) <= greatest(length(a.k), length(b.k))""")
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {name.lower(): sql for name, sql in globals().items()

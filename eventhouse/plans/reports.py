@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventhouse.functions.rules import DEFAULT_ZONE
-from eventhouse.operators import activity, catalog, graph, models, prices, quality, revenue, sessions, sketches
+from eventhouse.operators import activity, catalog, graph, misspellings, models, prices, quality, revenue, sessions, sketches
 from eventhouse.operators.conform import conform_events
 from eventhouse.operators.enrich import enrich_as_of, enrich_left_join
 from eventhouse.operators.events import clean_events, typed_events
@@ -64,6 +64,26 @@ def catalog_scd2_history_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(qualified(namespace, dimension.HISTORY)).drop("file_name")
 
 
+def complete_product_records_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One complete record per product, written as a table."""
+    table = qualified(fresh_namespace(spark, "catalogue"), "complete_products")
+    usable = catalog.usable_lines(catalog_lines(spark, folder), landed_files(spark, folder, "items"))
+    catalog.complete_products(usable).write.saveAsTable(table)
+    return spark.table(table)
+
+
+def brand_misspellings_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of catalogue brands whose names are nearly the same."""
+    return misspellings.brand_misspellings(catalog_lines(spark, folder))
+
+
+def shopper_weekly_features_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly feature table per shopper."""
+    table = qualified(fresh_namespace(spark, "features"), "shopper_weeks")
+    activity.weekly_features(clean_events(spark, folder)).write.saveAsTable(table)
+    return spark.table(table)
+
+
 def enrich_as_of_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean event with the product attributes in force when it happened."""
     history = catalog.catalog_scd2_history(catalog_lines(spark, folder), landed_files(spark, folder, "items"))

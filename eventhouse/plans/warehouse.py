@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventhouse.functions.rules import DEFAULT_ZONE
+from eventhouse.operators.catalog import upsert_catalog
+from eventhouse.operators.compare import bag_difference
 from eventhouse.operators.conform import conform_events, quarantine_events, quarantine_items
 from eventhouse.operators.enrich import enrich_join
 from eventhouse.operators.events import clean_events
@@ -253,6 +255,14 @@ def build_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(qualified(run.namespace, run.wide_table))
 
 
+def compare_wide_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide-table rows that change if the product dimension takes the place of the raw catalogue."""
+    run = build_warehouse(spark, folder, fresh_namespace(spark, "wh"))
+    products = upsert_catalog(catalog_lines(spark, folder), landed_files(spark, folder, "items"))
+    return bag_difference(spark.table(qualified(run.namespace, run.wide_table)),
+                          enrich_join(spark.table(qualified(run.namespace, run.fact_table)), products))
+
+
 def enrich_join_incremental_job(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table after joining the period tables of 2022 first and the later ones in a second run."""
     ns = _loaded_warehouse_namespace(spark, folder)

@@ -19,6 +19,7 @@ from eventhouse.plans.reports import products
 from eventhouse.schemas import EVENT_FIELDS
 from eventhouse.session import fresh_namespace, qualified, scratch_path
 from eventhouse.sources.landing import landed_files
+from eventhouse.streaming import followup
 from eventhouse.streaming import pipeline as P
 
 
@@ -111,3 +112,19 @@ def stream_bot_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     P.bot_alerts(spark, P.sink_stream(spark, r.sink("dedup"), deduped), r.sink("alerts"), r.checkpoint("alerts"))
     P.close_bot_alerts(spark, r.sink("alerts"))
     return spark.read.parquet(r.sink("alerts")).drop("batch")
+
+
+def stream_purchase_attribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every streamed purchase with the views that led to it in the hour before."""
+    r, deduped = _deduped(spark, folder)
+    followup.attribute_purchases(spark, P.sink_stream(spark, r.sink("dedup"), deduped), r.sink("purchases"), r.checkpoint("purchases"))
+    followup.finish_purchases(spark, r.sink("purchases"))
+    return spark.read.parquet(r.sink("purchases")).drop("batch")
+
+
+def stream_cart_reminders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One reminder per product left in the cart for an hour."""
+    r, deduped = _deduped(spark, folder)
+    followup.remind_of_carts(spark, P.sink_stream(spark, r.sink("dedup"), deduped), r.sink("reminders"), r.checkpoint("reminders"))
+    followup.finish_carts(spark, r.sink("reminders"))
+    return spark.read.parquet(r.sink("reminders")).drop("batch")

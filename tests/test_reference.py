@@ -20,6 +20,11 @@ JOBS = {
     "load_events_daily": warehouse.load_events_daily_job,
     "load_items_numeric": warehouse.load_items_numeric_job,
     "load_items_text": warehouse.load_items_text_job,
+    "salvage_rejected_files": warehouse.salvage_rejected_files_job,
+    "complete_product_records": reports.complete_product_records_report,
+    "brand_misspellings": reports.brand_misspellings_report,
+    "shopper_weekly_features": reports.shopper_weekly_features_report,
+    "compare_wide_tables": warehouse.compare_wide_tables_job,
     "load_directory": warehouse.load_directory_job,
     "validate_file_manifest": warehouse.validate_file_manifest_job,
     "append_table": warehouse.append_table_job,
@@ -96,6 +101,8 @@ STREAM_JOBS = {
     "stream_session_windows": stream_jobs.stream_session_windows_job,
     "stream_revenue_by_brand": stream_jobs.stream_revenue_by_brand_job,
     "stream_bot_alerts": stream_jobs.stream_bot_alerts_job,
+    "stream_purchase_attribution": stream_jobs.stream_purchase_attribution_job,
+    "stream_cart_reminders": stream_jobs.stream_cart_reminders_job,
 }
 
 SQL = reference_sql.all_sql()
