@@ -66,8 +66,10 @@ def sessionize_by_gap(events: DataFrame, gap_minutes: int = GAP_MINUTES, bucket_
     # window's (shopper, bucket) partitioning, so they add no exchange.
     local = e.groupBy("user_id", "bucket", "local_no").agg(
         F.min("event_time").alias("l_first"), F.max("event_time").alias("l_last"), F.count(F.lit(1)).alias("n"))
+    # A bucket's few sessions travel with it, so that they needn't be found again for a join.
     buckets = local.groupBy("user_id", "bucket").agg(
-        F.min("l_first").alias("b_first"), F.max("l_last").alias("b_last"), F.max("local_no").alias("starts"))
+        F.min("l_first").alias("b_first"), F.max("l_last").alias("b_last"), F.max("local_no").alias("starts"),
+        F.collect_list(F.struct("local_no", "l_first", "l_last", "n")).alias("sessions"))
     by_user = Window.partitionBy("user_id").orderBy("bucket")
     prev_last = F.lag("b_last").over(by_user)
     buckets = buckets.withColumn(
@@ -75,7 +77,7 @@ def sessionize_by_gap(events: DataFrame, gap_minutes: int = GAP_MINUTES, bucket_
     buckets = buckets.withColumn("real_starts", F.col("starts") - F.col("joins_prev"))
     buckets = buckets.withColumn("before", F.coalesce(F.sum("real_starts").over(
         by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    numbered = local.join(buckets.select("user_id", "bucket", "before", "joins_prev"), ["user_id", "bucket"])
+    numbered = buckets.select("user_id", "before", "joins_prev", F.inline("sessions"))
     session_no = (F.col("before") + F.col("local_no") - F.col("joins_prev")).cast("int")
     return numbered.groupBy("user_id", session_no.alias("session_no")).agg(
         F.min("l_first").alias("session_start"), F.max("l_last").alias("session_end"),
