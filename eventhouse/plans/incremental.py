@@ -35,7 +35,6 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("rows_loaded", T.LongType()),
 ])
-TRACKED = T.StructType(EVENTS_TS.fields + [T.StructField("source_file", T.StringType())])
 
 
 def _tracked_tables(spark: SparkSession, namespace: str) -> list[str]:
@@ -69,13 +68,9 @@ def incremental_load(spark: SparkSession, lines: DataFrame, files: DataFrame, na
         fed = {r[0] for r in accepted.select("table_name").distinct().collect()}
         appended = 0
         for t in sorted(every):
-            target = qualified(namespace, t)
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({ddl(TRACKED)}) USING parquet PARTITIONED BY (source_file)")
+            replace_files(checked, accepted.filter(F.col("table_name") == t) if t in fed else None, namespace, t, EVENTS_TS)
             if t not in fed:
                 continue
-            rows = checked.join(accepted.filter(F.col("table_name") == t), "file_name", "left_semi") \
-                .select(*EVENT_FIELDS, F.col("file_name").alias("source_file"))
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(target)
             appended += 1
             if stop_after_tables is not None and appended >= stop_after_tables:
                 raise StopRequested(f"stopped after {appended} table appends")
@@ -86,6 +81,26 @@ def incremental_load(spark: SparkSession, lines: DataFrame, files: DataFrame, na
             delete_own_folder(spark, folder)
 
 
+def replace_files(checked: DataFrame, accepted: DataFrame | None, namespace: str, table: str, schema: T.StructType) -> None:
+    """Write the checked lines of the ``accepted`` files into ``table``, each file's in place of what the table has of it.
+
+    The table is created, partitioned by ``source_file``, if it is missing.
+    """
+    target = qualified(namespace, table)
+    checked.sparkSession.sql(f"CREATE TABLE IF NOT EXISTS {target} ({ddl(schema)}, source_file STRING) USING parquet PARTITIONED BY (source_file)")
+    if accepted is not None:
+        rows = checked.join(accepted, "file_name", "left_semi").select(*schema.names, F.col("file_name").alias("source_file"))
+        # Only the session's setting makes an insert replace no more than the partitions that it writes.
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        conf = checked.sparkSession.conf
+        before = conf.get(setting)
+        conf.set(setting, "dynamic")
+        try:
+            rows.write.mode("overwrite").insertInto(target)
+        finally:
+            conf.set(setting, before)
+
+
 def loaded_rows(spark: SparkSession, namespace: str) -> DataFrame:
     """Rows of all incrementally loaded period tables, with table_name and the six typed columns."""
     frames = [spark.table(qualified(namespace, t)).select(F.lit(t).alias("table_name"), *EVENT_FIELDS)

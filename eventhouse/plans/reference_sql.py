@@ -192,6 +192,8 @@ JOIN items_text i ON e.product_id = i.product_id""")
 
 BUILD_WAREHOUSE = ENRICH_JOIN
 
+UPDATE_WAREHOUSE = ENRICH_JOIN
+
 RESTART_LOAD_AFTER_STOP = LOAD_EVENTS_TIMESTAMPED
 
 RELOAD_PERIOD = _q(r"""

@@ -29,6 +29,7 @@ from eventhouse.plans.loads import LoadResult, load_events, load_items, read_per
 from eventhouse.plans.salvage import salvage_rejected
 from eventhouse.plans.tables import (append_table, dedup_in_place, delete_users, export_by_date,
                                      materialize, union_by_prefix)
+from eventhouse.plans.update import update_warehouse
 from eventhouse.plans.upkeep import join_new_periods, read_daily_mart, refresh_daily_mart, withdraw_file
 from eventhouse.schemas import (EVENT_FIELDS, EVENT_HEADER, EVENTS_DAY, EVENTS_TS, ITEM_HEADER, RAW_EVENTS,
                                 RAW_ITEMS)
@@ -255,6 +256,17 @@ def build_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(qualified(run.namespace, run.wide_table))
 
 
+def update_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table after runs over the older half of the landed files, all of them, and all of them again."""
+    ns = fresh_namespace(spark, "wh")
+    files = landed_files(spark, folder)
+    half = files.agg(F.percentile_approx(F.unix_micros("landed_at"), 0.5)).first()[0] or 0
+    for seen in (files.filter(F.unix_micros("landed_at") <= half), files, files):
+        update_warehouse(spark, event_lines(spark, folder), seen.filter(F.col("folder") == "customer"),
+                         catalog_lines(spark, folder), seen.filter(F.col("folder") == "items"), ns)
+    return spark.table(qualified(ns, "customer_items")).drop("batch")
+
+
 def compare_wide_tables_job(spark: SparkSession, folder: str) -> DataFrame:
     """The wide-table rows that change if the product dimension takes the place of the raw catalogue."""
     run = build_warehouse(spark, folder, fresh_namespace(spark, "wh"))

@@ -24,6 +24,7 @@ JOBS = {
     "complete_product_records": reports.complete_product_records_report,
     "brand_misspellings": reports.brand_misspellings_report,
     "shopper_weekly_features": reports.shopper_weekly_features_report,
+    "update_warehouse": warehouse.update_warehouse_job,
     "compare_wide_tables": warehouse.compare_wide_tables_job,
     "load_directory": warehouse.load_directory_job,
     "validate_file_manifest": warehouse.validate_file_manifest_job,

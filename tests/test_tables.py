@@ -214,6 +214,15 @@ def test_files_committed_but_not_registered_are_not_doubled(spark):
     assert loaded_rows(spark, ns).count() == 1 == spark.read.parquet(place).count()
 
 
+def test_later_files_of_a_period_leave_its_earlier_ones(spark):
+    ns = fresh_namespace(spark, "t")
+    lines = made_up_lines(spark, "data_2022_oct.1.csv", "data_2022_oct.2.csv")
+    for last in ("data_2022_oct.1.csv", "data_2022_oct.2.csv"):
+        incremental_load(spark, lines, lines.filter(lines.file_name <= last).select("file_name"), ns)
+    incremental_load(spark, lines, spark.createDataFrame([("data_2022_oct.empty.csv",)], "file_name string"), ns)
+    assert loaded_rows(spark, ns).count() == 2
+
+
 def test_incremental_load_rejects_a_badly_named_file_and_goes_on(spark):
     ns = fresh_namespace(spark, "t")
     lines = made_up_lines(spark, "data-2022_oct.csv", "data_2022_oct.csv")
