@@ -34,8 +34,9 @@ def test_fixed_patterns_match_the_plain_ones(text):
 
 def test_long_runs_take_linear_time():
     start = time.process_time()
-    for unit in ["a", "1", "1.", "a@", "+1", "1 ", "a."]:
-        pii.finder([0.0] * 10)(unit * 200_000 + " a@b")
+    weights = [0.0] * len(pii._inputs("name", (2, 2, 2, 0, 0)))
+    for unit in ["a", "1", "1.", "a@", "+1", "1 ", "a.", "Alice ", "Alice-", "x@y.zz 212 555-0100 ", 'key="0a1b2c3d4e5f6a7b8c" 10.0.0.1 ']:
+        pii.finder(weights)(unit * (1_200_000 // len(unit)) + " a@b")
     assert time.process_time() - start < 20
 
 
@@ -66,3 +67,37 @@ def test_secrets_are_added_and_clean_texts_left_alone(spark):
     assert texts[0] == 'some words then token = "<SECRET>" and more' and texts[202] == "write to <EMAIL>"
     assert (texts[200], texts[201], texts[100]) == (None, "", rows[40][1])
     assert pii.find_personal_data(docs.limit(0)).count() == 0
+
+
+def name_texts(rng, people, rows):
+    """Made-up sentences, each with the names that it holds."""
+    holds = ["a letter from {}, who lives nearby", "{} said that it was late", "dear {}, thank you", "we met {} on monday", "written by {} in spring"]
+    without = ["we walked along {0} Street at noon", "the {0} Hospital is closed", "Read All About {0} Winter And The Long Night", "a dress in {1}",
+               "the Winter Palace", "Winter Winter Winter {0} Winter", "nothing here"]
+    out = []
+    for _ in range(rows):
+        given = people[rng.integers(len(people))]
+        name = f"{given} {['Winter', 'Garrigue', 'Öztürk', 'Bell'][rng.integers(4)]}"
+        if rng.random() < 0.5:
+            out.append((holds[rng.integers(len(holds))].format(name), name))
+        else:
+            out.append((without[rng.integers(len(without))].format(given, given.lower()), None))
+    return out
+
+
+def test_names_are_found_in_held_out_sentences(spark):
+    rng, given = np.random.default_rng(5), sorted(pii.GIVEN_NAMES)
+    learnt, held_out = name_texts(rng, given[::2], 400), name_texts(rng, given[1::2], 400)
+    weights = pii.train(spark.createDataFrame([(t,) for t, _ in learnt], "text string"))
+    found = [[t[a:b] for kind, a, b in pii.finder(weights)(t) if kind == "name"] for t, _ in held_out]
+    right = sum(f == [name] for f, (_, name) in zip(found, held_out) if name)
+    assert right >= 0.95 * sum(name is not None for _, name in held_out)
+    assert right >= 0.95 * sum(map(len, found))
+
+
+def test_names_follow_the_gazetteer_given():
+    spans = lambda text, given: [(text[a:b], votes[:3]) for kind, a, b, votes in pii.candidates(text, [], frozenset(given)) if kind == "name"]
+    assert spans("by Anna Maria Bell and Zed Bell", ["Anna", "Maria"]) == [("Anna Maria Bell", (1, 1, 1))]
+    assert spans("Dr Zed Bell, Zed", ["Zed"]) == [("Zed Bell", (1, 1, 1))]
+    assert spans("on Zed Street", ["Zed"]) == [("Zed Street", (1, 0, 2))]
+    assert spans("Anna", ["Anna"]) == []
