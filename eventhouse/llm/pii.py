@@ -61,6 +61,8 @@ _FOR = {"secret": {"token", "key", "secret", "password", "passwd", "pwd", "beare
 _AGAINST = {"version", "isbn", "issn", "license", "commit", "sha", "md5", "checksum", "page", "figure", "id", "order", "ref"}
 _CAPITALISED = re.compile(r"(?<!\w)[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+(?:[ -][A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]+)++(?!\w)")
 _PART = re.compile(r"[^ -]+")
+# Words directly before a span that a person's name hardly ever follows.
+_BEFORE_PLACES = {"a", "along", "an", "at", "der", "die", "el", "im", "in", "la", "le", "near", "the"}
 _COUNTRY = re.compile(r"\+[0-9]{1,3} ?$")
 _WORD = re.compile(r"[a-z0-9]+")
 _LONG_WORD = re.compile(r"[a-z]{10}")  # random keys hardly ever have one
@@ -163,19 +165,22 @@ def candidates(text: str, taken: list[tuple[str, int, int]], given: frozenset[st
             out.append((kind, start, end, (form, known, context, min(len(found) // 8, 8), int(digits * 4))))
     for start, end, form, known in _names(text, given):
         if free(start, end):
-            out.append(("name", start, end, (form, known, said("name", start)[1], min((end - start) // 8, 8), 0)))
+            before, context = said("name", start)
+            if form == 0 or before.rstrip().rpartition(" ")[2] in _BEFORE_PLACES:
+                context = 0
+            out.append(("name", start, end, (form, known, context, min((end - start) // 8, 8), 0)))
     return out
 
 
 def reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation-maximisation over vote patterns: P(vote | class) per labeler, and each pattern's P(personal).
+    """Expectation-maximisation over vote patterns: P(vote | class, vote cast) per labeler, and each pattern's P(personal).
 
-    Starts from the majority of the votes cast; one made-up span per outcome
-    keeps probabilities off zero and one.
+    Starts from the majority of the votes cast; abstentions say nothing. One
+    made-up span per outcome keeps probabilities off zero and one.
     """
     cast = votes != 2
     share = ((votes == 1).sum(1) + 0.5) / (cast.sum(1) + 1)
-    seen = votes[:, :, None] == np.arange(3)  # pattern, labeler, vote
+    seen = votes[:, :, None] == np.arange(2)  # pattern, labeler, vote
     for _ in range(rounds):
         weight = np.stack([1 - share, share]) * counts
         rates = np.einsum("cp,plv->clv", weight, seen) + 1
