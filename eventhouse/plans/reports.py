@@ -3,8 +3,9 @@
 Each ``*_report`` function takes a SparkSession and the folder holding the
 landed tables, builds the clean inputs it needs (typed events, deduplicated
 events, the current product dimension, the left-enriched events) and returns
-the report DataFrame. Nothing is collected; Spark runs the plan when the
-caller writes or reads the result.
+the report DataFrame. Clean events are stored once per state of the landing
+folder (:mod:`eventhouse.plans.eventstore`). Nothing is collected; Spark runs
+the report's plan when the caller writes or reads the result.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from eventhouse.functions.rules import DEFAULT_ZONE
 from eventhouse.operators import activity, catalog, graph, misspellings, models, prices, quality, revenue, sessions, sketches
 from eventhouse.operators.conform import conform_events
 from eventhouse.operators.enrich import enrich_as_of, enrich_left_join
-from eventhouse.operators.events import clean_events, typed_events
 from eventhouse.plans import dimension
+from eventhouse.plans.eventstore import stored_events
 from eventhouse.session import fresh_namespace, qualified, scratch_path
 from eventhouse.sources.landing import catalog_lines, event_lines, landed_files
 
@@ -29,16 +30,7 @@ def products(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_events(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Every clean event with its current product attributes."""
-    return enrich_left_join(clean_events(spark, folder, zone), products(spark, folder))
-
-
-def _events(spark, folder):
-    return clean_events(spark, folder)
-
-
-def _typed(spark, folder):
-    """Typed events with their repeats, for reports that repeats can't change: no shuffle of whole events."""
-    return typed_events(spark, folder)
+    return enrich_left_join(stored_events(spark, folder, zone), products(spark, folder))
 
 
 # catalogue
@@ -80,14 +72,14 @@ def brand_misspellings_report(spark: SparkSession, folder: str) -> DataFrame:
 def shopper_weekly_features_report(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly feature table per shopper."""
     table = qualified(fresh_namespace(spark, "features"), "shopper_weeks")
-    activity.weekly_features(clean_events(spark, folder)).write.saveAsTable(table)
+    activity.weekly_features(stored_events(spark, folder)).write.saveAsTable(table)
     return spark.table(table)
 
 
 def enrich_as_of_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean event with the product attributes in force when it happened."""
     history = catalog.catalog_scd2_history(catalog_lines(spark, folder), landed_files(spark, folder, "items"))
-    return enrich_as_of(_events(spark, folder), history)
+    return enrich_as_of(stored_events(spark, folder), history)
 
 
 def catalog_key_conflicts_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +100,7 @@ def cross_file_duplicates_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_events_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.near_duplicate_events(_events(spark, folder))
+    return quality.near_duplicate_events(stored_events(spark, folder))
 
 
 def column_profile_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,11 +108,11 @@ def column_profile_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_products_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.unmatched_products(_events(spark, folder), catalog_lines(spark, folder))
+    return quality.unmatched_products(stored_events(spark, folder), catalog_lines(spark, folder))
 
 
 def shared_sessions_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.shared_sessions(_events(spark, folder))
+    return quality.shared_sessions(stored_events(spark, folder))
 
 
 def enrich_left_join_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,40 +121,40 @@ def enrich_left_join_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # activity
 def daily_event_counts_report(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.daily_event_counts(_events(spark, folder))
+    return activity.daily_event_counts(stored_events(spark, folder))
 
 
 def daily_active_users_report(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.daily_active_users(_typed(spark, folder))
+    return activity.daily_active_users(stored_events(spark, folder))
 
 
 def rolling_7day_active_users_report(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.rolling_7day_active_users(_typed(spark, folder))
+    return activity.rolling_7day_active_users(stored_events(spark, folder))
 
 
 def hourly_activity_heatmap_report(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.hourly_activity_heatmap(_events(spark, folder))
+    return activity.hourly_activity_heatmap(stored_events(spark, folder))
 
 
 def product_daily_activity_report(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.product_daily_activity(_events(spark, folder))
+    return activity.product_daily_activity(stored_events(spark, folder))
 
 
 def top_users_by_events_report(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.top_users_by_events(_events(spark, folder))
+    return activity.top_users_by_events(stored_events(spark, folder))
 
 
 def bot_user_detection_report(spark: SparkSession, folder: str) -> DataFrame:
-    return activity.bot_user_detection(_events(spark, folder))
+    return activity.bot_user_detection(stored_events(spark, folder))
 
 
 # revenue
 def daily_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue.daily_revenue(_events(spark, folder))
+    return revenue.daily_revenue(stored_events(spark, folder))
 
 
 def cumulative_revenue_report(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue.cumulative_revenue(_events(spark, folder))
+    return revenue.cumulative_revenue(stored_events(spark, folder))
 
 
 def revenue_by_brand_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,48 +174,48 @@ def top_brands_per_category_report(spark: SparkSession, folder: str) -> DataFram
 
 
 def user_rfm_report(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue.user_rfm(_events(spark, folder))
+    return revenue.user_rfm(stored_events(spark, folder))
 
 
 def repeat_purchase_rate_report(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue.repeat_purchase_rate(_typed(spark, folder))
+    return revenue.repeat_purchase_rate(stored_events(spark, folder))
 
 
 def monthly_cohort_retention_report(spark: SparkSession, folder: str) -> DataFrame:
-    return revenue.monthly_cohort_retention(_typed(spark, folder))
+    return revenue.monthly_cohort_retention(stored_events(spark, folder))
 
 
 # sessions and funnels
 def session_summary_report(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.session_summary(_events(spark, folder))
+    return sessions.session_summary(stored_events(spark, folder))
 
 
 def sessionize_by_gap_report(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.sessionize_by_gap(_events(spark, folder))
+    return sessions.sessionize_by_gap(stored_events(spark, folder))
 
 
 def cart_abandonment_report(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.cart_abandonment(_events(spark, folder))
+    return sessions.cart_abandonment(stored_events(spark, folder))
 
 
 def session_paths_report(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.session_paths(_events(spark, folder))
+    return sessions.session_paths(stored_events(spark, folder))
 
 
 def event_type_transitions_report(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.event_type_transitions(_events(spark, folder))
+    return sessions.event_type_transitions(stored_events(spark, folder))
 
 
 def time_to_purchase_report(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.time_to_purchase(_events(spark, folder))
+    return sessions.time_to_purchase(stored_events(spark, folder))
 
 
 def entry_product_conversion_report(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.entry_product_conversion(_events(spark, folder))
+    return sessions.entry_product_conversion(stored_events(spark, folder))
 
 
 def product_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.product_funnel(_events(spark, folder))
+    return sessions.product_funnel(stored_events(spark, folder))
 
 
 def brand_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,45 +224,45 @@ def brand_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # prices
 def price_history_report(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.price_history(_typed(spark, folder))
+    return prices.price_history(stored_events(spark, folder))
 
 
 def product_price_stats_report(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.product_price_stats(_events(spark, folder))
+    return prices.product_price_stats(stored_events(spark, folder))
 
 
 def price_outliers_report(spark: SparkSession, folder: str) -> DataFrame:
-    return prices.price_outliers(_events(spark, folder))
+    return prices.price_outliers(stored_events(spark, folder))
 
 
 # baskets and browsing graph
 def co_view_pairs_report(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.co_view_pairs(_typed(spark, folder))
+    return graph.co_view_pairs(stored_events(spark, folder))
 
 
 def frequently_bought_together_report(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.frequently_bought_together(_typed(spark, folder))
+    return graph.frequently_bought_together(stored_events(spark, folder))
 
 
 def frequent_itemsets_report(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.frequent_itemsets(_typed(spark, folder))
+    return graph.frequent_itemsets(stored_events(spark, folder))
 
 
 def product_transitions_report(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.product_transitions(_events(spark, folder))
+    return graph.product_transitions(stored_events(spark, folder))
 
 
 def product_pagerank_report(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.pagerank(graph.product_transitions(_events(spark, folder)))
+    return graph.pagerank(graph.product_transitions(stored_events(spark, folder)))
 
 
 def product_components_report(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.product_components(_typed(spark, folder))
+    return graph.product_components(stored_events(spark, folder))
 
 
 # sketches and samples
 def approx_distinct_users_report(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.approx_distinct_users(_typed(spark, folder))
+    return sketches.approx_distinct_users(stored_events(spark, folder))
 
 
 def approx_price_quantiles_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,27 +270,27 @@ def approx_price_quantiles_report(spark: SparkSession, folder: str) -> DataFrame
 
 
 def heavy_hitter_products_report(spark: SparkSession, folder: str) -> DataFrame:
-    return sketches.heavy_hitter_products(_events(spark, folder))
+    return sketches.heavy_hitter_products(stored_events(spark, folder))
 
 
 def stratified_event_sample_report(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    return sketches.stratified_event_sample(_events(spark, folder), seed)
+    return sketches.stratified_event_sample(stored_events(spark, folder), seed)
 
 
 # models
 def session_purchase_model_report(spark: SparkSession, folder: str) -> DataFrame:
     """Scores of sessions from the cut-off on; the model is saved below the checkpoint folder."""
-    scores, auc = models.session_purchase_model(_events(spark, folder), scratch_path(spark, "model"))
+    scores, auc = models.session_purchase_model(stored_events(spark, folder), scratch_path(spark, "model"))
     print(f"session purchase model: area under ROC on scored sessions = {auc:.4f}")
     return scores
 
 
 def als_recommendations_report(spark: SparkSession, folder: str) -> DataFrame:
-    return models.als_recommendations(_events(spark, folder))
+    return models.als_recommendations(stored_events(spark, folder))
 
 
 def user_segments_kmeans_report(spark: SparkSession, folder: str) -> DataFrame:
-    return models.user_segments_kmeans(_events(spark, folder))
+    return models.user_segments_kmeans(stored_events(spark, folder))
 
 
 def category_demand_forecast_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,8 +298,8 @@ def category_demand_forecast_report(spark: SparkSession, folder: str) -> DataFra
 
 
 def churn_prediction_report(spark: SparkSession, folder: str) -> DataFrame:
-    return models.churn_prediction(_events(spark, folder))
+    return models.churn_prediction(stored_events(spark, folder))
 
 
 def similar_products_report(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.similar_products(_typed(spark, folder))
+    return graph.similar_products(stored_events(spark, folder))
