@@ -20,6 +20,11 @@ def test_conform_is_narrow(spark, sf_small):
     assert "hashpartitioning" not in p and "Python" not in p and "BatchEval" not in p
 
 
+def test_a_price_is_read_by_its_pattern_and_a_cast_alone(spark, sf_small):
+    p = plan(conform_events(event_lines(spark, sf_small))).lower()
+    assert "regexp_" not in p and "make_timestamp" not in p
+
+
 def test_dedup_has_one_exchange_and_partial_aggregation(spark, sf_small):
     p = plan(clean_events(spark, sf_small))
     assert p.count("hashpartitioning") == 1 and p.count("HashAggregate") == 2

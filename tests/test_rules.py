@@ -37,7 +37,8 @@ def test_prices_round_half_away_and_accept_dollar_and_commas(spark):
     cases = {"$1,234.50": Decimal("1234.50"), "1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"),
              "12.5": Decimal("12.50"), "0.00": Decimal("0.00"), "7": Decimal("7.00"), "$-0": None,
              "n/a": None, "1,23": None, "": None, " 5": None, "1.": None, "99999999999999999.99": Decimal("99999999999999999.99"),
-             "100000000000000000.00": None, "99999999999999999.995": None}
+             "100000000000000000.00": None, "99999999999999999.995": None,
+             "1.00" + "4" + "9" * 60: Decimal("1.00"), "0" * 50 + "7.005" + "0" * 50: Decimal("7.01")}
     rows = [(6, with_field("price", p)) for p in cases]
     got = checked(spark, rows)
     for i, (text, want) in enumerate(cases.items()):
