@@ -36,14 +36,16 @@ from eventhouse.sources.landing import CATALOG_LINES, EVENT_LINES, event_lines
 
 HORIZON_MINUTES = 10
 BATCH_LINES = 1_000_000
+BATCH_BYTES = 256 << 20  # of landed Parquet files
 NONE_CLOSED = -(1 << 60)  # microseconds, before every event
 
 
-def raw_event_stream(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
-    """Landed event-line Parquet files of ``folder`` as a stream, a file per micro-batch."""
+def raw_event_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Landed event-line Parquet files of ``folder`` as a stream, about ``BATCH_BYTES`` or ``max_files`` files per micro-batch."""
     pattern = f"{folder.rstrip('/')}/{EVENT_LINES}*.parquet"
     schema = spark.read.parquet(pattern).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(pattern)
+    size = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.schema(schema).options(**size).parquet(pattern)
 
 
 def sink_stream(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:

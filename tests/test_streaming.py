@@ -74,6 +74,14 @@ def test_stopped_batches_are_neither_lost_nor_doubled(spark, scratch):
     assert sorted(r.line_no for r in spark.read.parquet(f"{scratch}/dedup").collect()) == [100, 201]
 
 
+def test_small_files_share_a_batch(spark, scratch):
+    for number in (1, 2, 3):
+        land(spark, f"{scratch}/in", number, [0, 5])
+    P.ingest(spark, f"{scratch}/in", f"{scratch}/events", f"{scratch}/bad", f"{scratch}/ck")
+    assert len(glob.glob(f"{scratch}/events/batch=*")) == len(glob.glob(f"{scratch}/bad/batch=*")) == 1
+    assert sorted(r.line_no for r in spark.read.parquet(f"{scratch}/bad").collect()) == [199, 299, 399]
+
+
 def test_repeats_are_dropped_whatever_the_order_of_the_files(spark, scratch):
     # Made-up landed lines in three parts; the part that landed first was modified last.
     table = f"{scratch}/in/shop_events.parquet"
