@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from eventhouse.functions.rules import DEFAULT_ZONE
 from eventhouse.functions.text import norm_brand, norm_type
 from eventhouse.functions.timeparts import utc_hour_start, utc_minute
-from eventhouse.operators.conform import check_events, conform_events
+from eventhouse.operators.conform import conform_events, quarantine_events
 from eventhouse.plans.dimension import apply_to_products
 from eventhouse.schemas import EVENT_FIELDS
 from eventhouse.sources.landing import CATALOG_LINES, EVENT_LINES, event_lines
@@ -84,19 +84,12 @@ def publish(rows: DataFrame, folder: str, batch_id: int) -> None:
 def ingest(spark: SparkSession, folder: str, target: str, quarantine: str, checkpoint: str,
            zone: str = DEFAULT_ZONE) -> None:
     """Validate streamed lines into the typed table ``target`` and the ``quarantine`` folder."""
-    lines = raw_event_stream(spark, folder)
-    checked = check_events(lines, "ts", zone, keep=["file_name", "line_no", "landed_at"])
-
+    # Checking a line twice costs less than keeping all lines of a batch.
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        good = batch.filter(F.col("reason").isNull()).select("file_name", "line_no", "landed_at", *EVENT_FIELDS)
-        bad = batch.filter(F.col("reason").isNotNull()).select(
-            "file_name", "line_no", *[F.col(f"raw_{c}").alias(c) for c in EVENT_FIELDS], "reason")
-        publish(good, target, batch_id)
-        publish(bad, quarantine, batch_id)
-        batch.unpersist()
+        publish(conform_events(batch, "ts", zone, keep=["file_name", "line_no", "landed_at"]), target, batch_id)
+        publish(quarantine_events(batch, "ts", zone), quarantine, batch_id)
 
-    _run(checked.writeStream.foreachBatch(write_batch), checkpoint)
+    _run(raw_event_stream(spark, folder).writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def typed_event_stream(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE, max_files: int = 1) -> DataFrame:
