@@ -38,6 +38,11 @@ def test_new_files_renew_the_store(spark, sf_small, scratch):
         assert stored.count() > 0 and same(stored, clean_events(spark, scratch))
 
 
+def test_tasks_grow_in_number_not_in_size(spark, sf_small, scratch):
+    eventstore.write_clean_events(spark, sf_small, f"{scratch}/events", 1 << 30)
+    assert len([f for f in os.listdir(f"{scratch}/events") if f.endswith(".parquet")]) >= 60
+
+
 def test_a_stopped_write_is_not_read(spark, sf_small, scratch):
     path = f"{scratch}/shop_events.parquet"
     event_lines(spark, sf_small).limit(500).write.parquet(path)
