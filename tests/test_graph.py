@@ -108,3 +108,27 @@ def test_a_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(400, 401), (5, 5), (None, 7)], "a int, b int")
     got = dict(map(tuple, graph.connected_components(links).collect()))
     assert got == {i: 0 for i in range(301)} | {400: 400, 401: 400}
+
+
+def test_similar_products_with_many_heavy_viewers(spark):
+    # Made-up views: 12 crawlers that each see half of the products, and shoppers who see a few.
+    rng = np.random.default_rng(5)
+    seen = {(u, int(p)) for u in range(12) for p in rng.choice(60, 30, replace=False)}
+    seen |= {(100 + u, int(p)) for u in range(25) for p in rng.choice(60, 3, replace=False)}
+    views = spark.createDataFrame([(T0, "view", p, None, Decimal(u), None) for u, p in seen], EVENTS_TS)
+    want = sorted(map(tuple, graph.similar_products(views, 4, heavy_above=1000).collect()))
+    assert sorted(map(tuple, graph.similar_products(views, 4, heavy_above=5).collect())) == want
+
+    users = {p: {u for u, q in seen if q == p} for _, p in seen}
+    for a in users:
+        by_hand = sorted((-len(users[a] & users[b]) / np.sqrt(len(users[a]) * len(users[b])), b) for b in users if b != a and users[a] & users[b])
+        assert [(r[1], r[2]) for r in want if r[0] == a] == [(i + 1, b) for i, (_, b) in enumerate(by_hand[:4])]
+
+
+def test_a_signature_has_a_short_list_of_candidates(spark):
+    # Made-up signatures: every non-empty set of six heavy viewers, held by three products each.
+    sets = [[u for u in range(6) if i >> u & 1] for i in range(1, 64)]
+    products = spark.createDataFrame([(3 * i + j, 50 + 3 * i + j, s) for i, s in enumerate(sets) for j in range(3)],
+                                     "product_id long, n long, sig array<int>")
+    per = graph.heavy_candidates(products, 4).groupBy("sig_a").count().collect()
+    assert len(per) == 63 and max(r["count"] for r in per) <= 8
