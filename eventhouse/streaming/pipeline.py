@@ -35,7 +35,7 @@ from eventhouse.schemas import EVENT_FIELDS
 from eventhouse.sources.landing import CATALOG_LINES, EVENT_LINES, event_lines
 
 HORIZON_MINUTES = 10
-BATCH_LINES = 1_000_000
+BATCH_LINES = 8_000_000
 BATCH_BYTES = 256 << 20  # of landed Parquet files
 NONE_CLOSED = -(1 << 60)  # microseconds, before every event
 
@@ -109,7 +109,7 @@ def dedup_replay(spark: SparkSession, folder: str, root: str, target: str, check
     lines = event_lines(spark, folder)
     batches = max(1, math.ceil(lines.count() / batch_lines))
     # The task of a range writes one file, and its number comes first in the file's name.
-    lines.repartitionByRange(4 * batches, "landed_at").write.option("maxRecordsPerFile", 0).parquet(f"{root}/ranges")
+    lines.repartitionByRange(32 * batches, "landed_at").write.option("maxRecordsPerFile", 0).parquet(f"{root}/ranges")
     fs, path = _file_system(spark, root)
     names = [f.getPath().getName() for f in fs.listStatus(path(f"{root}/ranges"))]
     names = sorted((n for n in names if n.startswith("part-")), key=lambda n: int(n.split("-")[1]))

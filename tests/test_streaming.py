@@ -99,6 +99,14 @@ def test_repeats_are_dropped_whatever_the_order_of_the_files(spark, scratch):
         P.dedup(spark, P.typed_event_stream(spark, f"{scratch}/in"), f"{scratch}/out2", f"{scratch}/ck2")
 
 
+def test_a_replayed_batch_is_spread_over_many_files(spark, scratch):
+    land(spark, f"{scratch}/made", 1, range(0, 400, 20))
+    spark.read.parquet(f"{scratch}/made/shop_events.1.parquet").write.parquet(f"{scratch}/in/shop_events.parquet")
+    P.dedup_replay(spark, f"{scratch}/in", f"{scratch}/replay", f"{scratch}/out", f"{scratch}/ck")
+    assert len(glob.glob(f"{scratch}/out/batch=*")) == 1 and len(glob.glob(f"{scratch}/replay/landed/*.parquet")) > 8
+    assert spark.read.parquet(f"{scratch}/out").count() == 20
+
+
 def test_alerts_are_written_as_minutes_close(spark, scratch):
     schema = "user_id decimal(38,0), event_time timestamp, landed_at timestamp"
     # Made-up lines of one shopper: three in a minute, then one much later.
