@@ -134,25 +134,26 @@ def dedup(spark: SparkSession, typed: DataFrame, target: str, checkpoint: str,
     cols = ["file_name", "line_no", "landed_at", *EVENT_FIELDS]
     horizon = F.expr(f"INTERVAL {horizon_minutes} MINUTES")
     recent = f"{target}_recent"
+    span = [F.min("landed_at"), F.max("landed_at"), F.max(F.unix_micros("landed_at"))]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select(*cols)
+        fresh = batch.select(*cols).persist()  # before its span is asked for: checking lines costs more than keeping them
+        lines, (start, _, end) = fresh, fresh.agg(*span).first()
         if batch_id:
             before = batch.sparkSession.read.parquet(f"{recent}/batch={batch_id - 1}")
-            start, end = (df.agg(f("landed_at")).first()[0] for df, f in ((lines, F.min), (before, F.max)))
-            if start and end and start < end:
-                raise ValueError(f"batch {batch_id} has a line landed at {start}, before the last batch's end at {end}")
-            lines = lines.unionByName(before, allowMissingColumns=True)
-        lines = lines.persist()
+            _, last, known = before.agg(*span).first()
+            if start and last and start < last:
+                fresh.unpersist()
+                raise ValueError(f"batch {batch_id} has a line landed at {start}, before the last batch's end at {last}")
+            lines, end = fresh.unionByName(before, allowMissingColumns=True), known if end is None else end
         in_order = Window.partitionBy(*EVENT_FIELDS).orderBy("landed_at", "file_name", "line_no")
         marked = lines.withColumn("_previous", F.lag("landed_at").over(in_order))
         new = F.col("file_name").isNotNull()  # what is known from the batch before has no file name
         again = F.col("landed_at") <= F.col("_previous") + horizon
         publish(marked.filter(new & (F.col("_previous").isNull() | ~again)).select(*cols), target, batch_id)
-        end = lines.agg(F.max(F.unix_micros("landed_at"))).first()[0]
-        last = lines.groupBy(*EVENT_FIELDS).agg(F.max("landed_at").alias("landed_at"))
-        publish(last.filter(F.col("landed_at") + horizon >= F.timestamp_micros(F.lit(end))), recent, batch_id)
-        lines.unpersist()
+        late = lines.filter(F.col("landed_at") + horizon >= F.timestamp_micros(F.lit(end).cast("bigint")))
+        publish(late.groupBy(*EVENT_FIELDS).agg(F.max("landed_at").alias("landed_at")), recent, batch_id)
+        fresh.unpersist()
 
     _run(typed.writeStream.foreachBatch(write_batch), checkpoint)
 

@@ -10,6 +10,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from eventhouse.streaming import pipeline as P
 from eventhouse.streaming.jobs import catalog_stream_upsert_job, stream_dedup_watermark_job, stream_ingest_events_job
@@ -99,6 +100,21 @@ def test_repeats_are_dropped_whatever_the_order_of_the_files(spark, scratch):
         P.dedup(spark, P.typed_event_stream(spark, f"{scratch}/in"), f"{scratch}/out2", f"{scratch}/ck2")
 
 
+def test_dedup_checks_each_line_once(spark, scratch):
+    checked = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def check(line_no):
+        checked.add(1)
+        return line_no is not None
+
+    for number, minutes in enumerate([[0, 5], [14, 25], [30, 50]]):
+        land(spark, f"{scratch}/in", number, minutes)
+        P.dedup(spark, P.typed_event_stream(spark, f"{scratch}/in").filter(check("line_no")), f"{scratch}/out", f"{scratch}/ck")
+    assert sorted(r.line_no for r in spark.read.parquet(f"{scratch}/out").collect()) == [0, 101, 201]
+    assert checked.value == 6
+
+
 def test_a_replayed_batch_is_spread_over_many_files(spark, scratch):
     land(spark, f"{scratch}/made", 1, range(0, 400, 20))
     spark.read.parquet(f"{scratch}/made/shop_events.1.parquet").write.parquet(f"{scratch}/in/shop_events.parquet")
