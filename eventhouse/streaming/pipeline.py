@@ -23,13 +23,14 @@ from __future__ import annotations
 import math
 import uuid
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventhouse.functions.rules import DEFAULT_ZONE
 from eventhouse.functions.text import norm_brand, norm_type
 from eventhouse.functions.timeparts import utc_hour_start, utc_minute
-from eventhouse.operators.conform import conform_events, quarantine_events
+from eventhouse.operators.conform import conform_events, flag_events, quarantine_events
 from eventhouse.plans.dimension import apply_to_products
 from eventhouse.schemas import EVENT_FIELDS
 from eventhouse.sources.landing import CATALOG_LINES, EVENT_LINES, event_lines
@@ -102,14 +103,15 @@ def dedup_replay(spark: SparkSession, folder: str, root: str, target: str, check
     """Deduplicate all landed lines of ``folder``, whatever order its Parquet files are in.
 
     The times of files say nothing about when their lines landed. So the lines
-    are written below the new folder ``root`` by ranges of landing time, and
-    those of about ``batch_lines`` lines at a time move on into the streamed
-    folder, as one micro-batch.
+    are checked and written below the new folder ``root`` by ranges of landing
+    time, and those of about ``batch_lines`` lines at a time move on into the
+    streamed folder, as one micro-batch.
     """
     lines = event_lines(spark, folder)
     batches = max(1, math.ceil(lines.count() / batch_lines))
+    checked = flag_events(lines, ["file_name", "line_no", "landed_at"])
     # The task of a range writes one file, and its number comes first in the file's name.
-    lines.repartitionByRange(32 * batches, "landed_at").write.option("maxRecordsPerFile", 0).parquet(f"{root}/ranges")
+    by_landing(checked, 32 * batches).write.option("maxRecordsPerFile", 0).parquet(f"{root}/ranges")
     fs, path = _file_system(spark, root)
     names = [f.getPath().getName() for f in fs.listStatus(path(f"{root}/ranges"))]
     names = sorted((n for n in names if n.startswith("part-")), key=lambda n: int(n.split("-")[1]))
@@ -117,9 +119,24 @@ def dedup_replay(spark: SparkSession, folder: str, root: str, target: str, check
     step = math.ceil(len(names) / batches)
     for i in range(0, len(names), step):
         for name in names[i:i + step]:
-            if not fs.rename(path(f"{root}/ranges/{name}"), path(f"{root}/landed/{EVENT_LINES}.{name}")):
+            if not fs.rename(path(f"{root}/ranges/{name}"), path(f"{root}/landed/{name}")):
                 raise OSError(f"could not move {root}/ranges/{name}")
-        dedup(spark, typed_event_stream(spark, f"{root}/landed", max_files=step), target, checkpoint)
+        landed = spark.readStream.schema(checked.schema).option("maxFilesPerTrigger", step).parquet(f"{root}/landed")
+        dedup(spark, landed.filter("conforms"), target, checkpoint)
+
+
+def by_landing(lines: DataFrame, ranges: int) -> DataFrame:
+    """``lines`` in about ``ranges`` partitions of equal size, in order of landing time.
+
+    ``repartitionByRange`` would compute all columns of all lines twice, first to
+    find the ranges. Here their bounds come from the landing times alone.
+    """
+    at = F.unix_micros("landed_at").cast("double")
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = lines.select(at.alias("at")).approxQuantile("at", shares, 1 / (8 * ranges)) or [0.0]
+    splits = [-math.inf, *sorted(set(bounds)), math.inf]
+    numbered = Bucketizer(splits=splits, inputCol="_at", outputCol="_range", handleInvalid="keep").transform(lines.withColumn("_at", at))
+    return numbered.withColumn("_range", F.col("_range").cast("int")).drop("_at").repartitionById(len(splits), "_range").drop("_range")
 
 
 def dedup(spark: SparkSession, typed: DataFrame, target: str, checkpoint: str,

@@ -123,6 +123,25 @@ def test_a_replayed_batch_is_spread_over_many_files(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out").count() == 20
 
 
+def test_lines_are_computed_once_to_order_them_by_landing(spark, scratch):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def number(i):
+        made.add(1)
+        return i
+
+    # Made-up lines, landed one second apart in mixed order.
+    lines = spark.range(1000).select(F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 7 % 1000).alias("landed_at"), number("id").alias("n"))
+    P.by_landing(lines, 10).write.parquet(f"{scratch}/ranges")
+    assert made.value == 1000
+    files = spark.read.parquet(f"{scratch}/ranges").groupBy(F.input_file_name().alias("f")) \
+        .agg(F.min("landed_at").alias("low"), F.max("landed_at").alias("high"), F.count("n").alias("n")).collect()
+    files.sort(key=lambda r: r.f.rsplit("/part-", 1)[1])
+    assert len(files) == 10 and sum(r.n for r in files) == 1000 and max(r.n for r in files) < 150
+    assert all(a.high < b.low for a, b in zip(files, files[1:]))
+
+
 def test_alerts_are_written_as_minutes_close(spark, scratch):
     schema = "user_id decimal(38,0), event_time timestamp, landed_at timestamp"
     # Made-up lines of one shopper: three in a minute, then one much later.
