@@ -21,7 +21,8 @@ from eventhouse.streaming.pipeline import NONE_CLOSED, _run, publish
 
 HOUR = 3_600_000_000  # in microseconds, as all times here
 END = 1 << 62
-_COLUMNS = ["file_name", "line_no", "user_id", "product_id", "price", "event_time", "kind", "at"]
+_PAIR = ["user_id", "product_id", "event_time", "kind", "at"]
+_PURCHASE = ["file_name", "line_no", "price", *_PAIR]
 
 # Lines of one shopper and product, and the stretch of event times that is to be decided.
 Decide = Callable[[DataFrame, int, int], DataFrame]
@@ -59,14 +60,19 @@ def carts_left(lines: DataFrame, low: int, high: int) -> DataFrame:
                        (F.col("event_time") + F.expr("INTERVAL 1 HOUR")).alias("due_at"))
 
 
-def _follow(spark: SparkSession, deduped: DataFrame, target: str, checkpoint: str, decide: Decide) -> None:
-    """Publish what ``decide`` finds below ``target``, batch by batch; ``target``_open holds the lines still needed."""
+def _follow(spark: SparkSession, deduped: DataFrame, target: str, checkpoint: str, decide: Decide,
+            kinds: list[str], columns: list[str]) -> None:
+    """Publish what ``decide`` finds below ``target``, batch by batch; ``target``_open holds the lines still needed.
+
+    ``decide`` gets the ``columns`` of lines of the given ``kinds``; all others only tell how far the stream has come.
+    """
     at = F.unix_micros("event_time")
-    lines = deduped.select("*", norm_type(F.col("event_type")).alias("kind"), at.alias("at"), F.unix_micros("landed_at").alias("_landed"))
+    lines = deduped.withColumns({"kind": norm_type(F.col("event_type")), "at": at, "_landed": F.unix_micros("landed_at")}) \
+        .select(*columns, "_landed")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        known = batch.filter(F.col("_landed") <= F.col("at") + HOUR).select(*_COLUMNS)
+        known = batch.filter(F.col("kind").isin(*kinds) & (F.col("_landed") <= F.col("at") + HOUR)).select(*columns)
         low = NONE_CLOSED
         if batch_id:
             known = known.unionByName(session.read.parquet(f"{target}_open/batch={batch_id - 1}"))
@@ -89,7 +95,7 @@ def _finish(spark: SparkSession, target: str, decide: Decide) -> None:
     publish(decide(spark.read.parquet(f"{target}_open/batch={last}"), low, END), target, last + 1)
 
 
-attribute_purchases = partial(_follow, decide=purchase_views)
+attribute_purchases = partial(_follow, decide=purchase_views, kinds=["purchase", "view"], columns=_PURCHASE)
 finish_purchases = partial(_finish, decide=purchase_views)
-remind_of_carts = partial(_follow, decide=carts_left)
+remind_of_carts = partial(_follow, decide=carts_left, kinds=["cart", "purchase", "remove_from_cart"], columns=_PAIR)
 finish_carts = partial(_finish, decide=carts_left)

@@ -47,3 +47,11 @@ def test_batches_and_restarts_give_the_same_as_all_lines_at_once(spark, scratch)
     found = [(r.user_id, r.product_id, r.cart_time) for r in spark.read.parquet(f"{scratch}/left").collect()]
     assert len(found) == len(left) and set(found) == left and 0 < early
     assert spark.read.parquet(f"{scratch}/left_open/batch=3").count() < 200  # what can't matter any more is gone
+
+
+def test_lines_that_cannot_settle_a_cart_are_not_kept(spark, scratch):
+    spark.createDataFrame(made_up_lines(), SCHEMA).coalesce(1).write.parquet(f"{scratch}/lines")
+    followup.remind_of_carts(spark, sink_stream(spark, f"{scratch}/lines"), f"{scratch}/left", f"{scratch}/c")
+    still_open = spark.read.parquet(f"{scratch}/left_open/batch=0")
+    assert "file_name" not in still_open.columns
+    assert {r.kind for r in still_open.collect()} == {"cart", "purchase", "remove_from_cart"}
