@@ -34,7 +34,8 @@ def test_reports_that_repeats_cannot_change_do_not_shuffle_whole_events(spark, s
     def widest_key(df):
         return max(keys.count("#") for keys in re.findall(r"hashpartitioning\((.*)\)", plan(df)))
 
-    assert widest_key(reports.daily_revenue_report(spark, sf_small)) == 6
+    assert widest_key(clean_events(spark, sf_small)) == 6
+    assert widest_key(reports.daily_revenue_report(spark, sf_small)) == 2  # stored events are distinct already
     for report in (reports.daily_active_users_report, reports.rolling_7day_active_users_report,
                    reports.monthly_cohort_retention_report, reports.repeat_purchase_rate_report,
                    reports.approx_distinct_users_report, reports.price_history_report):
