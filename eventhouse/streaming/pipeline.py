@@ -13,7 +13,8 @@ stream again, so every stage can be stopped and restarted on its own:
   its latest events last landed, which the next batch looks back to;
 * hourly counts, bot alerts: event-time windows whose lines count only if
   they landed before the window's end plus the lateness allowance;
-* session windows: ``session_window`` with a 30-minute gap;
+* session windows: windows with a 30-minute gap, written as they close; each
+  batch goes on from those that the batch before left open;
 * enrichment and revenue by brand: a stream-static join with the product
   dimension.
 """
@@ -24,7 +25,7 @@ import math
 import uuid
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventhouse.functions.rules import DEFAULT_ZONE
@@ -208,35 +209,67 @@ def session_windows(spark: SparkSession, deduped: DataFrame, target: str, checkp
                     gap_minutes: int = 30, lateness_minutes: int = 60, output_mode: str = "append") -> None:
     """Per-shopper session windows with an inactivity gap, over lines landed within the lateness.
 
-    ``append`` (the default for a continuous stream) writes each window once
-    the watermark closes it, and its state is dropped then. A finite replay
-    that must also report the windows still open at its end uses
-    ``complete``, which rewrites the sink with every window each micro-batch
-    and keeps all windows in state.
+    Batches must come in landing order, as :func:`dedup` writes them. A window
+    is closed once a line has landed a gap and the lateness after its last
+    event, since no later line can join it. Each batch adds the windows that it
+    closed to ``target`` and writes those still open to ``target``_open, which
+    the next batch goes on from. ``append`` (for a continuous stream) leaves it
+    at that; for a finite replay, ``complete`` also adds the windows still open
+    at its end. :func:`read_session_windows` leaves them out once more lines came.
     """
-    lines = deduped.filter(F.col("user_id").isNotNull() & (
-        F.col("landed_at") <= F.col("event_time") + F.expr(f"INTERVAL {lateness_minutes} MINUTES")))
-    win = (lines.withWatermark("event_time", f"{lateness_minutes} minutes")
-           .groupBy("user_id", F.session_window("event_time", f"{gap_minutes * 60_000_000 - 1} microseconds").alias("w"))
-           .agg(F.count(F.lit(1)).alias("events")))
-    # Spark merges windows that touch; a gap shorter by the smallest step parts lines that are a full gap apart.
-    out = win.select("user_id", F.col("w.start").alias("window_start"),
-                     (F.col("w.end") + F.expr("INTERVAL 0.000001 SECONDS")).alias("window_end"), "events")
+    gap, lateness = (F.expr(f"INTERVAL {m} MINUTES") for m in (gap_minutes, lateness_minutes))
+    lines = deduped.filter(F.col("user_id").isNotNull() & (F.col("landed_at") <= F.col("event_time") + lateness)) \
+        .select("user_id", F.col("event_time").alias("first"), F.col("event_time").alias("last"), F.lit(1).cast("bigint").alias("events"), "landed_at")
+    still_open = f"{target}_open"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            batch = batch.unionByName(batch.sparkSession.read.parquet(f"{still_open}/batch={batch_id - 1}"))
+        windows = _joined_windows(batch, gap_minutes).persist()
+        end = windows.agg(F.max(F.unix_micros("landed_at"))).first()[0]
+        closed = F.coalesce(F.col("last") + gap + lateness <= F.timestamp_micros(F.lit(end).cast("bigint")), F.lit(False))
+        publish(_as_windows(windows.filter(closed), gap), target, batch_id)
+        publish(windows.filter(~closed), still_open, batch_id)
+        windows.unpersist()
+
+    _run(lines.writeStream.foreachBatch(write_batch), checkpoint)
     if output_mode == "complete":
-        writer = out.writeStream.outputMode("complete").foreachBatch(_replace(target))
-    else:
-        writer = out.writeStream.outputMode("append").format("parquet").option("path", target)
-    _run(writer, checkpoint)
+        last = _last_batch(spark, still_open)
+        publish(_as_windows(spark.read.parquet(f"{still_open}/batch={last}"), gap), target, -1 - last)
 
 
-def _replace(target: str):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
-    return write_batch
+def _joined_windows(parts: DataFrame, gap_minutes: int) -> DataFrame:
+    """Lines and open windows, both with their ``first`` and ``last`` event, joined where less than the gap parts them.
+
+    What begins in the same stretch of one gap's length always belongs together.
+    So it is summed up first, and only the sums are put in order.
+    """
+    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    sums = [F.max("last").alias("last"), F.sum("events").alias("events"), F.max("landed_at").alias("landed_at")]
+    stretch = F.floor(F.unix_micros("first") / F.lit(gap_minutes * 60_000_000))
+    parts = parts.groupBy("user_id", stretch.alias("_stretch")).agg(F.min("first").alias("first"), *sums)
+    in_order = Window.partitionBy("user_id").orderBy("first")
+    before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(before.isNull() | (F.col("first") >= before + gap), F.col("first"))
+    return parts.withColumn("_begins", begins).withColumn("_start", F.max("_begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0))) \
+        .groupBy("user_id", F.col("_start").alias("first")).agg(*sums)
+
+
+def _as_windows(windows: DataFrame, gap: Column) -> DataFrame:
+    return windows.select("user_id", F.col("first").alias("window_start"), (F.col("last") + gap).alias("window_end"), "events")
+
+
+def _last_batch(spark: SparkSession, folder: str) -> int:
+    """The number of the latest batch published to ``folder``."""
+    fs, path = _file_system(spark, folder)
+    names = [f.getPath().getName() for f in fs.listStatus(path(folder))]
+    return max(int(n.removeprefix("batch=")) for n in names if n.startswith("batch="))
 
 
 def read_session_windows(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target)
+    """All closed windows, and those open at the end of a finite replay if no more lines came since."""
+    replay_end = -1 - _last_batch(spark, target)
+    return spark.read.parquet(target).filter((F.col("batch") >= 0) | (F.col("batch") == replay_end)).drop("batch")
 
 
 def enrich(spark: SparkSession, typed: DataFrame, products: DataFrame, target: str, checkpoint: str) -> None:

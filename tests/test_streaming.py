@@ -182,6 +182,21 @@ def test_lines_a_full_gap_apart_are_two_sessions(spark, scratch):
     assert got == [(times[0], times[1] + half, 2), (times[2], times[2] + half, 1)]
 
 
+def test_only_open_session_windows_are_kept_for_the_next_batch(spark, scratch):
+    # Made-up lines of one shopper: two close together and one three hours later, which a later line joins.
+    half = dt.timedelta(minutes=30)
+    at = [T0, T0 + dt.timedelta(minutes=10), T0 + dt.timedelta(hours=3), T0 + dt.timedelta(hours=3, minutes=20)]
+    first, second = (at[0], at[1] + half, 2), (at[2], at[2] + half, 1)
+    for times, want in ((at[:3], [first, second]), (at[3:], [first, (at[2], at[3] + half, 2)])):
+        spark.createDataFrame([(Decimal(1), t, t) for t in times], "user_id decimal(38,0), event_time timestamp, landed_at timestamp") \
+            .write.mode("append").parquet(f"{scratch}/lines")
+        P.session_windows(spark, P.sink_stream(spark, f"{scratch}/lines"), f"{scratch}/out", f"{scratch}/ck", output_mode="complete")
+        got = P.read_session_windows(spark, f"{scratch}/out").collect()
+        assert sorted((r.window_start, r.window_end, r.events) for r in got) == want
+    assert not os.path.exists(f"{scratch}/ck/state")
+    assert [r.events for r in spark.read.parquet(f"{scratch}/out_open/batch=1").collect()] == [2]
+
+
 def test_catalogue_file_in_two_parts_is_applied_whole(spark, scratch):
     # Made-up catalogue lines: one landed file over two Parquet parts, and an older file in the second part.
     lines = [("new.csv", 2, "1", "10", "a", "x"), ("new.csv", 3, "2", "10", "a", "x"),
