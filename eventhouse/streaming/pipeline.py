@@ -189,11 +189,12 @@ def hourly_counts(spark: SparkSession, deduped: DataFrame, target: str, late_log
     on_time = F.col("landed_at") < F.col("window_start") + F.expr(f"INTERVAL {60 + lateness_minutes} MINUTES")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        publish(batch.filter(on_time).groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("events")),
-                target, batch_id)
-        publish(batch.agg(F.count(F.when(~on_time, True)).alias("late_lines")), late_log, batch_id)
-        batch.unpersist()
+        # Both outputs are sums of these few rows, so the lines are read once and not kept.
+        hours = batch.groupBy("window_start", "event_type").agg(
+            F.count(F.when(on_time, True)).alias("events"), F.count(F.when(~on_time, True)).alias("late_lines")).persist()
+        publish(hours.filter(F.col("events") > 0).drop("late_lines"), target, batch_id)
+        publish(hours.agg(F.coalesce(F.sum("late_lines"), F.lit(0)).alias("late_lines")), late_log, batch_id)
+        hours.unpersist()
 
     _run(lines.writeStream.foreachBatch(write_batch), checkpoint)
 

@@ -197,6 +197,20 @@ def test_only_open_session_windows_are_kept_for_the_next_batch(spark, scratch):
     assert [r.events for r in spark.read.parquet(f"{scratch}/out_open/batch=1").collect()] == [2]
 
 
+def test_hourly_counts_keep_no_lines(spark, scratch, monkeypatch):
+    kept = []
+    frame = type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(self.count()) or persist(self, *level))
+    # Made-up lines of one hour: nine in time and one that landed two hours after it began.
+    rows = [("view", T0 + dt.timedelta(minutes=m), T0 + dt.timedelta(minutes=m if m else 120)) for m in range(10)]
+    spark.createDataFrame(rows, "event_type string, event_time timestamp, landed_at timestamp").write.parquet(f"{scratch}/lines")
+    P.hourly_counts(spark, P.sink_stream(spark, f"{scratch}/lines"), f"{scratch}/out", f"{scratch}/late", f"{scratch}/ck")
+    assert [(r.window_start, r.events) for r in P.read_hourly_counts(spark, f"{scratch}/out").collect()] == [(T0, 9)]
+    assert [r.late_lines for r in spark.read.parquet(f"{scratch}/late").collect()] == [1]
+    assert all(n <= 1 for n in kept)
+
+
 def test_catalogue_file_in_two_parts_is_applied_whole(spark, scratch):
     # Made-up catalogue lines: one landed file over two Parquet parts, and an older file in the second part.
     lines = [("new.csv", 2, "1", "10", "a", "x"), ("new.csv", 3, "2", "10", "a", "x"),
