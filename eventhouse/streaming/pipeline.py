@@ -315,17 +315,18 @@ def bot_alerts(spark: SparkSession, deduped: DataFrame, target: str, checkpoint:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        lines = batch.select("user_id", "landed_at", minute.alias("window_start"))
-        on_time = lines.filter(F.col("user_id").isNotNull() & (F.col("landed_at") < F.col("window_start") + allowance))
+        on_time = batch.filter(F.col("user_id").isNotNull() & (F.col("landed_at") < F.col("window_start") + allowance))
         publish(on_time.groupBy("user_id", "window_start").agg(F.count(F.lit(1)).alias("events")), counts, batch_id)
-        end = lines.agg(F.coalesce(F.max(F.unix_micros(F.col("landed_at") - allowance)), F.lit(NONE_CLOSED)).alias("closed_to"))
+        end = batch.agg(F.coalesce(F.max(F.unix_micros(F.col("landed_at") - allowance)), F.lit(NONE_CLOSED)).alias("closed_to"))
         if batch_id:
             before = session.read.parquet(f"{closed}/batch={batch_id - 1}")
             end = end.union(before).agg(F.max("closed_to").alias("closed_to"))
         publish(end, closed, batch_id)
         publish(_alerts(session, target, threshold, batch_id - 1, batch_id), target, batch_id)
 
-    _run(deduped.writeStream.foreachBatch(write_batch), checkpoint)
+    # A batch reads every column of its stream, so the stream has only those needed.
+    lines = deduped.select("user_id", "landed_at", minute.alias("window_start"))
+    _run(lines.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def _alerts(spark: SparkSession, target: str, threshold: int, after: int, to: int | None) -> DataFrame:

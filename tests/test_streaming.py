@@ -211,6 +211,23 @@ def test_hourly_counts_keep_no_lines(spark, scratch, monkeypatch):
     assert all(n <= 1 for n in kept)
 
 
+def test_bot_alerts_read_only_their_columns(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def session(user):
+        read.add(1)
+        return str(user)
+
+    # Made-up lines of one shopper in one minute.
+    spark.createDataFrame([(Decimal(1), T0, T0)] * 3, "user_id decimal(38,0), event_time timestamp, landed_at timestamp").write.parquet(f"{scratch}/lines")
+    lines = P.sink_stream(spark, f"{scratch}/lines").withColumn("user_session", session("user_id"))
+    P.bot_alerts(spark, lines, f"{scratch}/alerts", f"{scratch}/ck", threshold=3)
+    P.close_bot_alerts(spark, f"{scratch}/alerts", threshold=3)
+    assert [(r.window_start, r.events) for r in spark.read.parquet(f"{scratch}/alerts").collect()] == [(T0, 3)]
+    assert read.value == 0
+
+
 def test_catalogue_file_in_two_parts_is_applied_whole(spark, scratch):
     # Made-up catalogue lines: one landed file over two Parquet parts, and an older file in the second part.
     lines = [("new.csv", 2, "1", "10", "a", "x"), ("new.csv", 3, "2", "10", "a", "x"),
